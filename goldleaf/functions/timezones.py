@@ -25,3 +25,9 @@ def utc_to_local(ts: Column, zone: str) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Exact hours from ``earlier`` to ``later`` (timestamp_ntz)."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / 3.6e9
+
+
+def ntz_literal(at) -> Column:
+    """A Python datetime or date as a timestamp_ntz literal, whatever the session zone."""
+    text = at.isoformat(sep=" ") if hasattr(at, "hour") else f"{at.isoformat()} 00:00:00"
+    return F.to_timestamp_ntz(F.lit(text))

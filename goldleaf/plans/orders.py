@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse
+from goldleaf.functions.timezones import ntz_literal
 from goldleaf.operators.dedupe import dedupe_any, dedupe_latest
 from goldleaf.sources.storage import TableStore, new_workspace
 from goldleaf.sources.tables import read_source
@@ -101,7 +102,7 @@ def order_rejects(drops: DataFrame) -> DataFrame:
 
 def orders_as_of(drops: DataFrame, at: dt.datetime) -> DataFrame:
     """Silver orders as they stood at ``at``: only rows landed by then count."""
-    return clean_orders(drops.where(F.col("landed_at") <= F.lit(at).cast("timestamp_ntz")))
+    return clean_orders(drops.where(F.col("landed_at") <= ntz_literal(at)))
 
 
 def line_revenue() -> Column:

@@ -139,6 +139,24 @@ def sample_by_key(df: DataFrame, key: str, fraction: float) -> DataFrame:
     return df.where(bucket < F.lit(int(fraction * 2 ** 32)))
 
 
+def approx_daily_customers(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct customers per order date (HyperLogLog++ sketches,
+    merged across partitions, so memory per group stays fixed)."""
+    return silver.groupBy("order_date").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+
+
+def approx_price_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of unit price per currency.
+
+    Each value is an actual price whose rank is within n / ``accuracy`` of the
+    exact rank; groups are summarized with mergeable sketches.
+    """
+    q = F.percentile_approx("unit_price", [0.5, 0.9, 0.99], accuracy)
+    return silver.groupBy("currency").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+        "currency", "n", *[F.col("q")[i].cast("decimal(10,2)").alias(name)
+                           for i, name in enumerate(["p50", "p90", "p99"])])
+
+
 # -- jobs ------------------------------------------------------------------
 
 def revenue_summary_job(spark, data_dir):
@@ -184,3 +202,11 @@ def missing_order_dates_job(spark, data_dir, start="2025-01-01", end="2025-06-30
 def orders_sample_job(spark, data_dir, fraction=0.1):
     silver = silver_of(spark, data_dir).drop("landed_at")
     return sample_by_key(silver, "order_id", fraction)
+
+
+def approx_daily_customers_job(spark, data_dir):
+    return approx_daily_customers(silver_of(spark, data_dir))
+
+
+def approx_price_quantiles_job(spark, data_dir):
+    return approx_price_quantiles(silver_of(spark, data_dir))
