@@ -49,7 +49,9 @@ def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_customers(silver: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every silver order with its customer's current name and region."""
     lookup = latest_profiles(profiles, ["customer_name", "region"]).select("customer_id", "customer_name", "region")
-    return enrich(silver.drop("landed_at"), lookup, ["customer_id"], "left")
+    return enrich(silver.drop("landed_at"), lookup, ["customer_id"], "left").select(
+        "order_id", "order_date", "customer_id", "product", "quantity", "unit_price", "currency",
+        "customer_name", "region")
 
 
 def revenue_by_region(silver: DataFrame, profiles: DataFrame) -> DataFrame:

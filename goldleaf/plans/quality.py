@@ -234,4 +234,5 @@ def experiments_gold_violations_job(spark, data_dir):
 
 def access_event_violations_job(spark, data_dir):
     log = read_source(spark, data_dir, "access_log")
-    return contract_violations(log, access_event_contract(), ["access_id"]).distinct()
+    return (contract_violations(log, access_event_contract(), ["access_id"])
+            .withColumnRenamed("keyword", "rule").distinct())
