@@ -1,6 +1,6 @@
 """Independent SQL statements of the sales queries (DuckDB dialect)."""
 
-from goldleaf.plans.orders_sql import ORDERS_SILVER_CTE
+from goldleaf.plans.orders_sql import ORDERS_SILVER_CTE, ORDERS_SILVER_LATEST_SQL
 
 _W = "WITH " + ORDERS_SILVER_CTE
 
@@ -75,3 +75,27 @@ WHERE CAST(d AS DATE) NOT IN (SELECT order_date FROM silver)"""
 ORDERS_SAMPLE_SQL = _W + """
 SELECT order_id, order_date, customer_id, product, quantity, unit_price, currency FROM silver
 WHERE CAST(('0x' || substr(sha256(order_id), 1, 8)) AS UBIGINT) < CAST(0.1 * 4294967296 AS UBIGINT)"""
+
+LATE_REVENUE_RESTATEMENT_SQL = r"""
+WITH k AS (SELECT trim(order_id) AS k, * FROM order_drops WHERE trim(order_id) <> ''),
+files AS (SELECT CAST(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS fd, min(landed_at) AS t
+          FROM order_drops GROUP BY 1),
+typed AS (SELECT k, landed_at, source_file, order_date, customer_id, product, quantity, unit_price, currency,
+    CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(order_date AS DATE) END AS d,
+    CASE WHEN regexp_full_match(quantity, '[+-]?\d+') THEN try_cast(quantity AS INTEGER) END AS q,
+    CASE WHEN regexp_full_match(unit_price, '\d+(\.\d{1,2})?') THEN try_cast(unit_price AS DECIMAL(10,2)) END AS p
+  FROM k),
+days AS (SELECT DISTINCT d FROM typed WHERE d IS NOT NULL AND q > 0 AND p IS NOT NULL),
+cut AS (SELECT days.d, (SELECT min(t) FROM files WHERE fd > days.d) AS cutoff FROM days),
+snap AS (SELECT cut.d AS day, typed.*, row_number() OVER (PARTITION BY cut.d, typed.k ORDER BY typed.landed_at DESC,
+    typed.source_file DESC NULLS LAST, typed.order_date DESC NULLS LAST, typed.customer_id DESC NULLS LAST,
+    typed.product DESC NULLS LAST, typed.quantity DESC NULLS LAST, typed.unit_price DESC NULLS LAST,
+    typed.currency DESC NULLS LAST) AS rn
+  FROM cut JOIN typed ON cut.cutoff IS NULL OR typed.landed_at <= cut.cutoff),
+first AS (SELECT day AS order_date, sum(q * p) AS rev FROM snap
+          WHERE rn = 1 AND d = day AND q > 0 AND p IS NOT NULL GROUP BY 1),
+fin AS (SELECT order_date, sum(quantity * unit_price) AS rev FROM (""" + ORDERS_SILVER_LATEST_SQL + """) GROUP BY 1)
+SELECT coalesce(first.order_date, fin.order_date) AS order_date,
+  CAST(coalesce(first.rev, 0) AS DECIMAL(31,2)) AS first_revenue, CAST(coalesce(fin.rev, 0) AS DECIMAL(31,2)) AS final_revenue,
+  coalesce(first.rev, 0) <> coalesce(fin.rev, 0) AS restated
+FROM first FULL OUTER JOIN fin ON first.order_date = fin.order_date"""
