@@ -90,6 +90,20 @@ def remove_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (empty if it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p = _hadoop_path(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Paths of all files below ``path`` (for audits of what is stored)."""
     fs, p = _hadoop_path(spark, path)
