@@ -19,13 +19,16 @@ def dedupe_latest(df: DataFrame, keys: list[str], order_by: list[Column | str])
     """Keep, per key, the row greatest in ``order_by`` (compared in order, nulls lowest).
 
     The remaining columns break any tie that ``order_by`` leaves, so the
-    survivor is the same under any partitioning or input order.
+    survivor is the same under any partitioning or input order.  Columns
+    named in ``order_by`` travel once, as sort fields, not again as payload.
     """
-    rest = [c for c in df.columns if c not in keys]
+    named = {c: i for i, c in enumerate(order_by) if isinstance(c, str)}
+    rest = [c for c in df.columns if c not in keys and c not in named]
     ranked = F.struct(*[_c(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
                       F.struct(*[F.col(c) for c in rest]).alias("_row"))
-    return (df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-            .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest]))
+    out = [F.col(f"_best._o{named[c]}").alias(c) if c in named else F.col(f"_best._row.{c}").alias(c)
+           for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.max(ranked).alias("_best")).select(*keys, *out)
 
 
 def dedupe_any(df: DataFrame, keys: list[str]) -> DataFrame:

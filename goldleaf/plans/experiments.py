@@ -50,7 +50,8 @@ def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_drops(drops: DataFrame) -> DataFrame:
-    return (drops.withColumn("experiment_id", parse.std_key("experiment_id"))
+    return (drops.where(F.col("experiment_id").isNotNull())
+            .withColumn("experiment_id", parse.std_key("experiment_id"))
             .where(parse.present(F.col("experiment_id"))))
 
 

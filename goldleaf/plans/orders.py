@@ -36,7 +36,8 @@ def silver_rules() -> dict:
 
 def keyed_drops(drops: DataFrame) -> DataFrame:
     """Landing rows with the trimmed key; rows without a key are left out."""
-    return drops.withColumn("order_id", F.trim("order_id")).where(parse.present(F.col("order_id")))
+    return (drops.where(F.col("order_id").isNotNull())
+            .withColumn("order_id", F.trim("order_id")).where(parse.present(F.col("order_id"))))
 
 
 def order_survivors(drops: DataFrame) -> DataFrame:
