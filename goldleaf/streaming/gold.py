@@ -135,67 +135,78 @@ def state_partitioning(spark: SparkSession, partitions: int | None):
 
 
 class DayStateSink:
-    """foreachBatch sink folding per-day deltas into a day-state table and
-    republishing gold from it after every micro-batch.
-
-    Each batch writes ``state/b<batch>-<id>`` and then ``gold/b<batch>-<id>``;
-    a folder counts once its write completed, and readers take the latest
-    complete gold folder, so a publish is atomic.  A batch whose gold folder
-    is already complete is skipped, so a replayed batch is never counted twice.
-    Two small writes per batch (the day state has one row per day).
+    """foreachBatch sink folding per-day deltas into the published gold.
+
+    Each batch writes one folder ``b<batch>-<id>`` holding gold's columns plus
+    the exact running sums (columns starting with ``_``) that the next batch
+    folds its deltas into.  A folder counts once its write completed and
+    readers take the latest complete one, so a publish is atomic; one small
+    write per batch (one row per day).  Spark replays at most the first batch
+    after a restart; if that batch is already published it is skipped, so a
+    batch is never counted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, measures: dict[str, str], publish):
         self.spark, self.root, self.measures, self.publish = spark, root.rstrip("/"), measures, publish
+        self._started = False
+        self._current: str | None = None
         self._written: list[str] = []
 
-    def _latest(self, kind: str) -> str | None:
-        done = [d for d in list_dirs(self.spark, f"{self.root}/{kind}")
-                if is_complete(self.spark, f"{self.root}/{kind}/{d}")]
-        return f"{self.root}/{kind}/{done[-1]}" if done else None
+    def _complete(self) -> list[str]:
+        return [d for d in list_dirs(self.spark, self.root) if is_complete(self.spark, f"{self.root}/{d}")]
 
-    def _done(self, batch_id: int) -> bool:
-        tag = f"b{batch_id:010d}-"
-        return any(d.startswith(tag) and is_complete(self.spark, f"{self.root}/gold/{d}")
-                   for d in list_dirs(self.spark, f"{self.root}/gold"))
+    def latest(self) -> str | None:
+        done = self._complete()
+        return f"{self.root}/{done[-1]}" if done else None
 
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        if self._done(batch_id):
-            return
-        prev = self._latest("state")
-        sums = [F.sum(F.col(m).cast(t)).alias(m) for m, t in self.measures.items()]
-        agg = deltas.groupBy("day").agg(F.sum("n").alias("n"), *sums)
-        if prev is not None:
-            agg = (self.spark.read.parquet(prev).unionByName(agg)
-                   .groupBy("day").agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in self.measures]))
-        name = f"b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        state_dir, gold_dir = f"{self.root}/state/{name}", f"{self.root}/gold/{name}"
-        agg.where(F.col("n") != 0).coalesce(1).write.parquet(state_dir)
-        self.publish(self.spark.read.parquet(state_dir).where(F.col("n") > 0)).coalesce(1).write.parquet(gold_dir)
+        if not self._started:
+            self._started = True
+            if any(d.startswith(f"b{batch_id:010d}-") for d in self._complete()):
+                return
+            self._current = self.latest()
+        m = list(self.measures)
+        agg = deltas.groupBy("day").agg(F.sum("n").alias("n"),
+                                         *[F.sum(F.col(c).cast(t)).alias(c) for c, t in self.measures.items()])
+        if self._current is not None:
+            prev = self.spark.read.parquet(self._current).select(
+                F.col("_day").alias("day"), F.col("_n").alias("n"), *[F.col(f"_{c}").alias(c) for c in m])
+            agg = prev.unionByName(agg).groupBy("day").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in m])
+        state = agg.where(F.col("n") > 0)
+        out = self.publish(state).select(
+            "*", F.col("day").alias("_day"), F.col("n").alias("_n"), *[F.col(c).alias(f"_{c}") for c in m]
+        ).drop("day", "n", *m)
+        folder = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        out.coalesce(1).write.parquet(folder)
         for old in self._written:
             remove_folder(self.spark, old)
-        self._written = [state_dir, gold_dir]
+        self._current, self._written = folder, [folder]
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
     """The latest complete gold published by a streaming gold job under ``root``."""
-    latest = DayStateSink(spark, root, {}, None)._latest("gold")
+    latest = DayStateSink(spark, root, {}, None).latest()
     if latest is None:
         raise FileNotFoundError(f"no gold published under {root}")
-    return spark.read.parquet(latest)
+    df = spark.read.parquet(latest)
+    return df.select(*[c for c in df.columns if not c.startswith("_")])
 
 
 def publish_revenue(state: DataFrame) -> DataFrame:
-    return state.select(F.col("day").alias("order_date"), F.col("rev").cast("double").alias("daily_revenue"))
+    """Sales gold columns (order_date text, daily_revenue number) beside the running sums."""
+    return state.select(F.col("day").alias("order_date"), F.col("rev").cast("double").alias("daily_revenue"),
+                        "day", "n", "rev")
 
 
 def publish_experiments(state: DataFrame) -> DataFrame:
+    """Research gold's five contract fields beside the running sums."""
     return state.select(
         F.col("day").alias("experiment_date"),
         F.col("trials").cast("double").alias("total_trials"),
         F.col("succ").cast("double").alias("successful_trials"),
         (F.col("succ").cast("double") / F.col("trials").cast("double")).alias("success_rate"),
-        (F.col("dur") / F.col("n")).cast("double").alias("avg_duration_minutes"))
+        (F.col("dur") / F.col("n")).cast("double").alias("avg_duration_minutes"),
+        "day", "n", "trials", "succ", "dur")
 
 
 def run_gold_stream(rows: DataFrame, rank: list[str], measures: dict[str, str], root: str,
