@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Without a key: rows only in ``new`` (added) or only in ``old`` (removed),
+    as multisets, so a repeated row counts as often as it occurs."""
+    return (new.exceptAll(old).withColumn("change", F.lit("added"))
+            .unionByName(old.exceptAll(new).withColumn("change", F.lit("removed"))))
+
+
 def compare_versions(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Keys added, removed or changed between ``old`` and ``new``.
 

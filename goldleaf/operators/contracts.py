@@ -72,3 +72,19 @@ def contract_violations(df: DataFrame, contract: dict, id_columns: list[str]) ->
         F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(field).alias("field"), F.lit(kw).alias("keyword")))
         for field, kw, cond in checks]))
     return df.select(*id_columns, F.explode(failed).alias("f")).select(*id_columns, "f.field", "f.keyword")
+
+
+def conform_to_contract(df: DataFrame, contract: dict) -> DataFrame:
+    """Exactly the contract's fields, in its order: numbers as double, dates
+    (``format: date``) as ``yyyy-MM-dd`` text, other strings as text."""
+    cols = []
+    for name, spec in contract["properties"].items():
+        c = F.col(name)
+        if spec.get("type") == "number":
+            c = c.cast("double")
+        elif spec.get("format") == "date":
+            c = F.date_format(c, "yyyy-MM-dd")
+        elif spec.get("type") == "string":
+            c = c.cast("string")
+        cols.append(c.alias(name))
+    return df.select(*cols)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions import parse
 from goldleaf.operators import stats
+from goldleaf.operators.contracts import conform_to_contract
 from goldleaf.operators.dedupe import dedupe_any, dedupe_latest, first_per_group
 from goldleaf.sources.storage import TableStore, new_workspace
 from goldleaf.sources.tables import read_source
@@ -108,6 +109,23 @@ def experiment_rejects(drops: DataFrame) -> DataFrame:
     return invalid.unionByName(missing)
 
 
+def experiments_gold_contract() -> dict:
+    """The research gold contract: five required fields, ranges, closed record."""
+    return {
+        "required": ["experiment_date", "total_trials", "successful_trials", "success_rate", "avg_duration_minutes"],
+        "properties": {
+            "experiment_date": {"type": "string", "pattern": r"^\d{4}-\d{2}-\d{2}$", "format": "date"},
+            "total_trials": {"type": "number", "minimum": 1},
+            "successful_trials": {"type": "number", "minimum": 0},
+            "success_rate": {"type": "number", "minimum": 0, "maximum": 1},
+            "avg_duration_minutes": {"type": "number", "minimum": 0},
+        },
+        "additionalProperties": False,
+        "cross": {"successes_within_total": ("successful_trials",
+                                             F.col("successful_trials") <= F.col("total_trials"))},
+    }
+
+
 def daily_experiment_metrics(silver: DataFrame) -> DataFrame:
     """Research gold conformed to its contract: five fields, date as text."""
     trials = F.col("trial_count").cast("bigint")
@@ -115,12 +133,11 @@ def daily_experiment_metrics(silver: DataFrame) -> DataFrame:
         F.sum(trials).alias("t"),
         F.sum(F.when(F.col("success"), trials).otherwise(0)).alias("s"),
         F.avg("duration_minutes").alias("d"))
-    return agg.select(
-        F.date_format("experiment_date", "yyyy-MM-dd").alias("experiment_date"),
-        F.col("t").cast("double").alias("total_trials"),
-        F.col("s").cast("double").alias("successful_trials"),
+    measures = agg.select(
+        "experiment_date", F.col("t").alias("total_trials"), F.col("s").alias("successful_trials"),
         F.try_divide(F.col("s").cast("double"), F.col("t").cast("double")).alias("success_rate"),
         F.col("d").alias("avg_duration_minutes"))
+    return conform_to_contract(measures, experiments_gold_contract())
 
 
 def daily_experiment_counts(drops: DataFrame) -> DataFrame:

@@ -22,9 +22,6 @@ from goldleaf.sources.storage import TableStore
 ORDERS_BRONZE = "bronze/sales/orders"
 EXPERIMENTS_BRONZE = "bronze/research_ops/experiments"
 
-ORDER_BRONZE_COLUMNS = [*orders.RAW_FIELDS]
-
-
 def ingest_orders(spark: SparkSession, landing: str, root: str, store: TableStore,
                   at: dt.datetime) -> DataFrame:
     """Append every order landing row to bronze with lineage; return bronze."""
@@ -48,24 +45,34 @@ def bronze_as_drops(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("source_file", F.col("_source_file"))
 
 
+def refresh_product(store: TableStore, bronze: DataFrame, domain: str, entity: str, clean, rejects,
+                    silver_rules: dict, publish_gold) -> DataFrame:
+    """Bronze -> silver -> gold for any product, gated before each publish.
+
+    ``clean`` and ``rejects`` turn bronze rows into silver rows and quarantined
+    keys; ``publish_gold`` aggregates silver and publishes gold behind its own
+    gate.  A failed gate raises and leaves the previous versions current.
+    """
+    rows = bronze_as_drops(bronze)
+    store.replace(rejects(rows), f"quarantine/{domain}/{entity}")
+    silver = store.replace(clean(rows), f"silver/{domain}/{entity}", rules=silver_rules, min_rows=1)
+    return publish_gold(store, silver)
+
+
 def refresh_orders(spark: SparkSession, landing: str, root: str, store: TableStore,
                    at: dt.datetime) -> DataFrame:
     """CSV -> bronze -> silver -> gold for the sales product; returns published gold."""
-    bronze = bronze_as_drops(ingest_orders(spark, landing, root, store, at))
-    store.replace(orders.order_rejects(bronze), "quarantine/sales/orders")
-    silver = store.replace(orders.clean_orders(bronze), "silver/sales/orders",
-                           rules=orders.silver_rules(), min_rows=1)
-    return sales.publish_daily_revenue(store, silver)
+    bronze = ingest_orders(spark, landing, root, store, at)
+    return refresh_product(store, bronze, "sales", "orders", orders.clean_orders, orders.order_rejects,
+                           orders.silver_rules(), sales.publish_daily_revenue)
 
 
 def refresh_experiments(spark: SparkSession, landing: str, root: str, store: TableStore,
                         at: dt.datetime) -> DataFrame:
     """CSV -> bronze -> silver -> gold for the research product; returns published gold."""
-    bronze = bronze_as_drops(ingest_experiments(spark, landing, root, store, at))
-    store.replace(experiments.experiment_rejects(bronze), "quarantine/research_ops/experiments")
-    silver = store.replace(experiments.clean_experiments(bronze), "silver/research_ops/experiments",
-                           rules=experiments.silver_rules(), min_rows=1)
-    return experiments.publish_metrics(store, silver)
+    bronze = ingest_experiments(spark, landing, root, store, at)
+    return refresh_product(store, bronze, "research_ops", "experiments", experiments.clean_experiments,
+                           experiments.experiment_rejects, experiments.silver_rules(), experiments.publish_metrics)
 
 
 def layer_counts(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:

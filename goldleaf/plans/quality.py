@@ -154,23 +154,6 @@ def orders_completeness(drops: DataFrame, silver: DataFrame) -> DataFrame:
 SILVER_COMPARED = ["order_date", "customer_id", "product", "quantity", "unit_price", "currency"]
 
 
-def experiments_gold_contract() -> dict:
-    """The research gold contract: five required fields, ranges, closed record."""
-    return {
-        "required": ["experiment_date", "total_trials", "successful_trials", "success_rate", "avg_duration_minutes"],
-        "properties": {
-            "experiment_date": {"type": "string", "pattern": r"^\d{4}-\d{2}-\d{2}$", "format": "date"},
-            "total_trials": {"type": "number", "minimum": 1},
-            "successful_trials": {"type": "number", "minimum": 0},
-            "success_rate": {"type": "number", "minimum": 0, "maximum": 1},
-            "avg_duration_minutes": {"type": "number", "minimum": 0},
-        },
-        "additionalProperties": False,
-        "cross": {"successes_within_total": ("successful_trials",
-                                             F.col("successful_trials") <= F.col("total_trials"))},
-    }
-
-
 def access_event_contract() -> dict:
     """The documented audit-event contract of the access log."""
     return {
@@ -229,7 +212,7 @@ def compare_silver_versions_job(spark, data_dir, at=dt.datetime(2025, 4, 1)):
 
 def experiments_gold_violations_job(spark, data_dir):
     gold = experiments.daily_experiment_metrics(experiments.silver_of(spark, data_dir))
-    return contract_violations(gold, experiments_gold_contract(), ["experiment_date"])
+    return contract_violations(gold, experiments.experiments_gold_contract(), ["experiment_date"])
 
 
 def access_event_violations_job(spark, data_dir):

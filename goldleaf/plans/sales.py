@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators import stats
+from goldleaf.operators.contracts import conform_to_contract
 from goldleaf.plans.orders import clean_orders, line_revenue, read_drops
 from goldleaf.sources.storage import TableStore, new_workspace
 
@@ -18,11 +19,24 @@ def gold_rules() -> dict:
     }
 
 
+def sales_gold_contract() -> dict:
+    """The published sales gold contract: a date as text and a non-negative number."""
+    return {"required": ["order_date", "daily_revenue"],
+            "properties": {"order_date": {"type": "string", "format": "date"},
+                           "daily_revenue": {"type": "number", "minimum": 0}},
+            "additionalProperties": False}
+
+
 def daily_revenue(silver: DataFrame) -> DataFrame:
     """Sales gold: revenue per order date, all currencies added, conformed to the contract."""
-    return (silver.groupBy("order_date").agg(F.sum(line_revenue()).alias("daily_revenue"))
-            .select(F.date_format("order_date", "yyyy-MM-dd").alias("order_date"),
-                    F.col("daily_revenue").cast("double").alias("daily_revenue")))
+    per_day = silver.groupBy("order_date").agg(F.sum(line_revenue()).alias("daily_revenue"))
+    return conform_to_contract(per_day, sales_gold_contract())
+
+
+def revenue_by(silver: DataFrame, column: str) -> DataFrame:
+    """Revenue per value of ``column``, highest first."""
+    return (silver.groupBy(column).agg(F.sum(line_revenue()).alias("revenue"))
+            .orderBy(F.col("revenue").desc(), F.col(column).asc_nulls_last()))
 
 
 def publish_daily_revenue(store: TableStore, silver: DataFrame) -> DataFrame:
@@ -74,13 +88,10 @@ def revenue_by_currency_daily(silver: DataFrame) -> DataFrame:
 
 def period_revenue(silver: DataFrame) -> DataFrame:
     """Revenue, orders and mean order revenue per ISO week (Monday) and per month."""
-    grains = F.array(
-        F.struct(F.lit("week").alias("grain"), F.date_trunc("week", "order_date").cast("date").alias("period_start")),
-        F.struct(F.lit("month").alias("grain"), F.trunc("order_date", "month").alias("period_start")))
-    return (silver.select(F.inline(grains), line_revenue().alias("_rev"))
-            .groupBy("grain", "period_start")
-            .agg(F.sum("_rev").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
-            .withColumn("avg_order_revenue", F.col("revenue").cast("double") / F.col("order_count")))
+    out = stats.period_metrics(silver.withColumn("revenue", line_revenue()), "order_date", ["week", "month"],
+                               ["revenue"], count_name="order_count")
+    return out.select("grain", "period_start", "revenue", "order_count",
+                      (F.col("revenue").cast("double") / F.col("order_count")).alias("avg_order_revenue"))
 
 
 def sales_summary(silver: DataFrame) -> DataFrame:
