@@ -1,4 +1,4 @@
-"""Joining reference data onto a fact table."""
+"""Joining lookup data onto a fact table."""
 
 from __future__ import annotations
 
