@@ -1,13 +1,13 @@
 """One row per key.
 
-Both operators aggregate by key instead of sorting whole groups, so every map
-task first reduces its own copies of a key to one row (partial aggregation)
-and a key holding a large share of the rows never reaches one task whole.
+Every operator here reduces each key's copies inside the map tasks before the
+shuffle (a partial group limit or a partial aggregate), so a key holding a
+large share of the rows never reaches one task whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,16 +19,16 @@ def dedupe_latest(df: DataFrame, keys: list[str], order_by: list[Column | str])
     """Keep, per key, the row greatest in ``order_by`` (compared in order, nulls lowest).
 
     The remaining columns break any tie that ``order_by`` leaves, so the
-    survivor is the same under any partitioning or input order.  Columns
-    named in ``order_by`` travel once, as sort fields, not again as payload.
+    survivor is the same under any partitioning or input order.  The
+    ``row_number() = 1`` filter is planned as a partial group limit before
+    the shuffle: each map task keeps one row per key, so a key holding a large
+    share of the rows never reaches one task whole.
     """
-    named = {c: i for i, c in enumerate(order_by) if isinstance(c, str)}
+    named = {c for c in order_by if isinstance(c, str)}
     rest = [c for c in df.columns if c not in keys and c not in named]
-    ranked = F.struct(*[_c(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-                      F.struct(*[F.col(c) for c in rest]).alias("_row"))
-    out = [F.col(f"_best._o{named[c]}").alias(c) if c in named else F.col(f"_best._row.{c}").alias(c)
-           for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(F.max(ranked).alias("_best")).select(*keys, *out)
+    order = [_c(c).desc_nulls_last() for c in order_by] + [F.col(c).desc_nulls_last() for c in rest]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def dedupe_any(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -39,9 +39,11 @@ def test_key_filter_pushed_to_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_dedupe_aggregates_before_shuffle(spark, data_root):
+def test_dedupe_limits_each_key_before_shuffle(spark, data_root):
     plan = plan_of(orders.clean_orders(orders.read_drops(spark, f"{data_root}/sf0.001")))
-    assert "partial_max" in plan
+    # One group limit above the shuffle and one below it, inside the map tasks.
+    assert plan.count("WindowGroupLimit") >= 2
+    assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
 
 
 def test_regional_revenue_aggregates_orders_before_the_lookup(spark, data_root):
