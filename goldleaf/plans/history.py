@@ -51,8 +51,7 @@ def first_publication_cutoffs(drops: DataFrame, days: DataFrame) -> DataFrame:
 def late_revenue_restatement(drops: DataFrame) -> DataFrame:
     """Per order date: revenue as first published, as now, and whether it changed."""
     iv = survivor_intervals(drops)
-    typed = (typed_orders(iv.select("order_id", *RAW_FIELDS, "landed_at"))
-             .join(iv.select("order_id", "landed_at", "until"), ["order_id", "landed_at"]))
+    typed = typed_orders(iv, keep=("landed_at", "until"))
     valid = typed.where(F.col("order_date").isNotNull() & (F.col("quantity") > 0) & F.col("unit_price").isNotNull())
     valid = valid.select("order_date", "landed_at", "until", (F.col("quantity") * F.col("unit_price")).alias("rev"))
     final = (valid.where(F.col("until").isNull()).groupBy("order_date")

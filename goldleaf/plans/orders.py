@@ -46,8 +46,9 @@ def order_survivors(drops: DataFrame) -> DataFrame:
     return dedupe_latest(keyed, ["order_id"], ["landed_at", "source_file", *RAW_FIELDS])
 
 
-def typed_orders(raw: DataFrame) -> DataFrame:
-    """Parse and clean raw order text; invalid values become null."""
+def typed_orders(raw: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> DataFrame:
+    """Parse and clean raw order text; invalid values become null.  Columns in
+    ``keep`` that the input has are carried along unchanged."""
     return raw.select(
         "order_id",
         parse.iso_date("order_date").alias("order_date"),
@@ -56,7 +57,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
         parse.integer("quantity").alias("quantity"),
         parse.price("unit_price").alias("unit_price"),
         parse.std_key("currency").alias("currency"),
-        *[c for c in ("landed_at",) if c in raw.columns],
+        *[c for c in keep if c in raw.columns],
     )
 
 

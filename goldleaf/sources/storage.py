@@ -10,6 +10,7 @@ one row per write: the history that a transaction log would otherwise hold.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -32,6 +33,10 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+RUN_LOG_JSON_SCHEMA = T.StructType([
+    f if f.name != "committed_at" else T.StructField("committed_at", T.StringType()) for f in RUN_LOG_SCHEMA.fields])
+
+
 class GateFailed(RuntimeError):
     """A quality gate stopped publication; ``metrics`` holds the counts."""
 
@@ -86,6 +91,34 @@ def folder_stats(spark: SparkSession, path: str) -> tuple[int, int]:
     return files, total
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (metadata, not data) through the file system API."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
@@ -135,33 +168,40 @@ class TableStore:
         return f"{self.root}/{table}"
 
     # -- run log -----------------------------------------------------------
+    # One small JSON file per write, ``_run_log/<table>/<version>.json``,
+    # written through the file system API: recording a write costs no Spark
+    # job, and the whole log still reads as one table with ``history``.
+    def _log_dir(self, table: str) -> str:
+        return f"{self.log_path}/{table.replace('/', '__')}"
+
     def _record(self, table: str, folder: str, operation: str, mode: str | None,
                 rows: int | None) -> int:
-        version = self._latest(table)[0] + 1 if self._latest(table) else 0
+        latest = self._latest(table)
+        version = latest[0] + 1 if latest else 0
         files, size = folder_stats(self.spark, folder)
-        row = (table, version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-               operation, mode, rows, files, size)
-        self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        entry = {"table_name": table, "version": version, "folder": folder,
+                 "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" "),
+                 "operation": operation, "mode": mode, "rows_written": rows, "files_written": files,
+                 "bytes_written": size}
+        write_text(self.spark, f"{self._log_dir(table)}/{version:010d}.json", json.dumps(entry) + "\n")
         self._current[table] = (version, folder)
         return version
 
     def _latest(self, table: str) -> tuple[int, str] | None:
         if table in self._current:
             return self._current[table]
-        fs, p = _hadoop_path(self.spark, self.log_path)
-        if not fs.exists(p):
-            return None
-        last = (self.spark.read.parquet(self.log_path).where(F.col("table_name") == table)
-                .orderBy(F.col("version").desc()).select("version", "folder").limit(1).collect())
-        if not last:
+        names = sorted(n for n in list_names(self.spark, self._log_dir(table)) if n.endswith(".json"))
+        if not names:
             return None
-        self._current[table] = (last[0]["version"], last[0]["folder"])
+        entry = json.loads(read_text(self.spark, f"{self._log_dir(table)}/{names[-1]}"))
+        self._current[table] = (entry["version"], entry["folder"])
         return self._current[table]
 
     def history(self, table: str | None = None) -> DataFrame:
         """One row per write: version, time, operation, mode, rows, files, bytes."""
-        log = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
-        return log if table is None else log.where(F.col("table_name") == table)
+        path = self._log_dir(table) if table is not None else f"{self.log_path}/*"
+        log = self.spark.read.schema(RUN_LOG_JSON_SCHEMA).json(path)
+        return log.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
 
     # -- reads and writes ----------------------------------------------------
     def exists(self, table: str) -> bool:
