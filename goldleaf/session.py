@@ -6,7 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs assume: adaptive execution re-plans joins and coalesces
 # shuffle partitions from measured sizes, and splits skewed join partitions.
+# Streaming state (every seen event id, every key's survivor) lives in
+# RocksDB on local disk rather than in executor memory, with changelog
+# checkpoints so each micro-batch uploads only what changed.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
