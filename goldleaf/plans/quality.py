@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse
@@ -106,12 +106,14 @@ def expectation_report(drops: DataFrame) -> DataFrame:
             .withColumn("met", F.col("pass_rate") >= PASS_TARGET))
 
 
-def drop_file_stats(drops: DataFrame) -> DataFrame:
-    """Per landing file: rows, missing and distinct keys, exact repeats, bad dates, late rows."""
-    cols = ["order_id", *RAW_FIELDS]
-    distinct_rows = drops.groupBy("source_file", "landed_at", *cols).agg(F.count(F.lit(1)).alias("n"))
-    key = F.trim("order_id")
-    d = parse.iso_date("order_date")
+def feed_file_stats(drops: DataFrame, key: Column, date_col: str, columns: list[str]) -> DataFrame:
+    """Per landing file: rows, missing and distinct keys, exact repeats, bad dates, late rows.
+
+    Rows are first counted per distinct complete row within a file, then per
+    file, so both levels pre-aggregate before their shuffle.
+    """
+    distinct_rows = drops.groupBy("source_file", "landed_at", *columns).agg(F.count(F.lit(1)).alias("n"))
+    d = parse.iso_date(date_col)
     late = d.isNotNull() & (d < F.date_sub(F.to_date("landed_at"), 1))
     return distinct_rows.groupBy("source_file", "landed_at").agg(
         F.sum("n").alias("rows"),
@@ -124,6 +126,69 @@ def drop_file_stats(drops: DataFrame) -> DataFrame:
                                            ["rows", "missing_keys", "distinct_keys", "repeated_rows", "bad_dates", "late_rows"]])
 
 
+def drop_file_stats(drops: DataFrame) -> DataFrame:
+    """Per order landing file: the feed statistics."""
+    return feed_file_stats(drops, F.trim("order_id"), "order_date", ["order_id", *RAW_FIELDS])
+
+
+def experiment_file_stats(drops: DataFrame) -> DataFrame:
+    """Per experiment landing file: the feed statistics (ids standardized)."""
+    return feed_file_stats(drops, parse.std_key("experiment_id"), "experiment_date",
+                           ["experiment_id", *experiments.RAW_FIELDS])
+
+
+def duplicate_experiment_keys(drops: DataFrame) -> DataFrame:
+    """Standardized experiment ids landed more than once: copies, versions, files,
+    and whether the copies disagree on the success flag."""
+    keyed = experiments.keyed_drops(drops)
+    version = F.struct(*[F.col(c) for c in experiments.RAW_FIELDS])
+    return (keyed.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(version).alias("versions"),
+        F.count_distinct("source_file").alias("files"),
+        (F.count_distinct(parse.flag("success")) > 1).alias("flipped_success"))
+        .where(F.col("copies") > 1))
+
+
+def experiments_gate_report(drops: DataFrame) -> DataFrame:
+    """Per research silver gate rule: rows checked, rows failing, passed.
+
+    Rows checked are the survivors per standardized id before validation plus
+    each keyless row; values are read as numbers, a null fails only the
+    not-null rules and NaN fails the duration rule.
+    """
+    surv = experiments.experiment_survivors(drops)
+    keyless = (drops.where(~parse.present(parse.std_key("experiment_id")))
+               .select(F.lit(None).cast("string").alias("experiment_id"), "experiment_date", "trial_count",
+                       "duration_minutes"))
+    rows = surv.select("experiment_id", "experiment_date", "trial_count", "duration_minutes").unionByName(keyless)
+    t = F.col("trial_count").try_cast("double")
+    dur = F.col("duration_minutes").try_cast("double")
+    per_key = rows.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(parse.iso_date("experiment_date").isNull()).alias("no_date"),
+        F.count_if(t <= 0).alias("bad_t"),
+        F.count_if((dur < 0) | F.isnan(dur)).alias("bad_d"))
+    totals = per_key.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("experiment_id").isNull(), F.col("n")).otherwise(0)).alias("no_key"),
+        F.sum("no_date").alias("no_date"), F.sum("bad_t").alias("bad_t"), F.sum("bad_d").alias("bad_d"),
+        F.sum(F.when(F.col("experiment_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("dup"))
+    c = F.col
+    cells = stats.unpivot_rows(["rule", "rows_checked", "rows_failed"], [
+        ("not_null_experiment_id", c("rows"), c("no_key")),
+        ("not_null_experiment_date", c("rows"), c("no_date")),
+        ("trials_positive", c("rows"), c("bad_t")),
+        ("duration_non_negative", c("rows"), c("bad_d")),
+        ("unique_experiment_id", c("rows"), c("dup")),
+        ("min_rows", F.lit(1).cast("bigint"),
+         F.when(F.coalesce(c("rows"), F.lit(0)) >= 1, 0).otherwise(1).cast("bigint"))])
+    return (totals.select(F.inline(cells))
+            .select("rule", F.coalesce("rows_checked", F.lit(0)).cast("bigint").alias("rows_checked"),
+                    F.coalesce("rows_failed", F.lit(0)).cast("bigint").alias("rows_failed"))
+            .withColumn("passed", F.col("rows_failed") == 0))
+
+
 def column_profile(drops: DataFrame) -> DataFrame:
     """Per landing file and raw order column: rows, nulls, min and max text."""
     return stats.profile_columns(drops, ["order_id", *RAW_FIELDS], ["source_file"])
@@ -219,3 +284,22 @@ def access_event_violations_job(spark, data_dir):
     log = read_source(spark, data_dir, "access_log")
     return (contract_violations(log, access_event_contract(), ["access_id"])
             .withColumnRenamed("keyword", "rule").distinct())
+
+
+def experiment_file_stats_job(spark, data_dir):
+    return experiment_file_stats(experiments.read_drops(spark, data_dir))
+
+
+def duplicate_experiment_keys_job(spark, data_dir):
+    return duplicate_experiment_keys(experiments.read_drops(spark, data_dir))
+
+
+def experiments_quality_gate_job(spark, data_dir):
+    """Gate report before publishing silver experiments; silver is published only if all rules pass."""
+    drops = experiments.read_drops(spark, data_dir)
+    report = experiments_gate_report(drops).persist()
+    if report.where(~F.col("passed")).count() == 0:
+        store = TableStore(spark, new_workspace(spark, "experiments-gated"))
+        store.replace(experiments.clean_experiments(drops), "silver/research_ops/experiments",
+                      rules=experiments.silver_rules(), min_rows=1)
+    return report

@@ -133,3 +133,45 @@ v AS (
   UNION ALL SELECT access_id, 'business_justification', 'dependent' FROM a
     WHERE len(pii_fields_accessed) > 0 AND (business_justification IS NULL OR trim(business_justification) = ''))
 SELECT DISTINCT access_id, field, rule FROM v"""
+
+
+EXPERIMENT_FILE_STATS_SQL = f"""
+SELECT source_file, landed_at, count(*) AS rows,
+  count(*) FILTER (WHERE experiment_id IS NULL OR trim(experiment_id) = '') AS missing_keys,
+  count(DISTINCT upper(trim(experiment_id))) FILTER (WHERE trim(experiment_id) <> '') AS distinct_keys,
+  count(*) - count(DISTINCT struct_pack(a := experiment_id, b := experiment_date, c := trial_count, d := success,
+    e := duration_minutes, f := researcher_id, g := notes)) AS repeated_rows,
+  count(*) FILTER (WHERE {_ISO.format(c="experiment_date")} IS NULL) AS bad_dates,
+  count(*) FILTER (WHERE {_ISO.format(c="experiment_date")} < CAST(landed_at AS DATE) - 1) AS late_rows
+FROM experiment_drops GROUP BY source_file, landed_at"""
+
+DUPLICATE_EXPERIMENT_KEYS_SQL = """
+SELECT upper(trim(experiment_id)) AS experiment_id, count(*) AS copies,
+  count(DISTINCT struct_pack(a := experiment_date, b := trial_count, c := success, d := duration_minutes,
+    e := researcher_id, f := notes)) AS versions,
+  count(DISTINCT source_file) AS files,
+  count(DISTINCT CASE WHEN lower(trim(success)) IN ('true','t','yes','y','1') THEN true
+                      WHEN lower(trim(success)) IN ('false','f','no','n','0') THEN false END) > 1 AS flipped_success
+FROM experiment_drops WHERE upper(trim(experiment_id)) <> '' GROUP BY 1 HAVING count(*) > 1"""
+
+EXPERIMENTS_QUALITY_GATE_SQL = "WITH " + EXPERIMENTS_SILVER_CTE + f""",
+rws AS (
+  SELECT k AS experiment_id, experiment_date, trial_count, duration_minutes FROM e_ranked WHERE rn = 1
+  UNION ALL SELECT NULL, experiment_date, trial_count, duration_minutes FROM experiment_drops
+    WHERE experiment_id IS NULL OR trim(experiment_id) = ''
+), t AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE experiment_id IS NULL) AS no_key,
+    count(*) FILTER (WHERE {_ISO.format(c="experiment_date")} IS NULL) AS no_date,
+    count(*) FILTER (WHERE try_cast(trial_count AS DOUBLE) <= 0) AS bad_t,
+    count(*) FILTER (WHERE try_cast(duration_minutes AS DOUBLE) < 0 OR isnan(try_cast(duration_minutes AS DOUBLE))) AS bad_d
+  FROM rws
+), r AS (
+  SELECT 'not_null_experiment_id' AS rule, n AS rows_checked, no_key AS rows_failed FROM t
+  UNION ALL SELECT 'not_null_experiment_date', n, no_date FROM t
+  UNION ALL SELECT 'trials_positive', n, bad_t FROM t
+  UNION ALL SELECT 'duration_non_negative', n, bad_d FROM t
+  UNION ALL SELECT 'unique_experiment_id', n, (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM rws WHERE experiment_id IS NOT NULL GROUP BY experiment_id HAVING count(*) > 1)) FROM t
+  UNION ALL SELECT 'min_rows', 1, CASE WHEN n >= 1 THEN 0 ELSE 1 END FROM t
+)
+SELECT rule, rows_checked, rows_failed, rows_failed = 0 AS passed FROM r"""
