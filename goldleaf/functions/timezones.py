@@ -31,3 +31,10 @@ def ntz_literal(at) -> Column:
     """A Python datetime or date as a timestamp_ntz literal, whatever the session zone."""
     text = at.isoformat(sep=" ") if hasattr(at, "hour") else f"{at.isoformat()} 00:00:00"
     return F.to_timestamp_ntz(F.lit(text))
+
+
+def utc_wall_time(instant: Column) -> Column:
+    """UTC wall-clock time (timestamp_ntz) of an instant (timestamp), whatever
+    the session zone: microseconds since the epoch added to the epoch."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
