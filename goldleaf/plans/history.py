@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldleaf.functions import parse
 from goldleaf.operators.dedupe import dedupe_latest
 from goldleaf.plans.orders import RAW_FIELDS, keyed_drops, order_survivors, read_drops, typed_orders
 from goldleaf.plans.sales import sample_by_key
