@@ -30,6 +30,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("rows_written", T.LongType()),
     T.StructField("files_written", T.LongType()),
     T.StructField("bytes_written", T.LongType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -158,6 +159,7 @@ class TableStore:
     spark: SparkSession
     root: str
     _current: dict[str, tuple[int, str]] = field(default_factory=dict)
+    _schemas: dict[str, T.StructType | None] = field(default_factory=dict)
     _written: dict[str, list[str]] = field(default_factory=dict)
 
     @property
@@ -175,18 +177,30 @@ class TableStore:
         return f"{self.log_path}/{table.replace('/', '__')}"
 
     def _record(self, table: str, folder: str, operation: str, mode: str | None,
-                rows: int | None) -> int:
+                rows: int | None, schema: T.StructType) -> int:
         latest = self._latest(table)
         version = latest[0] + 1 if latest else 0
         files, size = folder_stats(self.spark, folder)
         entry = {"table_name": table, "version": version, "folder": folder,
                  "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" "),
                  "operation": operation, "mode": mode, "rows_written": rows, "files_written": files,
-                 "bytes_written": size}
+                 "bytes_written": size, "schema": schema.json()}
         write_text(self.spark, f"{self._log_dir(table)}/{version:010d}.json", json.dumps(entry) + "\n")
         self._current[table] = (version, folder)
+        self._schemas[table] = schema
         return version
 
+    def schema(self, table: str) -> T.StructType | None:
+        """The schema recorded with the table's current version (no file is read)."""
+        if table not in self._schemas:
+            latest = self._latest(table)
+            if latest is None:
+                return None
+            names = sorted(n for n in list_names(self.spark, self._log_dir(table)) if n.endswith(".json"))
+            entry = json.loads(read_text(self.spark, f"{self._log_dir(table)}/{names[-1]}"))
+            self._schemas[table] = T.StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
+        return self._schemas[table]
+
     def _latest(self, table: str) -> tuple[int, str] | None:
         if table in self._current:
             return self._current[table]
@@ -208,9 +222,15 @@ class TableStore:
         return self._latest(table) is not None
 
     def read(self, table: str, merge_schema: bool = False) -> DataFrame:
+        """The current version.  The schema recorded with it is given to the
+        reader, so no file footers are scanned and files written before a
+        column was added read it as null."""
         latest = self._latest(table)
         if latest is None:
             raise FileNotFoundError(f"table {table} has no recorded version")
+        recorded = self.schema(table)
+        if recorded is not None:
+            return self.spark.read.schema(recorded).parquet(latest[1])
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
@@ -219,15 +239,18 @@ class TableStore:
     def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> int:
         """Add rows to a table; the schema may only gain nullable columns."""
         folder = f"{self.table_path(table)}/data"
+        schema = df.schema
         if self.exists(table):
-            check_evolution(self.read(table, merge_schema=True).schema, df.schema)
+            old = self.schema(table) or self.read(table, merge_schema=True).schema
+            check_evolution(old, df.schema)
+            schema = T.StructType(list(old.fields) + [f for f in df.schema.fields if f.name not in old.fieldNames()])
         obs = Observation(f"append_{table}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
         self._written.setdefault(table, []).append(folder)
-        return self._record(table, folder, "WRITE", "Append", obs.get["rows"])
+        return self._record(table, folder, "WRITE", "Append", obs.get["rows"], schema)
 
     def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
                 rules: dict[str, Column] | None = None, min_rows: int = 0,
@@ -256,7 +279,7 @@ class TableStore:
             remove_folder(self.spark, folder)
             raise GateFailed(table, failures, got)
         self._written.setdefault(table, []).append(folder)
-        self._record(table, folder, operation, "Overwrite", got["rows"])
+        self._record(table, folder, operation, "Overwrite", got["rows"], df.schema)
         return self.spark.read.parquet(folder)
 
     def purge(self, table: str) -> list[str]:

@@ -191,3 +191,15 @@ def test_bronze_retention_boundary(spark):
     assert rows(kept, "order_id") == [("1",)]
     from goldleaf.sources.storage import list_files
     assert not any("2025-05-30" in p for p in list_files(spark, store.table_path("bronze")))
+
+
+def test_store_append_evolves_schema_from_the_run_log(spark):
+    store = TableStore(spark, new_workspace(spark, "evolve-test"))
+    store.append(spark.createDataFrame([("a", dt.date(2025, 1, 1))], "x string, d date"), "t", partition_by=("d",))
+    store.append(spark.createDataFrame([("b", "n", dt.date(2025, 4, 1))], "x string, notes string, d date"), "t",
+                 partition_by=("d",))
+    got = sorted((r.x, r.notes, r.d) for r in store.read("t").collect())
+    assert got == [("a", None, dt.date(2025, 1, 1)), ("b", "n", dt.date(2025, 4, 1))]
+    with pytest.raises(SchemaRefused):
+        store.append(spark.createDataFrame([(1, dt.date(2025, 5, 1))], "x int, d date"), "t", partition_by=("d",))
+    assert [r.version for r in store.history("t").orderBy("version").collect()] == [0, 1]
