@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from goldleaf.plans import orders, sales
 from goldleaf.sources.landing import ORDER_COLUMNS, read_landing
 from goldleaf.streaming import audit, gold
-from goldleaf.streaming.ingest import ingest_orders_stream, landing_stream
+from goldleaf.streaming.ingest import ingest_experiments_stream, ingest_orders_stream, landing_stream
 from tests.oracle import assert_same_rows
 
 
@@ -111,7 +111,7 @@ def test_experiment_gold_stream_matches_batch(spark, tmp_path):
               dt.datetime(2025, 4, 2, 1))
     cols = header + ["notes"]
     gold.experiment_metrics_stream(landing_stream(spark, os.path.join(root, "landing/e"), root, cols, 1,
-                                                  strict_header=False), f"{ws}/gold", f"{ws}/ck", 2)
+                                                  versions=[header, cols]), f"{ws}/gold", f"{ws}/ck", 2)
     got = gold.read_gold(spark, f"{ws}/gold")
     rows = got.collect()
     assert [(r.experiment_date, r.total_trials, r.successful_trials, r.avg_duration_minutes) for r in rows] == \
@@ -145,3 +145,16 @@ def test_audit_dedup_across_files(spark, tmp_path):
     counts = {(r.window_start.hour, r.events, r.failed, r.denied, r.pii_events)
               for r in store.read("counts").collect()}
     assert counts == {(10, 2, 1, 0, 1), (9, 1, 0, 1, 0)}
+
+
+def test_experiment_stream_refuses_unknown_header(spark, tmp_path):
+    root, ws = str(tmp_path / "in"), str(tmp_path / "ws")
+    v1 = ["experiment_id", "experiment_date", "trial_count", "success", "duration_minutes", "researcher_id"]
+    swapped = [v1[1], v1[0], *v1[2:], "notes"]
+    write_csv(root, "landing/research_ops/experiments/e1.csv", v1, [("EXP1", "2025-01-01", "1", "true", "1", "R")],
+              dt.datetime(2025, 1, 2, 1))
+    write_csv(root, "landing/research_ops/experiments/e2.csv", swapped,
+              [("2025-04-01", "EXP2", "1", "true", "1", "R", "")], dt.datetime(2025, 4, 2, 1))
+    with pytest.raises(Exception, match="unexpected header"):
+        ingest_experiments_stream(spark, os.path.join(root, "landing/research_ops/experiments"), root,
+                                  f"{ws}/bronze", f"{ws}/ck")
