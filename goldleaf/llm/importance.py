@@ -1,14 +1,16 @@
 """Choosing documents like good ones by importance resampling.
 
-Two generative models of hashed words and word pairs are counted: one over the
-target text (documents labelled good), one over all documents.  A document's
-log weight is the sum of the log ratios of its n-grams.  Documents are then drawn
+Two generative models of hashed n-grams are counted: one over the target text
+(documents labelled good), one over all documents.  Each tells how likely a text
+is to hold an n-gram, so one repetitive text can't shift it.  A document's log
+weight is the sum of the log ratios of its n-grams.  Documents are then drawn
 without replacement in proportion to their weights: each key is the weight plus
 Gumbel noise, and the documents with the largest keys stay.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,26 +21,40 @@ from pyspark.sql import functions as F
 from goldleaf.llm.texts import ODD, WordHashes, mixed, ngram_hashes, per_text, stage
 from goldleaf.sources.tables import read_source
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 # Labelled rows used to fit the target model and the cut, at most.
 MAX_LABELS = 50_000
 # Log ratios count only where target and raw counts differ by more standard errors than this.
-MIN_ERRORS = 4.0
+MIN_ERRORS = 6.0
+# ... and where they differ by more than this factor.  Smaller differences come from the
+# mix of topics and languages and would add up to a verdict on the length of a text.
+MIN_FACTOR = 2.5
 PRIOR = 0.5
 # Scale of the Gumbel noise against the log weights.
 TEMPERATURE = 0.25
 
-PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32
-              for c in range(256))
+LETTERS = bytes(c for c in range(256) if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 or 65 <= c <= 90)
+PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c in LETTERS else 32 for c in range(256))
+# Stands for a word that comes five times in a row.
+STUTTER = np.uint64(7)
 _hashes = WordHashes()
 
 
 def buckets(text: bytes | None) -> np.ndarray:
-    """Buckets of a text's plain words (lower case, no punctuation) and of its pairs of words as written."""
+    """Buckets of the n-grams a text holds, each once.
+
+    These are its plain words (lower case, no punctuation), pairs of words as
+    written, pairs of punctuation marks with all letters left out, and a sign
+    for a word said five times in a row.
+    """
     text = text or b""
-    words = mixed(_hashes.of(text.translate(PLAIN).split()) + ODD)
-    pairs = ngram_hashes(_hashes.of(text.split()), 2)
-    return (np.concatenate([words, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+    plain = mixed(_hashes.of(text.translate(PLAIN).split()) + ODD)
+    written = _hashes.of(text.split())
+    marks = ngram_hashes(_hashes.of(text.translate(None, LETTERS).split()), 2) * ODD
+    same = written[1:] == written[:-1]
+    stutter = [STUTTER] if (same[3:] & same[2:-1] & same[1:-2] & same[:-3]).any() else []
+    found = np.concatenate([plain, ngram_hashes(written, 2), marks, np.array(stutter, np.uint64)])
+    return np.unique(found % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def labelled_sample(labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
@@ -49,7 +65,7 @@ def labelled_sample(labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFram
 
 
 def bucket_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """n-grams per bucket over all documents and over the target documents."""
+    """How many of all documents, and of the target documents, hold each bucket."""
     known = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
         F.broadcast(sample.where("target").select("doc_id", "target")), "doc_id", "left").select("text", "target")
 
@@ -72,11 +88,13 @@ def bucket_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
         F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
-def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Per bucket the log ratio of target to raw frequency, 0 where chance explains the difference."""
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratio = np.log((target + PRIOR) / (expected + PRIOR))
-    return np.where(np.abs(target - expected) > MIN_ERRORS * np.sqrt(expected + 1), ratio, 0.0)
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """Buckets whose log ratio of target to raw frequency neither chance nor the mix of texts explains."""
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    expected = F.col("raw") * float((target or 0) / (raw or 1))
+    ratio = F.log((F.col("target") + PRIOR) / (expected + PRIOR))
+    clear = F.abs(F.col("target") - expected) > MIN_ERRORS * F.sqrt(expected + 1)
+    return counts.where(clear & (F.abs(ratio) > math.log(MIN_FACTOR))).select("bucket", ratio.alias("ratio"))
 
 
 def best_cut(weights: np.ndarray, target: np.ndarray) -> float:
@@ -115,10 +133,11 @@ def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4096) -> float:
 def weigh_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     """The log weight of every document, and the cut between target-like and other ones."""
     sample = stage(labelled_sample(labels), "labelled-sample")
-    counts = np.zeros((2, BUCKETS))
-    for row in bucket_counts(docs, sample).collect():
-        counts[:, row["bucket"]] = row["raw"], row["target"]
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts))
+    # At most one row per bucket.
+    clear = log_ratios(stage(bucket_counts(docs, sample), "bucket-counts")).toPandas()
+    dense = np.zeros(BUCKETS)
+    dense[clear["bucket"].to_numpy(np.int64)] = clear["ratio"]
+    ratios = docs.sparkSession.sparkContext.broadcast(dense)
     weighed = stage(per_text(docs, lambda text: (float(ratios.value[buckets(text)].sum()),), "log_weight double"),
                     "log-weights")
     known = weighed.join(F.broadcast(sample), "doc_id").select("log_weight", "target").toPandas()

@@ -109,8 +109,9 @@ def test_kth_largest(spark):
     assert kth_largest(df.where(F.col("v") == 8.25), "v", 2) == 8.25
 
 
-def test_cut_and_ratios():
+def test_cut_and_ratios(spark):
     assert best_cut(np.array([-9.0, -8, -1, 0, 1]), np.array([False, False, True, True, True])) == -4.5
     assert best_cut(np.array([1.0, 2.0]), np.array([True, True])) == -np.inf
-    ratios = log_ratios(np.array([1000.0, 1000, 1000]), np.array([500.0, 0, 510]))
-    assert ratios[1] < -5 and ratios[0] > 0
+    counts = spark.createDataFrame([(0, 1000, 500), (1, 1000, 0), (2, 1000, 510)], "bucket long, raw long, target long")
+    (only,) = log_ratios(counts).collect()
+    assert only["bucket"] == 1 and only["ratio"] < -5
