@@ -1,13 +1,10 @@
-"""Groups of documents whose word shingles mostly agree (an exact Jaccard join).
+"""Groups of documents whose word shingles mostly agree (a Jaccard join).
 
 1. Documents with equal shingle sets become one text.
-2. Candidates: if two sets of at least ``t`` percent similarity are cut down to
-   the same range of hashes, each loses at most its ``spare`` shingles
-   (``100 - t`` percent) to the difference.  So among any ``spare + 1`` hashes of
-   one set the other holds one, and the rarest ``spare + 1`` of both share a
-   hash.  Looking at those alone finds every pair; sets too small for a range
-   take part with all their hashes.
-3. Texts linked by such hashes form fields.  In each field every text is looked
+2. Every text gets signatures made of least hashes.  Two similar texts share at
+   least one of them: the number of signatures is set so that of pairs right at
+   the threshold fewer than one in 10^12 share none.
+3. Texts linked by signatures form fields.  In each field every text is looked
    up in inverted lists of the others, skipping by list length: short lists are
    merged with a heap, long lists only probed by binary search for what the
    merge left over.  Fields too large for one task are dealt out as pairs of
@@ -29,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.components import connected_components
-from goldleaf.llm.texts import WordHashes, mixed, ngram_hashes, per_text, stage
+from goldleaf.llm.texts import ODD, WordHashes, mixed, ngram_hashes, per_text, stage
 from goldleaf.sources.tables import read_source
 
-# Sets below this size post all their hashes, larger ones those of the shared range.
-SMALL = 200
+# Least hashes in a signature, and the chance that a pair at the threshold shares no signature.
+ROWS = 4
+MISSED = 1e-12
 # Shingles that one task indexes at a time.
 BLOCK = 1_000_000
 # Weight of a probe against a merge step when lists are parted into short and long.
@@ -55,60 +53,59 @@ def spare(count: int, percent: int) -> int:
     return count * (100 - percent) // 100
 
 
-def posted_hashes(shingles: np.ndarray, percent: int) -> list[tuple[int, list[int]]]:
-    """The hashes a set is looked up by, once for partners below SMALL and once for those above.
+def factors(percent: int) -> np.ndarray:
+    """Odd factors that each put hashes in another order: ROWS for every signature."""
+    bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS)) if percent < 100 else 1
+    return mixed(np.arange(1, bands * ROWS + 1, dtype=np.uint64) * ODD) | np.uint64(1)
 
-    The range of large sets holds twice the spare share of all hashes.  A set
-    with no more than its spare hashes in the range is certain to meet ordinary
-    partners; to meet another of its kind it posts all hashes apart.
-    """
-    out = []
-    count = len(shingles)
-    if count * percent < 100 * SMALL:
-        out.append(shingles)
-    if count >= SMALL:
-        share = min(1.0, 2 * (100 - percent) / 100)
-        some = shingles[mixed(shingles) < np.uint64(int(share * (2**64 - 2**12)))]
-        out.append(some ^ np.uint64(0x5555555555555555))
-        if len(some) <= spare(count, percent):
-            out.append(shingles ^ np.uint64(0x3333333333333333))
-    return [h.view(np.int64).tolist() for h in out]
+
+def signatures(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """One hash for every ROWS orders, made of the set's least member in each."""
+    least = np.full(len(orders), np.iinfo(np.uint64).max)
+    for start in range(0, len(shingles), 1024):
+        least = np.minimum(least, (shingles[start:start + 1024, None] * orders).min(axis=0))
+    total = np.arange(len(orders) // ROWS, dtype=np.uint64)
+    for column in least.reshape(-1, ROWS).T:
+        total = mixed(total * ODD + column)
+    return total.view(np.int64)
 
 
 class InvertedLists:
-    """Which sets hold a shingle, for searches by overlap (T-occurrence with DivideSkip)."""
+    """Which of some sets hold a shingle, for searches by overlap (T-occurrence with DivideSkip)."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray):
+        self.count = len(sets)
         self.sizes = np.array([len(s) for s in sets])
-        shingles = np.concatenate(sets)
-        owners = np.repeat(np.arange(len(sets)), self.sizes)
+        shingles = np.concatenate([sets[m] for m in members])
         order = np.argsort(shingles, kind="stable")
-        _, self.ranks, lengths = np.unique(shingles, return_inverse=True, return_counts=True)
-        self.owners = owners[order]
-        self.ends = np.cumsum(lengths)
-        self.starts = self.ends - lengths
+        self.owners = np.repeat(members, self.sizes[members])[order]
+        self.shingles, self.starts, self.lengths = np.unique(shingles[order], return_index=True, return_counts=True)
         # (shingle, owner) as one ascending number, for binary probes.
-        self.pairs = np.repeat(np.arange(len(lengths)), lengths) * len(sets) + self.owners
-        self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.pairs = np.repeat(np.arange(len(self.shingles)), self.lengths) * self.count + self.owners
 
-    def search(self, query: int, open_: np.ndarray, percent: int) -> list[int]:
+    def search(self, query: int, shingles: np.ndarray, open_: np.ndarray, percent: int) -> list[int]:
         """Sets still ``open_`` that reach the similarity with the set ``query``."""
-        lists = self.ranks[self.offsets[query]:self.offsets[query + 1]]
-        lengths = self.ends[lists] - self.starts[lists]
-        lists = lists[np.argsort(lengths, kind="stable")]
-        size = len(lists)
+        size = len(shingles)
         least = size - spare(size, percent)
-        longest = int(lengths.max())
+        lists = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        # Lists that hold nothing but the query itself count as empty.
+        lists = lists[(self.shingles[lists] == shingles)
+                      & ((self.lengths[lists] > 1) | (self.owners[self.starts[lists]] != query))]
+        if len(lists) < least:
+            return []
+        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
+        longest = int(self.lengths[lists[-1]])
         long_ = min(least - 1, int(least / (PROBE_COST * math.log2(longest + 1) + 1)))
-        merged = heapq.merge(*(self.owners[self.starts[x]:self.ends[x]].tolist() for x in lists[:size - long_]
-                               if self.ends[x] - self.starts[x] > 1))
+        short = lists[:len(lists) - long_]
+        merged = heapq.merge(*(self.owners[start:start + length].tolist()
+                               for start, length in zip(self.starts[short], self.lengths[short])))
         found = [(owner, sum(1 for _ in run)) for owner, run in groupby(merged)]
         found = [(owner, n) for owner, n in found if n >= least - long_ and open_[owner]]
         if not found:
             return []
         owners, shared = (np.array(x) for x in zip(*found))
         if long_:
-            probes = (lists[size - long_:, None] * len(self.sizes) + owners).ravel()
+            probes = (lists[len(short):, None] * self.count + owners).ravel()
             at = np.minimum(np.searchsorted(self.pairs, probes), len(self.pairs) - 1)
             shared = shared + (self.pairs[at] == probes).reshape(long_, -1).sum(axis=0)
         return owners[100 * shared >= percent * (size + self.sizes[owners] - shared)].tolist()
@@ -118,11 +115,11 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
     """Links that join all sets connected by similarity, each set as a child at most once.
 
     A set already reached needs no second link, so searches only look for sets
-    not yet reached and end when there are none.
+    not yet reached.  The lists are built anew whenever half of theirs are.
     """
-    lists = InvertedLists(sets)
     open_ = np.ones(len(sets), bool)
-    left = len(sets)
+    left = indexed = len(sets)
+    lists = InvertedLists(sets, np.arange(len(sets)))
     for root in range(len(sets)):
         if not open_[root]:
             continue
@@ -130,8 +127,10 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
         left -= 1
         reached = [root]
         while reached and left:
+            if 2 * left < indexed:
+                lists, indexed = InvertedLists(sets, np.flatnonzero(open_)), left
             query = reached.pop()
-            for other in lists.search(query, open_, percent):
+            for other in lists.search(query, sets[query], open_, percent):
                 open_[other] = False
                 left -= 1
                 reached.append(other)
@@ -139,22 +138,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
 
 
 def candidate_fields(posted: DataFrame) -> DataFrame:
-    """Texts that share one of their rarest hashes, directly or through others: node and component.
+    """Texts that share a signature, directly or through others: node and component.
 
-    ``posted`` has doc_id, spare (int) and hashes.
+    ``posted`` has text_id and signatures.
     """
-    each = posted.select("doc_id", F.xxhash64("hashes").alias("part"), "spare", F.size("hashes").alias("size"),
-                         F.explode("hashes").alias("hash"))
-    common = each.groupBy("hash").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    # Hashes that only one text holds are its rarest; what they leave of spare + 1 is taken from the others.
-    rarest = (each.join(common, "hash").groupBy("doc_id", "part", "spare", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("held"))
-              .withColumn("taken", F.col("spare") + 1 - (F.col("size") - F.size("held"))).where("taken > 0")
-              .select("doc_id", F.explode(F.slice("held", F.lit(1), F.col("taken"))).alias("held"))
-              .select("doc_id", "held.hash"))
-    rarest = stage(rarest, "rare-hashes")
-    first = rarest.groupBy("hash").agg(F.min("doc_id").alias("a"))
-    return connected_components(rarest.join(first, "hash").select("a", F.col("doc_id").alias("b")))
+    each = posted.select("text_id", F.explode("signatures").alias("signature"))
+    shared = each.groupBy("signature").agg(F.min("text_id").alias("a"), F.max("text_id").alias("last")).where("a < last")
+    links = each.join(shared, "signature").where("text_id > a").select("a", F.col("text_id").alias("b"))
+    fields = stage(connected_components(links), "fields")
+    return fields.unionByName(fields.select(F.col("component").alias("node"), "component").distinct())
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
@@ -164,30 +156,31 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, block:
     one row per input row.  Null texts and texts without words have no shingles
     and stay alone; equal texts are always linked.  Other columns are ignored.
     """
+    orders = factors(percent)
+
     def describe(text: bytes | None) -> tuple:
         shingles = shingle_set(text, shingle)
-        return (len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None,
-                posted_hashes(shingles, percent) if len(shingles) else [])
-
-    sets = stage(per_text(docs, describe, "n_shingles long, digest binary, posted array<array<bigint>>"), "shingles")
-    texts = stage(sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("text_id")), "texts")
-    posted = (sets.join(texts, (sets.digest == texts.digest) & (sets.doc_id == texts.text_id)).dropDuplicates(["doc_id"])
-              .select("doc_id", (F.col("n_shingles") * (100 - percent) / 100).cast("long").alias("spare"),
-                      F.explode("posted").alias("hashes")))
-    fields = candidate_fields(posted)
-    members = fields.unionByName(fields.select(F.col("component").alias("node"), "component")).distinct()
-    links = field_links(docs, sets, stage(members, "fields"), shingle, percent, block)
+        if not len(shingles):
+            return 0, None, []
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signatures(shingles, orders)
+
+    sets = stage(per_text(docs, describe, "n_shingles long, digest binary, signatures array<bigint>"), "shingles")
+    texts = stage(sets.where("digest is not null").groupBy("digest").agg(
+        F.min(F.struct("doc_id", "n_shingles", "signatures")).alias("first")).select(
+        "digest", F.col("first.doc_id").alias("text_id"), "first.n_shingles", "first.signatures"), "texts")
+    fields = candidate_fields(texts)
+    links = field_links(docs, texts, fields, shingle, percent, block)
     groups = connected_components(links)
-    named = texts.join(groups, texts.text_id == groups.node, "left").select(
+    named = texts.select("digest", "text_id").join(groups, F.col("text_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "text_id").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def field_links(docs: DataFrame, sets: DataFrame, fields: DataFrame, shingle: int, percent: int,
+def field_links(docs: DataFrame, texts: DataFrame, fields: DataFrame, shingle: int, percent: int,
                 block: int) -> DataFrame:
     """Links a, b between similar texts of a field, enough to connect all that are."""
-    sizes = (fields.join(sets.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
+    sizes = (fields.join(texts.select(F.col("text_id").alias("node"), "n_shingles"), "node")
              .groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     # A field of several blocks is searched in every pair of them.
@@ -196,7 +189,7 @@ def field_links(docs: DataFrame, sets: DataFrame, fields: DataFrame, shingle: in
     dealt = (fields.join(sizes, "component").withColumn("own", own).select("node", "component", "own",
                                                                            F.explode(others).alias("other"))
              .select("node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
+    whole = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
 
     def search(field: pa.Table) -> pa.Table:
         nodes, at = np.unique(field["node"].to_numpy(), return_index=True)
@@ -206,7 +199,7 @@ def field_links(docs: DataFrame, sets: DataFrame, fields: DataFrame, shingle: in
         return pa.table({"a": a, "b": b})
 
     kind = fields.schema["node"].dataType.simpleString()
-    return dealt.join(texts, "node").groupBy("component", "i", "j").applyInArrow(search, f"a {kind}, b {kind}")
+    return dealt.join(whole, "node").groupBy("component", "i", "j").applyInArrow(search, f"a {kind}, b {kind}")
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
