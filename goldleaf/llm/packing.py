@@ -11,8 +11,10 @@ lengths are powers of two.  So nothing is padded.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +27,62 @@ from goldleaf.sources.tables import read_source
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 
-# doc_id, first token within the document, token ids
+# doc_id, first token within the document, token ids, tokens of the document
 Piece = tuple[int, int, np.ndarray, int]
 
 
+# Latin letters, then ASCII marks other than an apostrophe.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens(dict):
-    """Token ids per word of a tokenizer that treats white space only as a boundary."""
+    """Little-endian 32-bit token ids per word, for a tokenizer as follows.
 
-    def __init__(self, path: str, room: int = 1 << 18):
+    White space only parts words, letters are lower-cased and parted from marks,
+    and the vocabulary spells words by their bytes.
+    """
+
+    def __init__(self, path: str, room: int = 1 << 20):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.room = room
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= self.room:
             self.clear()
-        value = self[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
+        parts = LETTERS_THEN_MARKS.fullmatch(word)
+        if parts and (parts[2] or not word.islower()):
+            # Rare words are most often known ones with a capital or a mark.
+            value = self[parts[1].lower()] + (self[parts[2]] if parts[2] else b"")
+        elif parts:
+            spelled = word if word.isascii() else self.spell(word)[0][0]
+            value = as_bytes([token.id for token in self.model.tokenize(spelled)])
+        else:
+            value = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = value
         return value
 
     def of(self, text: bytes | None) -> np.ndarray:
         """The ids of a text, then the end-of-document id."""
         # Splitting bytes parts at ASCII white space only, which no token ever spans.
         words = b"\n".join((text or b"").split()).decode("utf-8", "replace").split("\n") if text else []
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), [END_OF_DOCUMENT]), np.uint32)
+        return np.frombuffer(b"".join([*map(self.__getitem__, words), as_bytes([END_OF_DOCUMENT])]), "<u4")
+
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokens of a tokenizer file; words seen stay known to later tasks of a worker."""
+    return WordTokens(path)
 
 
 class SumOfSquares:
@@ -117,7 +150,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
             offset += len(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = WordTokens(tokenizer), SumOfSquares(window)
+        tokens, packer = word_tokens(tokenizer), SumOfSquares(window)
         sequence = TaskContext.get().partitionId() << 36
 
         def closed() -> Iterator[list[Piece]]:
