@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from goldleaf.plans import experiments, orders, sales
 from goldleaf.plans.privacy import bronze_orders
-from goldleaf.sources.landing import EXPERIMENT_VERSIONS, ORDER_VERSIONS, read_landing, stamp_lineage
+from goldleaf.sources.landing import EXPERIMENT_VERSIONS, read_landing, stamp_lineage
 from goldleaf.sources.storage import TableStore
 
 ORDERS_BRONZE = "bronze/sales/orders"
 EXPERIMENTS_BRONZE = "bronze/research_ops/experiments"
 
+
 def ingest_orders(spark: SparkSession, landing: str, root: str, store: TableStore,
                   at: dt.datetime) -> DataFrame:
     """Append every order landing row to bronze with lineage; return bronze."""
-    raw = read_landing(spark, landing, root, ORDER_VERSIONS)
+    raw = read_landing(spark, landing, root)
     bronze = stamp_lineage(raw, at).drop("source_file")
     store.append(bronze, ORDERS_BRONZE, partition_by=("_ingestion_date",))
     return store.read(ORDERS_BRONZE)
@@ -37,7 +38,7 @@ def ingest_experiments(spark: SparkSession, landing: str, root: str, store: Tabl
     raw = read_landing(spark, landing, root, EXPERIMENT_VERSIONS)
     bronze = stamp_lineage(raw, at).drop("source_file")
     store.append(bronze, EXPERIMENTS_BRONZE, partition_by=("_ingestion_date",))
-    return store.read(EXPERIMENTS_BRONZE, merge_schema=True)
+    return store.read(EXPERIMENTS_BRONZE)
 
 
 def bronze_as_drops(bronze: DataFrame) -> DataFrame:
@@ -51,12 +52,14 @@ def refresh_product(store: TableStore, bronze: DataFrame, domain: str, entity: s
 
     ``clean`` and ``rejects`` turn bronze rows into silver rows and quarantined
     keys; ``publish_gold`` aggregates silver and publishes gold behind its own
-    gate.  A failed gate raises and leaves the previous versions current.
+    gate.  All become current together once every gate has passed; a failed gate
+    raises and leaves the previous versions of all of them current.
     """
     rows = bronze_as_drops(bronze)
-    store.replace(rejects(rows), f"quarantine/{domain}/{entity}")
-    silver = store.replace(clean(rows), f"silver/{domain}/{entity}", rules=silver_rules, min_rows=1)
-    return publish_gold(store, silver)
+    with store.together():
+        store.replace(rejects(rows), f"quarantine/{domain}/{entity}")
+        silver = store.replace(clean(rows), f"silver/{domain}/{entity}", rules=silver_rules, min_rows=1)
+        return publish_gold(store, silver)
 
 
 def refresh_orders(spark: SparkSession, landing: str, root: str, store: TableStore,

@@ -3,7 +3,7 @@
 Each table lives under ``{root}/{table}``.  A replaced table gets a new version
 folder on every write and only becomes current once its gate has passed and the
 run log records it, so a failed gate leaves the previous version readable.  An
-appended table keeps one data folder that grows.  The run log (``_run_log``) has
+append adds to the current version.  The run log (``_run_log``) has
 one row per write: the history that a transaction log would otherwise hold.
 """
 
@@ -12,8 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,9 +96,9 @@ def folder_stats(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (metadata, not data) through the file system API."""
+    """Write a new small text file (metadata, not data) through the file system API."""
     fs, p = _hadoop_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -152,15 +155,27 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+# Partition folders below a version, one for each write to it.
+WRITE_ID = "_write_id"
+
+
+class WriteConflict(RuntimeError):
+    """Another writer published the table while this write was under way."""
+
+
 @dataclass
 class TableStore:
-    """Layered tables under one root folder, with a run log of every write."""
+    """Layered tables under one root folder, with a run log of every write.
+
+    A version is a folder; each write adds a folder of its own below it, so an
+    append adds to whatever is current and knows its own files.  What is current
+    is read from the run log each time: several stores may write in turn.
+    """
 
     spark: SparkSession
     root: str
-    _current: dict[str, tuple[int, str]] = field(default_factory=dict)
-    _schemas: dict[str, T.StructType | None] = field(default_factory=dict)
     _written: dict[str, list[str]] = field(default_factory=dict)
+    _pending: list[tuple[str, dict, int]] | None = None
 
     @property
     def log_path(self) -> str:
@@ -176,43 +191,28 @@ class TableStore:
     def _log_dir(self, table: str) -> str:
         return f"{self.log_path}/{table.replace('/', '__')}"
 
-    def _record(self, table: str, folder: str, operation: str, mode: str | None,
-                rows: int | None, schema: T.StructType) -> int:
-        latest = self._latest(table)
-        version = latest[0] + 1 if latest else 0
-        files, size = folder_stats(self.spark, folder)
-        entry = {"table_name": table, "version": version, "folder": folder,
-                 "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" "),
-                 "operation": operation, "mode": mode, "rows_written": rows, "files_written": files,
-                 "bytes_written": size, "schema": schema.json()}
-        write_text(self.spark, f"{self._log_dir(table)}/{version:010d}.json", json.dumps(entry) + "\n")
-        self._current[table] = (version, folder)
-        self._schemas[table] = schema
-        return version
+    def _latest(self, table: str) -> dict | None:
+        names = [n for n in list_names(self.spark, self._log_dir(table)) if n.endswith(".json")]
+        return json.loads(read_text(self.spark, f"{self._log_dir(table)}/{max(names)}")) if names else None
+
+    def _record(self, table: str, entry: dict, version: int) -> None:
+        """Publish a write as ``version``; no log file is ever overwritten."""
+        entry |= {"version": version,
+                  "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")}
+        try:
+            write_text(self.spark, f"{self._log_dir(table)}/{version:010d}.json", json.dumps(entry) + "\n")
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in str(error.java_exception):
+                raise
+            raise WriteConflict(f"{table}: version {version} was published by another writer") from error
 
     def schema(self, table: str) -> T.StructType | None:
-        """The schema recorded with the table's current version (no file is read)."""
-        if table not in self._schemas:
-            latest = self._latest(table)
-            if latest is None:
-                return None
-            names = sorted(n for n in list_names(self.spark, self._log_dir(table)) if n.endswith(".json"))
-            entry = json.loads(read_text(self.spark, f"{self._log_dir(table)}/{names[-1]}"))
-            self._schemas[table] = T.StructType.fromJson(json.loads(entry["schema"])) if entry.get("schema") else None
-        return self._schemas[table]
-
-    def _latest(self, table: str) -> tuple[int, str] | None:
-        if table in self._current:
-            return self._current[table]
-        names = sorted(n for n in list_names(self.spark, self._log_dir(table)) if n.endswith(".json"))
-        if not names:
-            return None
-        entry = json.loads(read_text(self.spark, f"{self._log_dir(table)}/{names[-1]}"))
-        self._current[table] = (entry["version"], entry["folder"])
-        return self._current[table]
+        """The schema recorded with the table's current version (no data file is read)."""
+        latest = self._latest(table)
+        return T.StructType.fromJson(json.loads(latest["schema"])) if latest else None
 
     def history(self, table: str | None = None) -> DataFrame:
-        """One row per write: version, time, operation, mode, rows, files, bytes."""
+        """One row per write: version, time, operation, mode, and the rows, files and bytes it wrote."""
         path = self._log_dir(table) if table is not None else f"{self.log_path}/*"
         log = self.spark.read.schema(RUN_LOG_JSON_SCHEMA).json(path)
         return log.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
@@ -221,36 +221,53 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._latest(table) is not None
 
-    def read(self, table: str, merge_schema: bool = False) -> DataFrame:
+    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder).drop(WRITE_ID)
+
+    def read(self, table: str) -> DataFrame:
         """The current version.  The schema recorded with it is given to the
         reader, so no file footers are scanned and files written before a
         column was added read it as null."""
         latest = self._latest(table)
         if latest is None:
             raise FileNotFoundError(f"table {table} has no recorded version")
-        recorded = self.schema(table)
-        if recorded is not None:
-            return self.spark.read.schema(recorded).parquet(latest[1])
-        reader = self.spark.read
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        return reader.parquet(latest[1])
+        return self._read(latest["folder"], T.StructType.fromJson(json.loads(latest["schema"])))
+
+    def _write(self, df: DataFrame, table: str, folder: str, partition_by: tuple[str, ...],
+               metrics: list[Column]) -> tuple[str, dict[str, int]]:
+        """Write rows to a folder of their own below the version's; returns it and the metrics."""
+        path = f"{folder}/{WRITE_ID}=w{uuid.uuid4().hex[:12]}"
+        obs = Observation(f"write_{uuid.uuid4().hex[:12]}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path, {k: int(v or 0) for k, v in obs.get.items()}
+
+    def _entry(self, table: str, folder: str, path: str, operation: str, mode: str, rows: int,
+               schema: T.StructType) -> dict:
+        self._written.setdefault(table, []).append(path)
+        files, size = folder_stats(self.spark, path)
+        return {"table_name": table, "folder": folder, "operation": operation, "mode": mode, "rows_written": rows,
+                "files_written": files, "bytes_written": size, "schema": schema.json()}
+
+    def _new_version(self, table: str) -> str:
+        return f"{self.table_path(table)}/v-{uuid.uuid4().hex[:12]}"
 
     def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> int:
         """Add rows to a table; the schema may only gain nullable columns."""
-        folder = f"{self.table_path(table)}/data"
+        latest = self._latest(table)
+        folder = latest["folder"] if latest else self._new_version(table)
         schema = df.schema
-        if self.exists(table):
-            old = self.schema(table) or self.read(table, merge_schema=True).schema
+        if latest:
+            old = T.StructType.fromJson(json.loads(latest["schema"]))
             check_evolution(old, df.schema)
             schema = T.StructType(list(old.fields) + [f for f in df.schema.fields if f.name not in old.fieldNames()])
-        obs = Observation(f"append_{table}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        self._written.setdefault(table, []).append(folder)
-        return self._record(table, folder, "WRITE", "Append", obs.get["rows"], schema)
+        path, got = self._write(df, table, folder, partition_by, [])
+        entry = self._entry(table, folder, path, "WRITE", "Append", got["rows"], schema)
+        version = latest["version"] + 1 if latest else 0
+        self._record(table, entry, version)
+        return version
 
     def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
                 rules: dict[str, Column] | None = None, min_rows: int = 0,
@@ -263,33 +280,61 @@ class TableStore:
         rows are written, so the gate costs no extra pass over the data.
         """
         rules = rules or {}
-        folder = f"{self.table_path(table)}/v-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"gate_{table}_{uuid.uuid4().hex[:6]}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        metrics += [F.sum(F.when(~cond, 1).otherwise(0)).alias(name) for name, cond in rules.items()]
-        writer = df.observe(obs, *metrics).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        got = {k: int(v or 0) for k, v in obs.get.items()}
+        latest = self._latest(table)
+        folder = self._new_version(table)
+        path, got = self._write(df, table, folder, partition_by, [
+            F.sum(F.when(~cond, 1).otherwise(0)).alias(name) for name, cond in rules.items()])
         failures = {name: got[name] for name in rules if got[name] > 0}
         if got["rows"] < min_rows:
             failures["min_rows"] = got["rows"]
         if failures:
-            remove_folder(self.spark, folder)
+            remove_folder(self.spark, path)
             raise GateFailed(table, failures, got)
-        self._written.setdefault(table, []).append(folder)
-        self._record(table, folder, operation, "Overwrite", got["rows"], df.schema)
-        return self.spark.read.parquet(folder)
+        entry = self._entry(table, folder, path, operation, "Overwrite", got["rows"], df.schema)
+        version = latest["version"] + 1 if latest else 0
+        if self._pending is None:
+            self._record(table, entry, version)
+        else:
+            self._pending.append((table, entry, version))
+        return self._read(folder, df.schema)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Tables replaced inside the block become current at its end; if anything in it fails, none does."""
+        self._pending = pending = []
+        try:
+            yield
+        except BaseException:
+            for table, entry, _ in pending:
+                for path in [p for p in self._written[table] if p.startswith(f"{entry['folder']}/")]:
+                    remove_folder(self.spark, path)
+                    self._written[table].remove(path)
+            raise
+        finally:
+            self._pending = None
+        for table, entry, version in pending:
+            self._record(table, entry, version)
 
     def purge(self, table: str) -> list[str]:
-        """Delete superseded versions of ``table`` that this store wrote."""
-        latest = self._latest(table)
-        keep = latest[1] if latest else None
-        removed = []
-        for folder in self._written.get(table, []):
-            if folder != keep:
-                remove_folder(self.spark, folder)
-                removed.append(folder)
-        self._written[table] = [f for f in self._written.get(table, []) if f == keep]
+        """Delete what this store wrote to superseded versions of ``table``.
+
+        ``superseded`` lists what other runs left; removing that is up to whoever owns the folder.
+        """
+        current = f"{self._latest(table)['folder']}/" if self.exists(table) else ""
+        removed = [p for p in self._written.get(table, []) if not current or not p.startswith(current)]
+        for path in removed:
+            remove_folder(self.spark, path)
+        self._written[table] = [p for p in self._written.get(table, []) if p not in removed]
         return removed
+
+    def superseded(self, table: str) -> list[str]:
+        """Files of versions of ``table`` that are no longer current."""
+        current = f"/{self._latest(table)['folder'].rsplit('/', 1)[1]}/" if self.exists(table) else None
+        return [p for p in list_files(self.spark, self.table_path(table)) if current is None or current not in p]
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written below the shared root and read from there."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
