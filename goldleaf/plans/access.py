@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from goldleaf.functions.timezones import ntz_literal, utc_to_local
+from goldleaf.sources.storage import written_once
 from goldleaf.sources.tables import read_source
 
 ALERT_ZONE = "Europe/Brussels"
@@ -99,10 +99,9 @@ def heavy_users(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Users producing at least ``share`` of all events, with their counts.
 
     Counts per user are exact (a grouped count costs no more than a sketch
-    here); they are persisted, and the total is summed from them.
+    here); they are written out, and the total is summed from them.
     """
-    per_user = (distinct_events(log).groupBy("user").agg(F.count(F.lit(1)).alias("events"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    per_user = written_once(distinct_events(log).groupBy("user").agg(F.count(F.lit(1)).alias("events")), "user-events")
     total = per_user.agg(F.sum("events")).first()[0] or 0
     return (per_user.where(F.col("events") >= F.lit(share * total))
             .withColumn("share", F.col("events") / F.lit(total)))

@@ -19,7 +19,7 @@ from goldleaf.operators.compare import compare_versions
 from goldleaf.operators.contracts import contract_violations
 from goldleaf.plans import experiments, orders
 from goldleaf.plans.orders import RAW_FIELDS, order_survivors
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import TableStore, new_workspace, written_once
 from goldleaf.sources.tables import read_source
 
 # Declared expectations of the sales product, per landing file.
@@ -241,7 +241,7 @@ def access_event_contract() -> dict:
 def orders_quality_gate_job(spark, data_dir):
     """Gate report before publishing silver orders; silver is published only if all rules pass."""
     drops = orders.read_drops(spark, data_dir)
-    report = orders_gate_report(drops).persist()
+    report = written_once(orders_gate_report(drops), "gate-report")
     if report.where(~F.col("passed")).count() == 0:
         store = TableStore(spark, new_workspace(spark, "orders-gated"))
         store.replace(orders.clean_orders(drops), "silver/sales/orders", rules=orders.silver_rules(), min_rows=1)
@@ -297,7 +297,7 @@ def duplicate_experiment_keys_job(spark, data_dir):
 def experiments_quality_gate_job(spark, data_dir):
     """Gate report before publishing silver experiments; silver is published only if all rules pass."""
     drops = experiments.read_drops(spark, data_dir)
-    report = experiments_gate_report(drops).persist()
+    report = written_once(experiments_gate_report(drops), "gate-report")
     if report.where(~F.col("passed")).count() == 0:
         store = TableStore(spark, new_workspace(spark, "experiments-gated"))
         store.replace(experiments.clean_experiments(drops), "silver/research_ops/experiments",

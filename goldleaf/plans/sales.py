@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +141,7 @@ def missing_dates(silver: DataFrame, start: str, end: str) -> DataFrame:
     spark = silver.sparkSession
     days = spark.sql(f"SELECT explode(sequence(DATE'{start}', DATE'{end}')) AS missing_date")
     present = silver.select(F.col("order_date").alias("missing_date")).where(
-        F.col("missing_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        F.col("missing_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).distinct()
     return days.join(present, "missing_date", "left_anti")
 
 
@@ -147,7 +149,7 @@ def sample_by_key(df: DataFrame, key: str, fraction: float) -> DataFrame:
     """Repeatable sample: a key is in when the first 32 bits of SHA-256(key)
     fall below ``fraction`` x 2^32, on every run and under any partitioning."""
     bucket = F.conv(F.substring(F.sha2(F.col(key), 256), 1, 8), 16, 10).cast("bigint")
-    return df.where(bucket < F.lit(int(fraction * 2 ** 32)))
+    return df.where(bucket < F.lit(math.ceil(fraction * 2 ** 32)))
 
 
 def approx_daily_customers(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
