@@ -4,9 +4,10 @@ Each key's surviving copy lives in the streaming state store (one entry per
 key, spilled by the state store, never gathered).  When a newer copy of a key
 arrives, the state function emits two delta rows: the old survivor's
 contribution taken back and the new one's added (an invalid newer copy only
-takes back).  Each micro-batch then folds its deltas into a per-day state
-table (one row per day) and republishes gold from it, so gold equals the
-batch computation over everything landed so far.  Re-running a batch id is
+takes back).  Deltas carry the arrival time of the file behind them, so a batch
+may hold many files and still tell how gold stood after each.  Each micro-batch
+folds its deltas into running sums per day, and gold is read off those: it equals
+the batch computation over everything landed so far.  Re-running a batch id is
 detected and skipped, so a restart never counts a batch twice.
 
 Validation and parsing are Spark expressions applied before the state step;
@@ -16,12 +17,12 @@ the Python state function only compares copies and subtracts contributions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -45,7 +46,8 @@ def _state_schema(rank: list[str], measures: list[str]) -> T.StructType:
 
 
 def _delta_schema(measures: list[str]) -> T.StructType:
-    return T.StructType([T.StructField("day", T.StringType()), T.StructField("n", T.LongType())]
+    return T.StructType([T.StructField("landed", T.StringType()), T.StructField("day", T.StringType()),
+                         T.StructField("n", T.LongType())]
                         + [T.StructField(m, T.StringType()) for m in measures])
 
 
@@ -54,27 +56,35 @@ def _rank_key(values: tuple) -> tuple:
 
 
 def survivor_deltas(rank: list[str], measures: list[str]):
-    """State function: keep the greatest copy per key, emit retract/add deltas."""
+    """State function: keep the greatest copy per key, emit retract/add deltas file by file.
+
+    ``rank`` starts with the arrival time.  Of the copies in one batch only the
+    greatest per arrival time is held.
+    """
     width = len(rank)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = tuple(state.get) if state.exists else None
-        best = old
+        landed: dict[str, tuple] = {}
         for pdf in batches:
             for rec in pdf[rank + ["valid", "day", *measures]].itertuples(index=False, name=None):
                 rec = tuple(None if (isinstance(v, float) and v != v) else v for v in rec)
-                if best is None or _rank_key(rec[:width]) > _rank_key(best[:width]):
-                    best = rec
-        if best is None or best == old:
-            return
-        state.update(best)
+                if rec[0] not in landed or _rank_key(rec[:width]) > _rank_key(landed[rec[0]][:width]):
+                    landed[rec[0]] = rec
+        best = tuple(state.get) if state.exists else None
         rows = []
-        if old is not None and old[width]:
-            rows.append((old[width + 1], -1, *[str(-Decimal(v)) for v in old[width + 2:]]))
-        if best[width]:
-            rows.append((best[width + 1], 1, *[str(Decimal(v)) for v in best[width + 2:]]))
+        for at in sorted(landed):
+            rec = landed[at]
+            if best is not None and _rank_key(rec[:width]) <= _rank_key(best[:width]):
+                continue
+            if best is not None and best[width]:
+                rows.append((at, best[width + 1], -1, *[str(-Decimal(v)) for v in best[width + 2:]]))
+            if rec[width]:
+                rows.append((at, rec[width + 1], 1, *[str(Decimal(v)) for v in rec[width + 2:]]))
+            best = rec
+        if best is not None:
+            state.update(best)
         if rows:
-            yield pd.DataFrame(rows, columns=["day", "n", *measures])
+            yield pd.DataFrame(rows, columns=["landed", "day", "n", *measures])
 
     return update
 
@@ -137,17 +147,17 @@ def state_partitioning(spark: SparkSession, partitions: int | None):
 class DayStateSink:
     """foreachBatch sink folding per-day deltas into the published gold.
 
-    Each batch writes one folder ``b<batch>-<id>`` holding gold's columns plus
-    the exact running sums (columns starting with ``_``) that the next batch
-    folds its deltas into.  A folder counts once its write completed and
-    readers take the latest complete one, so a publish is atomic; one small
-    write per batch (one row per day).  Spark replays at most the first batch
-    after a restart; if that batch is already published it is skipped, so a
-    batch is never counted twice.
+    Each batch writes one folder ``b<batch>-<id>`` of running sums: for every day
+    a row per arrival time that changed it, and the row it had before the batch.
+    So gold can be read as it stood after any file of the batch.  A folder counts
+    once its write completed and readers take the latest complete one, so a
+    publish is atomic.  Spark replays at most the first batch after a restart; if
+    that batch is already published it is skipped, so a batch is never counted
+    twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, measures: dict[str, str], publish):
-        self.spark, self.root, self.measures, self.publish = spark, root.rstrip("/"), measures, publish
+    def __init__(self, spark: SparkSession, root: str, measures: dict[str, str]):
+        self.spark, self.root, self.measures = spark, root.rstrip("/"), measures
         self._started = False
         self._current: str | None = None
         self._written: list[str] = []
@@ -162,57 +172,63 @@ class DayStateSink:
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
         if not self._started:
             self._started = True
+            self._current = self.latest()
             if any(d.startswith(f"b{batch_id:010d}-") for d in self._complete()):
                 return
-            self._current = self.latest()
-        m = list(self.measures)
-        agg = deltas.groupBy("day").agg(F.sum("n").alias("n"),
-                                         *[F.sum(F.col(c).cast(t)).alias(c) for c, t in self.measures.items()])
+        sums = ["n", *self.measures]
+        changes = deltas.select("day", "landed", "n", *[F.col(c).cast(t).alias(c) for c, t in self.measures.items()])
         if self._current is not None:
-            prev = self.spark.read.parquet(self._current).select(
-                F.col("_day").alias("day"), F.col("_n").alias("n"), *[F.col(f"_{c}").alias(c) for c in m])
-            agg = prev.unionByName(agg).groupBy("day").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in m])
-        state = agg.where(F.col("n") > 0)
-        out = self.publish(state).select(
-            "*", F.col("day").alias("_day"), F.col("n").alias("_n"), *[F.col(c).alias(f"_{c}") for c in m]
-        ).drop("day", "n", *m)
+            changes = changes.unionByName(latest_per_day(self.spark.read.parquet(self._current)))
+        rows = changes.groupBy("day", "landed").agg(*[F.sum(c).alias(c) for c in sums])
+        # One row per day and file of the batch.
+        so_far = Window.partitionBy("day").orderBy("landed").rowsBetween(Window.unboundedPreceding, 0)
         folder = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        out.coalesce(1).write.parquet(folder)
+        rows.select("day", "landed", *[F.sum(c).over(so_far).alias(c) for c in sums]).coalesce(1).write.parquet(folder)
         for old in self._written:
             remove_folder(self.spark, old)
         self._current, self._written = folder, [folder]
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete gold published by a streaming gold job under ``root``."""
-    latest = DayStateSink(spark, root, {}, None).latest()
+def latest_per_day(sums: DataFrame) -> DataFrame:
+    """The last running sums of each day that still has rows."""
+    rest = [c for c in sums.columns if c not in ("day", "landed")]
+    last = sums.groupBy("day").agg(F.max(F.struct("landed", *rest)).alias("last"))
+    return last.select("day", "last.*").where("n > 0")
+
+
+def read_gold(spark: SparkSession, root: str, publish: Callable[[DataFrame], DataFrame],
+              after: str | None = None) -> DataFrame:
+    """Gold as of the latest complete batch under ``root``.
+
+    ``publish`` makes gold's columns from the running sums.  ``after`` (an arrival
+    time as text) gives gold as it stood after that file of the latest batch.
+    """
+    latest = DayStateSink(spark, root, {}).latest()
     if latest is None:
         raise FileNotFoundError(f"no gold published under {root}")
-    df = spark.read.parquet(latest)
-    return df.select(*[c for c in df.columns if not c.startswith("_")])
+    sums = spark.read.parquet(latest)
+    return publish(latest_per_day(sums if after is None else sums.where(F.col("landed") <= after)))
 
 
 def publish_revenue(state: DataFrame) -> DataFrame:
-    """Sales gold columns (order_date text, daily_revenue number) beside the running sums."""
-    return state.select(F.col("day").alias("order_date"), F.col("rev").cast("double").alias("daily_revenue"),
-                        "day", "n", "rev")
+    """Sales gold columns (order_date text, daily_revenue number) from the running sums."""
+    return state.select(F.col("day").alias("order_date"), F.col("rev").cast("double").alias("daily_revenue"))
 
 
 def publish_experiments(state: DataFrame) -> DataFrame:
-    """Research gold's five contract fields beside the running sums."""
+    """Research gold's five contract fields from the running sums."""
     return state.select(
         F.col("day").alias("experiment_date"),
         F.col("trials").cast("double").alias("total_trials"),
         F.col("succ").cast("double").alias("successful_trials"),
         (F.col("succ").cast("double") / F.col("trials").cast("double")).alias("success_rate"),
-        (F.col("dur") / F.col("n")).cast("double").alias("avg_duration_minutes"),
-        "day", "n", "trials", "succ", "dur")
+        (F.col("dur") / F.col("n")).cast("double").alias("avg_duration_minutes"))
 
 
 def run_gold_stream(rows: DataFrame, rank: list[str], measures: dict[str, str], root: str,
-                    checkpoint: str, publish, state_partitions: int | None = None) -> None:
+                    checkpoint: str, state_partitions: int | None = None) -> None:
     deltas = keyed_deltas(rows, "key", rank, list(measures))
-    sink = DayStateSink(rows.sparkSession, root, measures, publish)
+    sink = DayStateSink(rows.sparkSession, root, measures)
     with state_partitioning(rows.sparkSession, state_partitions):
         q = (deltas.writeStream.outputMode("append").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -222,7 +238,7 @@ def run_gold_stream(rows: DataFrame, rank: list[str], measures: dict[str, str],
 def daily_revenue_stream(stream: DataFrame, root: str, checkpoint: str,
                          state_partitions: int | None = None) -> None:
     """Keep sales gold under ``root`` equal to daily revenue over all landed rows."""
-    run_gold_stream(order_rows(stream), ORDER_RANK, {"rev": "decimal(38,2)"}, root, checkpoint, publish_revenue,
+    run_gold_stream(order_rows(stream), ORDER_RANK, {"rev": "decimal(38,2)"}, root, checkpoint,
                     state_partitions)
 
 
@@ -231,4 +247,4 @@ def experiment_metrics_stream(stream: DataFrame, root: str, checkpoint: str,
     """Keep research gold under ``root`` equal to the daily metrics over all landed rows."""
     run_gold_stream(experiment_rows(stream), EXPERIMENT_RANK,
                     {"trials": "bigint", "succ": "bigint", "dur": "decimal(38,10)"}, root, checkpoint,
-                    publish_experiments, state_partitions)
+                    state_partitions)

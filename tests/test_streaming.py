@@ -86,18 +86,34 @@ def test_gold_equals_batch_after_every_file(spark, tmp_path):
         write_csv(root, rel, ORDER_COLUMNS, rows, landed)
         gold.daily_revenue_stream(landing_stream(spark, landing, root, ORDER_COLUMNS, 1),
                                   f"{ws}/gold", f"{ws}/ck", 2)
-        assert_same_rows(gold.read_gold(spark, f"{ws}/gold").toPandas(), batch_gold(spark, root, i).toPandas())
-    final = {r.order_date: r.daily_revenue for r in gold.read_gold(spark, f"{ws}/gold").collect()}
+        assert_same_rows(gold.read_gold(spark, f"{ws}/gold", gold.publish_revenue).toPandas(), batch_gold(spark, root, i).toPandas())
+    final = {r.order_date: r.daily_revenue for r in gold.read_gold(spark, f"{ws}/gold", gold.publish_revenue).collect()}
     assert final == {"2025-01-01": 30.0, "2024-12-20": 2.5, "2025-01-03": 99.0}
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    deltas = spark.createDataFrame([("2025-01-01", 1, "10.00")], "day string, n long, rev string")
+def test_many_files_in_one_batch_give_gold_after_each(spark, tmp_path):
+    root, ws = str(tmp_path / "in"), str(tmp_path / "ws")
+    for rel, rows, landed in FILES:
+        write_csv(root, rel, ORDER_COLUMNS, rows, landed)
+    gold.daily_revenue_stream(landing_stream(spark, os.path.join(root, "landing/sales/orders"), root, ORDER_COLUMNS),
+                              f"{ws}/gold", f"{ws}/ck", 2)
+    for i, (_, _, landed) in enumerate(FILES):
+        after = gold.read_gold(spark, f"{ws}/gold", gold.publish_revenue, landed.isoformat(" ", "microseconds"))
+        assert_same_rows(after.toPandas(), batch_gold(spark, root, i).toPandas())
+
+
+def test_replayed_batch_is_not_counted_twice_and_the_next_one_adds(spark, tmp_path):
+    def deltas(day, rev):
+        return spark.createDataFrame([(day, "2025-01-05", 1, rev)], "day string, landed string, n long, rev string")
+
     root = str(tmp_path / "gold")
-    gold.DayStateSink(spark, root, {"rev": "decimal(38,2)"}, gold.publish_revenue)(deltas, 0)
-    restarted = gold.DayStateSink(spark, root, {"rev": "decimal(38,2)"}, gold.publish_revenue)
-    restarted(deltas, 0)
-    assert [(r.order_date, r.daily_revenue) for r in gold.read_gold(spark, root).collect()] == [("2025-01-01", 10.0)]
+    gold.DayStateSink(spark, root, {"rev": "decimal(38,2)"})(deltas("2025-01-01", "10.00"), 0)
+    restarted = gold.DayStateSink(spark, root, {"rev": "decimal(38,2)"})
+    restarted(deltas("2025-01-01", "10.00"), 0)
+    restarted(deltas("2025-01-02", "5.00"), 1)
+    restarted(deltas("2025-01-01", "1.00"), 2)
+    got = gold.read_gold(spark, root, gold.publish_revenue).collect()
+    assert sorted((r.order_date, r.daily_revenue) for r in got) == [("2025-01-01", 11.0), ("2025-01-02", 5.0)]
 
 
 def test_experiment_gold_stream_matches_batch(spark, tmp_path):
@@ -112,7 +128,7 @@ def test_experiment_gold_stream_matches_batch(spark, tmp_path):
     cols = header + ["notes"]
     gold.experiment_metrics_stream(landing_stream(spark, os.path.join(root, "landing/e"), root, cols, 1,
                                                   versions=[header, cols]), f"{ws}/gold", f"{ws}/ck", 2)
-    got = gold.read_gold(spark, f"{ws}/gold")
+    got = gold.read_gold(spark, f"{ws}/gold", gold.publish_experiments)
     rows = got.collect()
     assert [(r.experiment_date, r.total_trials, r.successful_trials, r.avg_duration_minutes) for r in rows] == \
         [("2025-01-01", 15.0, 15.0, 25.25)]
