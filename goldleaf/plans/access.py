@@ -95,6 +95,35 @@ def stale_grants(grants: DataFrame, log: DataFrame, at: dt.datetime) -> DataFram
             .where(F.size("reasons") > 0))
 
 
+def accesses_without_grant(log: DataFrame, grants: DataFrame) -> DataFrame:
+    """Users who reached a data product at times when no grant allowed it.
+
+    Reading needs a grant of either scope, changing data one to write.  Returns
+    per user and product all successful events, those without a grant, and when
+    the latter began and ended.
+    """
+    events = distinct_events(log.where("outcome = 'ok'")).withColumn("pii", has_pii()).select(
+        "user", "data_product", "ts", "action", "pii")
+    grant = grants.select(F.col("user").alias("holder"), F.col("data_product").alias("granted"), "scope", "granted_at",
+                          "expiry", "revoked_at")
+    changes = F.coalesce(F.col("action").isin("INSERT", "UPDATE", "DELETE"), F.lit(False))
+    covers = ((F.col("user") == F.col("holder")) & (F.col("data_product") == F.col("granted"))
+              & (F.col("granted_at") <= F.col("ts"))
+              & (F.col("expiry").isNull() | (F.col("expiry") >= F.col("ts")))
+              & (F.col("revoked_at").isNull() | (F.col("revoked_at") > F.col("ts")))
+              & (~changes | (F.col("scope") == "write")))
+    uncovered = events.join(grant, covers, "left_anti")
+    # Both counts are taken before they meet, so a busy user's events are never joined with each other.
+    pair = ["user", "data_product"]
+    counts = events.groupBy(*pair).agg(F.count(F.lit(1)).alias("accesses")).unionByName(
+        uncovered.groupBy(*pair).agg(F.count(F.lit(1)).alias("uncovered"), F.count_if("pii").alias("pii_uncovered"),
+                                     F.min("ts").alias("first_at"), F.max("ts").alias("last_at")),
+        allowMissingColumns=True)
+    return counts.groupBy(*pair).agg(
+        *[F.sum(c).alias(c) for c in ("accesses", "uncovered", "pii_uncovered")], F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at")).where("uncovered > 0")
+
+
 def heavy_users(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Users producing at least ``share`` of all events, with their counts.
 
@@ -137,3 +166,8 @@ def approx_heavy_users_job(spark, data_dir):
 
 def approx_distinct_ips_job(spark, data_dir):
     return distinct_ips(read_log(spark, data_dir))
+
+
+def access_without_grant_job(spark, data_dir):
+    return accesses_without_grant(read_source(spark, data_dir, "access_log"),
+                                  read_source(spark, data_dir, "access_grants"))

@@ -141,3 +141,27 @@ SELECT m.product, m.month,
   (SELECT count(*) FROM (SELECT * FROM br UNION ALL SELECT * FROM ab) i WHERE i.product = m.product AND i.month = m.month AND severity = 'P1') AS p1,
   (SELECT count(*) FROM (SELECT * FROM br UNION ALL SELECT * FROM ab) i WHERE i.product = m.product AND i.month = m.month AND severity = 'P2') AS p2
 FROM m LEFT JOIN ck ON ck.product_id = m.product_id AND ck.month = m.month"""
+
+ACCESS_WITHOUT_GRANT_SQL = """
+WITH e AS (SELECT DISTINCT ON (access_id) * FROM access_log WHERE outcome = 'ok'),
+c AS (SELECT e.*, EXISTS (SELECT 1 FROM access_grants g WHERE g."user" = e."user" AND g.data_product = e.data_product
+    AND g.granted_at <= e.ts AND (g.expiry IS NULL OR g.expiry >= e.ts) AND (g.revoked_at IS NULL OR g.revoked_at > e.ts)
+    AND (g.scope = 'write' OR coalesce(e.action NOT IN ('INSERT', 'UPDATE', 'DELETE'), true))) AS covered FROM e)
+SELECT "user", data_product, count(*) AS accesses, count(*) FILTER (WHERE NOT covered) AS uncovered,
+  count(*) FILTER (WHERE NOT covered AND len(pii_fields_accessed) > 0) AS pii_uncovered,
+  min(ts) FILTER (WHERE NOT covered) AS first_at, max(ts) FILTER (WHERE NOT covered) AS last_at
+FROM c GROUP BY ALL HAVING count(*) FILTER (WHERE NOT covered) > 0"""
+
+FRESHNESS_BREACHES_WEEKLY_SQL = f"""
+WITH p AS (SELECT product_id, product, due_local_time, zone FROM product_catalog
+      WHERE split_part(freshness, ' ', 1) = 'weekly' AND due_local_time IS NOT NULL),
+d AS (SELECT p.*, CAST(g AS DATE) AS due_date,
+    {_DUE.format(zone="zone", day="CAST(g AS DATE)", hhmm="due_local_time")} AS due,
+    {_DUE.format(zone="zone", day="CAST(g AS DATE) + 7", hhmm="due_local_time")} AS next_due
+  FROM p, generate_series(TIMESTAMP '2025-01-12', TIMESTAMP '2025-06-29', INTERVAL 7 DAY) t(g)),
+f AS (SELECT d.*, (SELECT min(committed_at) FROM write_log c WHERE c.product_id = d.product_id AND layer = 'gold'
+    AND operation <> 'DELETE' AND c.committed_at > d.due - INTERVAL 168 HOUR) AS refreshed_at FROM d),
+l AS (SELECT *, CASE WHEN refreshed_at < next_due THEN epoch(refreshed_at - due) / 3600.0 END AS late_hours FROM f)
+SELECT product, due_date, due, refreshed_at, late_hours,
+  CASE WHEN late_hours IS NULL THEN 'P0' WHEN late_hours > 3 THEN 'P1' ELSE 'P2' END AS severity
+FROM l WHERE late_hours IS NULL OR late_hours > 1"""

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.operators.dedupe import dedupe_latest
-from goldleaf.plans.orders import RAW_FIELDS, keyed_drops, order_survivors, read_drops, typed_orders
+from goldleaf.plans.orders import RAW_FIELDS, clean_orders, keyed_drops, read_drops, typed_orders
 from goldleaf.plans.sales import sample_by_key
+from goldleaf.sources.tables import read_source
 
 FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
 
@@ -99,10 +100,14 @@ def late_revenue_restatement_job(spark, data_dir):
     return late_revenue_restatement(read_drops(spark, data_dir))
 
 
+def source_record(source: DataFrame) -> DataFrame:
+    """Orders of the shop system in silver's columns; cancelled ones (quantity 0) are left out."""
+    return source.where("quantity > 0").select(
+        F.col("order_id").cast("string").alias("order_id"), "order_date", "customer_id", "product", "quantity",
+        (F.col("unit_price_cents") / 100).cast("decimal(18,2)").alias("unit_price"), "currency")
+
+
 def silver_accuracy_check_job(spark, data_dir, fraction=0.1):
-    """Silver orders against the source's current record of each key (the latest
-    landed copy, parsed the same way), on a repeatable 10% key sample."""
-    from goldleaf.plans.orders import clean_orders
-    drops = read_drops(spark, data_dir)
-    source = typed_orders(order_survivors(drops))
-    return accuracy_vs_source(source, clean_orders(drops), "order_id", SOURCE_COMPARED, fraction)
+    """Silver orders against an extract of the shop system, on a repeatable 10% key sample."""
+    source = source_record(read_source(spark, data_dir, "source_orders"))
+    return accuracy_vs_source(source, clean_orders(read_drops(spark, data_dir)), "order_id", SOURCE_COMPARED, fraction)

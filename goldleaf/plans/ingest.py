@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from goldleaf.plans import experiments, orders, sales
 from goldleaf.plans.privacy import bronze_orders
 from goldleaf.sources.landing import EXPERIMENT_VERSIONS, read_landing, stamp_lineage
-from goldleaf.sources.storage import TableStore
+from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.tables import query_tables
 
 ORDERS_BRONZE = "bronze/sales/orders"
 EXPERIMENTS_BRONZE = "bronze/research_ops/experiments"
@@ -101,3 +102,24 @@ def layer_counts_job(spark, data_dir):
         ("research_ops", "silver"): esilver,
         ("research_ops", "gold"): experiments.daily_experiment_metrics(esilver),
     })
+
+
+CROSS_DOMAIN = """
+SELECT coalesce(order_date, experiment_date) AS activity_date, daily_revenue, total_trials, success_rate,
+       avg_duration_minutes
+FROM daily_revenue FULL JOIN daily_metrics ON order_date = experiment_date"""
+
+
+def publish_cross_domain(store: TableStore) -> DataFrame:
+    """Replace the product that sets sales beside research per day, made by SQL from their published gold."""
+    both = query_tables(store.spark, CROSS_DOMAIN, daily_revenue=store.read("gold/sales/daily_revenue"),
+                        daily_metrics=store.read("gold/research_ops/daily_metrics"))
+    return store.replace(both, "gold/cross_domain/daily", min_rows=1)
+
+
+def cross_domain_daily_job(spark, data_dir):
+    """Publish both domains' gold from all landed rows, then the product on top of them."""
+    store = TableStore(spark, new_workspace(spark, "cross-domain"))
+    sales.publish_daily_revenue(store, sales.silver_of(spark, data_dir))
+    experiments.publish_metrics(store, experiments.silver_of(spark, data_dir))
+    return publish_cross_domain(store)

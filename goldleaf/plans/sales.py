@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators import stats
 from goldleaf.operators.contracts import conform_to_contract
 from goldleaf.plans.orders import clean_orders, line_revenue, read_drops
 from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.tables import read_source
 
 def gold_rules() -> dict:
     """Published contract of sales gold: order_date text, revenue a non-negative number."""
@@ -152,6 +153,40 @@ def sample_by_key(df: DataFrame, key: str, fraction: float) -> DataFrame:
     return df.where(bucket < F.lit(math.ceil(fraction * 2 ** 32)))
 
 
+def reconcile_with_source(silver: DataFrame, source: DataFrame) -> DataFrame:
+    """Orders and revenue per day in silver beside those of the source system.
+
+    ``source`` has numeric order ids and prices in cents; a quantity of 0 marks a
+    cancelled order.  Each side counts an order on its own date.
+    """
+    ours = silver.select("order_id", F.struct("order_date", line_revenue().alias("revenue")).alias("ours"))
+    cents = F.col("quantity").cast("decimal(19,0)") * F.col("unit_price_cents")
+    theirs = source.where("quantity > 0").select(
+        F.col("order_id").cast("string").alias("order_id"),
+        F.struct("order_date", (cents / 100).cast("decimal(38,2)").alias("revenue")).alias("theirs"))
+
+    def side(name: str, other: str) -> Column:
+        own = F.col(name).isNotNull()
+        return F.when(own, F.struct(
+            F.col(f"{name}.order_date").alias("order_date"), F.lit(name).alias("side"),
+            F.col(f"{name}.revenue").cast("decimal(38,2)").alias("revenue"), F.col(other).isNull().alias("alone")))
+
+    each = ours.join(theirs, "order_id", "full_outer").select(F.explode(F.array_compact(F.array(
+        side("ours", "theirs"), side("theirs", "ours")))).alias("o")).select("o.*")
+    ours_, theirs_ = F.col("side") == "ours", F.col("side") == "theirs"
+
+    def revenue(of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col("revenue"))), F.lit(0))
+
+    return each.groupBy("order_date").agg(
+        F.count_if(ours_).alias("silver_orders"), F.count_if(theirs_).alias("source_orders"),
+        revenue(ours_).cast("decimal(31,2)").alias("silver_revenue"),
+        revenue(theirs_).cast("decimal(38,2)").alias("source_revenue"),
+        (revenue(ours_) - revenue(theirs_)).cast("decimal(38,2)").alias("difference"),
+        F.count_if(theirs_ & F.col("alone")).alias("missing_orders"),
+        F.count_if(ours_ & F.col("alone")).alias("unknown_orders"))
+
+
 def approx_daily_customers(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per order date (HyperLogLog++ sketches,
     merged across partitions, so memory per group stays fixed)."""
@@ -223,3 +258,8 @@ def approx_daily_customers_job(spark, data_dir):
 
 def approx_price_quantiles_job(spark, data_dir):
     return approx_price_quantiles(silver_of(spark, data_dir))
+
+
+def orders_source_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders per day against an extract of the shop system."""
+    return reconcile_with_source(silver_of(spark, data_dir), read_source(spark, data_dir, "source_orders"))

@@ -99,3 +99,17 @@ SELECT coalesce(first.order_date, fin.order_date) AS order_date,
   CAST(coalesce(first.rev, 0) AS DECIMAL(31,2)) AS first_revenue, CAST(coalesce(fin.rev, 0) AS DECIMAL(31,2)) AS final_revenue,
   coalesce(first.rev, 0) <> coalesce(fin.rev, 0) AS restated
 FROM first FULL OUTER JOIN fin ON first.order_date = fin.order_date"""
+
+ORDERS_SOURCE_RECONCILIATION_SQL = _W + """
+, src AS (SELECT CAST(order_id AS VARCHAR) AS order_id, order_date, quantity * unit_price_cents AS cents
+    FROM source_orders WHERE quantity > 0),
+a AS (SELECT order_date, count(*) AS n, sum(quantity * unit_price) AS revenue,
+    count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM src)) AS alone FROM silver GROUP BY order_date),
+b AS (SELECT order_date, count(*) AS n, CAST(sum(cents) AS DECIMAL(38,2)) / 100 AS revenue,
+    count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM silver)) AS alone FROM src GROUP BY order_date)
+SELECT order_date, coalesce(a.n, 0) AS silver_orders, coalesce(b.n, 0) AS source_orders,
+  CAST(coalesce(a.revenue, 0) AS DECIMAL(31,2)) AS silver_revenue,
+  CAST(coalesce(b.revenue, 0) AS DECIMAL(38,2)) AS source_revenue,
+  CAST(coalesce(a.revenue, 0) AS DECIMAL(31,2)) - CAST(coalesce(b.revenue, 0) AS DECIMAL(31,2)) AS difference,
+  coalesce(b.alone, 0) AS missing_orders, coalesce(a.alone, 0) AS unknown_orders
+FROM a FULL JOIN b USING (order_date)"""

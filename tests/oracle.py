@@ -10,7 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-SOURCE_TABLES = ["order_drops", "experiment_drops", "customer_profiles", "erasure_requests", "product_catalog",
+SOURCE_TABLES = ["order_drops", "source_orders", "experiment_drops", "customer_profiles", "erasure_requests",
+                  "product_catalog",
                  "write_log", "check_results", "maintenance_windows", "access_log", "access_grants"]
 
 

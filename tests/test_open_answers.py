@@ -69,13 +69,11 @@ def test_tokenize_customers(spark, data_root, folder):
 def test_silver_accuracy_check(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     rows = {r.column_name: r for r in history.silver_accuracy_check_job(spark, d).collect()}
-    drops = orders.read_drops(spark, d)
-    source = orders.typed_orders(orders.order_survivors(drops))
-    sampled = history.sample_by_key(source, "order_id", 0.1)
-    silver_keys = {r.order_id for r in orders.clean_orders(drops).select("order_id").collect()}
-    sample = sampled.collect()
+    source = history.source_record(spark.read.parquet(f"{d}/source_orders.parquet"))
+    sample = history.sample_by_key(source, "order_id", 0.1).collect()
+    silver = {r.order_id: r for r in orders.clean_orders(orders.read_drops(spark, d)).collect()}
     for col in history.SOURCE_COMPARED:
         r = rows[col]
         assert r.sampled_keys == len(sample)
-        assert r.present_in_silver == sum(s.order_id in silver_keys for s in sample)
-        assert r.matched == r.present_in_silver
+        assert r.present_in_silver == sum(s.order_id in silver for s in sample)
+        assert r.matched == sum(s.order_id in silver and silver[s.order_id][col] == s[col] for s in sample)
