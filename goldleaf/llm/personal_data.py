@@ -66,7 +66,10 @@ def email(text: str, at: int, done: int) -> Parsed:
 
 def ip(text: str, at: int, done: int) -> Parsed:
     found = ADDRESS.match(text, at)
-    return (at, found.end(), all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in found[0].split("."))) if found else None
+    if not found:
+        return None
+    parts = [part.lstrip("0") or "0" for part in found[0].split(".")]
+    return at, found.end(), all(len(part) < 4 and int(part) < 256 for part in parts)
 
 
 def card(text: str, at: int, done: int) -> Parsed:
