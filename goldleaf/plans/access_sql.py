@@ -165,3 +165,43 @@ l AS (SELECT *, CASE WHEN refreshed_at < next_due THEN epoch(refreshed_at - due)
 SELECT product, due_date, due, refreshed_at, late_hours,
   CASE WHEN late_hours IS NULL THEN 'P0' WHEN late_hours > 3 THEN 'P1' ELSE 'P2' END AS severity
 FROM l WHERE late_hours IS NULL OR late_hours > 1"""
+
+# Availability per week instead of month.
+_WEEKLY = AVAILABILITY_CTE.replace("date_trunc('month', ts)", "date_trunc('week', ts)")
+
+SLA_WEEKLY_REPORT_SQL = f"""WITH {_WEEKLY},
+s AS (SELECT product_id, product, split_part(freshness, ' ', 1) AS kind FROM product_catalog
+  WHERE split_part(freshness, ' ', 1) IN ('daily', 'weekly') AND due_local_time IS NOT NULL),
+grid AS (SELECT s.*, CAST(g AS DATE) AS week_start, CASE WHEN kind = 'daily' THEN 7 ELSE 1 END AS due
+  FROM s, generate_series(TIMESTAMP '2025-01-06', TIMESTAMP '2025-06-23', INTERVAL 7 DAY) t(g)),
+late AS (SELECT product, CAST(date_trunc('week', due_date) AS DATE) AS week_start, severity
+  FROM (SELECT product, due_date, severity FROM ({FRESHNESS_BREACHES_SQL})
+        UNION ALL SELECT product, due_date, severity FROM ({FRESHNESS_BREACHES_WEEKLY_SQL}))),
+inc AS (SELECT * FROM late UNION ALL SELECT data_product, month, CASE WHEN availability = 0 THEN 'P0'
+    WHEN availability < 0.95 THEN 'P1' ELSE 'P2' END FROM av WHERE availability < target),
+ck AS (SELECT product_id, CAST(date_trunc('week', checked_at) AS DATE) AS week_start,
+  100.0 * count(*) FILTER (WHERE rows_failed = 0) / count(*) AS checks_passed_pct FROM check_results GROUP BY 1, 2)
+SELECT grid.product, grid.week_start,
+  100.0 * (due - (SELECT count(*) FROM late l WHERE l.product = grid.product AND l.week_start = grid.week_start)) / due
+    AS on_time_pct,
+  (SELECT 100 * availability FROM av WHERE av.data_product = grid.product AND av.month = grid.week_start) AS uptime_pct,
+  checks_passed_pct,
+  (SELECT count(*) FROM inc i WHERE i.product = grid.product AND i.week_start = grid.week_start AND severity = 'P0') AS p0,
+  (SELECT count(*) FROM inc i WHERE i.product = grid.product AND i.week_start = grid.week_start AND severity = 'P1') AS p1,
+  (SELECT count(*) FROM inc i WHERE i.product = grid.product AND i.week_start = grid.week_start AND severity = 'P2') AS p2
+FROM grid LEFT JOIN ck ON ck.product_id = grid.product_id AND ck.week_start = grid.week_start"""
+
+FRESHNESS_GAPS_SQL = """
+WITH p AS (SELECT product_id, product, CASE WHEN freshness ILIKE 'real-time%' THEN 300
+    WHEN freshness ILIKE 'near real-time%' OR freshness ILIKE 'hourly%' THEN 3600
+    WHEN freshness ILIKE 'monthly%' THEN 31 * 86400 END AS allowed FROM product_catalog),
+c AS (SELECT DISTINCT product_id, committed_at FROM write_log
+  WHERE layer = 'gold' AND operation <> 'DELETE' AND committed_at <= TIMESTAMP '2025-07-01'),
+g AS (SELECT product_id, committed_at AS gap_start,
+  lead(committed_at) OVER (PARTITION BY product_id ORDER BY committed_at) AS gap_end FROM c),
+j AS (SELECT product, allowed, gap_start, gap_end,
+  epoch(coalesce(gap_end, TIMESTAMP '2025-07-01') - gap_start) - allowed AS late
+  FROM p LEFT JOIN g ON p.product_id = g.product_id WHERE allowed IS NOT NULL)
+SELECT product, gap_start, gap_end, CASE WHEN gap_start IS NOT NULL THEN late / 3600.0 END AS hours_late,
+  CASE WHEN gap_start IS NULL THEN 'P0' WHEN late > least(10800, allowed / 2.0) THEN 'P1' ELSE 'P2' END AS severity
+FROM j WHERE gap_start IS NULL OR late > 0"""

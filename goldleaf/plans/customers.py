@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse
+from goldleaf.functions.privacy import sha256_hex
 from goldleaf.operators import stats
 from goldleaf.operators.dedupe import dedupe_latest
 from goldleaf.operators.enrich import enrich
 from goldleaf.plans.orders import line_revenue
 from goldleaf.plans.sales import silver_of
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import GateFailed, TableStore, new_workspace
 from goldleaf.sources.tables import read_source
 
 PROFILE_COLUMNS = ["customer_id", "customer_name", "customer_email", "customer_phone", "region",
                    "signup_date", "updated_at"]
+PROFILES = "silver/sales/customer_profiles_current"
+CUSTOMER_GOLD = "gold/sales/customers"
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +85,50 @@ def top_customers_by_region(silver: DataFrame, profiles: DataFrame, k: int = 3)
                          F.col("revenue").cast("decimal(31,2)").alias("revenue"), "orders")
 
 
+def publish_profiles(store: TableStore, changes: DataFrame, min_rows: int = 0) -> DataFrame:
+    """Merge change records into the store's current profile table and replace it."""
+    current = store.read(PROFILES) if store.exists(PROFILES) else None
+    return store.replace(merge_profiles(current, changes), PROFILES, min_rows=min_rows,
+                         rules={"not_null_customer_id": F.col("customer_id").isNotNull()})
+
+
+def customer_gold(profiles: DataFrame, silver: DataFrame) -> DataFrame:
+    """One row per current profile under a pseudonym, with the customer's orders and revenue."""
+    totals = silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum(line_revenue()).alias("revenue"))
+    return profiles.join(totals, "customer_id", "left").select(
+        sha256_hex("customer_id").alias("customer_id_hash"), sha256_hex("customer_email").alias("email_hash"), "region",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(31,2)").alias("total_revenue"))
+
+
+def refresh_customers(store: TableStore, changes: DataFrame, silver: DataFrame) -> DataFrame:
+    """Change records to bronze, the current profiles and the pseudonymized gold; returns gold.
+
+    Silver and gold become current together.  Without profiles, or with a null or
+    repeated gold key, the previous ones stay and ``GateFailed`` is raised.
+    """
+    store.append(changes, "bronze/sales/customer_profiles")
+    with store.together():
+        profiles = publish_profiles(store, changes, min_rows=1)
+        gold = store.replace(customer_gold(profiles, silver), CUSTOMER_GOLD, min_rows=1,
+                             rules={"not_null_customer_id_hash": F.col("customer_id_hash").isNotNull()})
+        repeated = gold.groupBy("customer_id_hash").count().where("count > 1").count()
+        if repeated:
+            raise GateFailed(CUSTOMER_GOLD, {"unique_customer_id_hash": repeated}, {})
+    return gold
+
+
 # -- jobs ------------------------------------------------------------------
 
-def customer_profiles_current_job(spark, data_dir):
+def customer_profiles_current_job(spark, data_dir, store=None):
     """Merge all change records into the current profile table and publish it."""
-    store = TableStore(spark, new_workspace(spark, "profiles"))
-    merged = merge_profiles(None, read_profiles(spark, data_dir))
-    return store.replace(merged, "silver/sales/customer_profiles_current",
-                         rules={"not_null_customer_id": F.col("customer_id").isNotNull()})
+    return publish_profiles(store or TableStore(spark, new_workspace(spark, "profiles")), read_profiles(spark, data_dir))
+
+
+def customers_product_refresh_job(spark, data_dir, store=None):
+    """Refresh the customer product from all change records and silver orders."""
+    return refresh_customers(store or TableStore(spark, new_workspace(spark, "customers")),
+                             read_profiles(spark, data_dir), silver_of(spark, data_dir))
 
 
 def orders_with_customers_job(spark, data_dir):

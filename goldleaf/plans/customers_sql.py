@@ -1,7 +1,9 @@
 """Independent SQL statements of the customer and privacy queries (DuckDB dialect)."""
 
 from goldleaf.functions.privacy import PII_PATTERNS
-from goldleaf.plans.orders_sql import ORDERS_SILVER_CTE
+from goldleaf.plans.experiments_sql import DAILY_EXPERIMENT_METRICS_SQL, EXPERIMENTS_SILVER_LATEST_SQL
+from goldleaf.plans.orders_sql import ORDERS_SILVER_CTE, ORDERS_SILVER_LATEST_SQL
+from goldleaf.plans.sales_sql import DAILY_REVENUE_SQL
 
 
 def _latest_profile(tie: str) -> str:
@@ -88,3 +90,37 @@ SCAN_PII_SQL = "\nUNION ALL\n".join(
     f"SELECT '{col}' AS column_name, '{kind}' AS pii_kind, count({col}) AS rows_scanned, "
     f"count(*) FILTER (WHERE regexp_matches({col}, '{pat}', 'i')) AS rows_matched FROM access_log"
     for col in ("query", "business_justification") for kind, pat in PII_PATTERNS.items())
+
+CUSTOMERS_PRODUCT_REFRESH_SQL = "WITH " + ORDERS_SILVER_CTE + f"""
+SELECT sha256(c.customer_id) AS customer_id_hash, sha256(c.customer_email) AS email_hash, region,
+  count(order_id) AS total_orders, CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(31,2)) AS total_revenue
+FROM ({CURRENT_PROFILES}) c LEFT JOIN silver s ON s.customer_id = c.customer_id
+GROUP BY c.customer_id, c.customer_email, region"""
+
+# Every stored layer: product, layer, its rows, and its text columns.
+_LAYERS = [
+    ("sales-orders-daily", "bronze", "SELECT * FROM order_drops",
+     "order_id, order_date, customer_id, product, quantity, unit_price, currency"),
+    ("sales-orders-daily", "silver", ORDERS_SILVER_LATEST_SQL, "order_id, customer_id, product, currency"),
+    ("sales-orders-daily", "gold", DAILY_REVENUE_SQL, "order_date"),
+    ("research-experiments-daily", "bronze", "SELECT * FROM experiment_drops",
+     "experiment_id, experiment_date, trial_count, success, duration_minutes, researcher_id, notes"),
+    ("research-experiments-daily", "silver", EXPERIMENTS_SILVER_LATEST_SQL, "experiment_id, researcher_id"),
+    ("research-experiments-daily", "gold", DAILY_EXPERIMENT_METRICS_SQL, "experiment_date"),
+    ("customer-profiles", "bronze", "SELECT * FROM customer_profiles",
+     "customer_id, customer_name, customer_email, customer_phone, region"),
+    ("customer-profiles", "silver", CUSTOMER_PROFILES_CURRENT_SQL,
+     "customer_id, customer_name, customer_email, customer_phone, region"),
+    ("customer-profiles", "gold", CUSTOMERS_PRODUCT_REFRESH_SQL, "customer_id_hash, email_hash, region"),
+]
+
+PII_LAYER_AUDIT_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{product}' AS product, '{layer}' AS layer, column_name, value FROM (SELECT {columns} FROM ({rows})) "
+    f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({columns}))" for product, layer, rows, columns in _LAYERS
+) + "), k AS (" + " UNION ALL ".join(
+    f"SELECT product, layer, column_name, '{kind}' AS pii_kind, count(value) AS rows_scanned, "
+    f"count(*) FILTER (WHERE regexp_matches(value, '{pattern}', 'i')) AS rows_matched FROM v GROUP BY ALL"
+    for kind, pattern in PII_PATTERNS.items()
+) + """)
+SELECT k.*, coalesce(c.pii, false) AS declared, rows_matched > 0 AND (layer = 'gold' OR NOT coalesce(c.pii, false)) AS violation
+FROM k LEFT JOIN product_catalog c ON c.product = k.product"""

@@ -10,14 +10,17 @@ run; a failed gate raises and leaves the previous versions current.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.functions.timezones import ntz_literal
 from goldleaf.plans import experiments, orders, sales
 from goldleaf.plans.privacy import bronze_orders
 from goldleaf.sources.landing import EXPERIMENT_VERSIONS, read_landing, stamp_lineage
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import GateFailed, TableStore, new_workspace
 from goldleaf.sources.tables import query_tables
 
 ORDERS_BRONZE = "bronze/sales/orders"
@@ -63,10 +66,33 @@ def refresh_product(store: TableStore, bronze: DataFrame, domain: str, entity: s
         return publish_gold(store, silver)
 
 
+def refresh_by_month(store: TableStore, landed: DataFrame, bronze: str, refresh: Callable[[DataFrame], DataFrame]) -> None:
+    """Load landing rows month after month into lasting tables, each month a run of its own.
+
+    ``refresh`` rebuilds silver and gold from all bronze rows so far.  A month that
+    leaves no silver rows publishes neither: the previous ones stay.
+    """
+    month = F.trunc(F.to_date("landed_at"), "month")
+    for (first,) in landed.select(month.alias("month")).where("month is not null").distinct().orderBy("month").collect():
+        store.run_date = first
+        following = (first + dt.timedelta(days=31)).replace(day=1)
+        rows = landed.where((F.col("landed_at") >= ntz_literal(first)) & (F.col("landed_at") < ntz_literal(following)))
+        store.append(stamp_lineage(rows).drop("source_file"), bronze, partition_by=("_ingestion_date",))
+        try:
+            refresh(store.read(bronze))
+        except GateFailed as failed:
+            if set(failed.failures) != {"min_rows"}:
+                raise
+    store.run_date = None
+
+
 def refresh_orders(spark: SparkSession, landing: str, root: str, store: TableStore,
                    at: dt.datetime) -> DataFrame:
     """CSV -> bronze -> silver -> gold for the sales product; returns published gold."""
-    bronze = ingest_orders(spark, landing, root, store, at)
+    return refresh_from_bronze_orders(store, ingest_orders(spark, landing, root, store, at))
+
+
+def refresh_from_bronze_orders(store: TableStore, bronze: DataFrame) -> DataFrame:
     return refresh_product(store, bronze, "sales", "orders", orders.clean_orders, orders.order_rejects,
                            orders.silver_rules(), sales.publish_daily_revenue)
 
@@ -74,7 +100,10 @@ def refresh_orders(spark: SparkSession, landing: str, root: str, store: TableSto
 def refresh_experiments(spark: SparkSession, landing: str, root: str, store: TableStore,
                         at: dt.datetime) -> DataFrame:
     """CSV -> bronze -> silver -> gold for the research product; returns published gold."""
-    bronze = ingest_experiments(spark, landing, root, store, at)
+    return refresh_from_bronze_experiments(store, ingest_experiments(spark, landing, root, store, at))
+
+
+def refresh_from_bronze_experiments(store: TableStore, bronze: DataFrame) -> DataFrame:
     return refresh_product(store, bronze, "research_ops", "experiments", experiments.clean_experiments,
                            experiments.experiment_rejects, experiments.silver_rules(), experiments.publish_metrics)
 
@@ -123,3 +152,15 @@ def cross_domain_daily_job(spark, data_dir):
     sales.publish_daily_revenue(store, sales.silver_of(spark, data_dir))
     experiments.publish_metrics(store, experiments.silver_of(spark, data_dir))
     return publish_cross_domain(store)
+
+
+def product_table_history_job(spark, data_dir, store=None):
+    """Publish both products month by month into the same tables; return these tables' write history."""
+    store = store or TableStore(spark, new_workspace(spark, "products"))
+    refresh_by_month(store, orders.read_drops(spark, data_dir), ORDERS_BRONZE, partial(refresh_from_bronze_orders, store))
+    refresh_by_month(store, experiments.read_drops(spark, data_dir), EXPERIMENTS_BRONZE,
+                     partial(refresh_from_bronze_experiments, store))
+    place = F.split("table_name", "/")
+    return store.history().select(
+        place[1].alias("domain"), place[0].alias("layer"), "version", F.col("run_date").alias("month"), "mode",
+        "rows_written", "table_rows").where(F.col("layer").isin("bronze", "silver", "gold"))

@@ -34,6 +34,8 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("files_written", T.LongType()),
     T.StructField("bytes_written", T.LongType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("table_rows", T.LongType()),
+    T.StructField("run_date", T.DateType()),
 ])
 
 
@@ -170,10 +172,12 @@ class TableStore:
     A version is a folder; each write adds a folder of its own below it, so an
     append adds to whatever is current and knows its own files.  What is current
     is read from the run log each time: several stores may write in turn.
+    ``run_date``, if set, is noted with every write: the date that the run is for.
     """
 
     spark: SparkSession
     root: str
+    run_date: dt.date | None = None
     _written: dict[str, list[str]] = field(default_factory=dict)
     _pending: list[tuple[str, dict, int]] | None = None
 
@@ -212,7 +216,7 @@ class TableStore:
         return T.StructType.fromJson(json.loads(latest["schema"])) if latest else None
 
     def history(self, table: str | None = None) -> DataFrame:
-        """One row per write: version, time, operation, mode, and the rows, files and bytes it wrote."""
+        """One row per write: version, time, operation, mode, the rows, files and bytes it wrote, and the table's rows."""
         path = self._log_dir(table) if table is not None else f"{self.log_path}/*"
         log = self.spark.read.schema(RUN_LOG_JSON_SCHEMA).json(path)
         return log.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
@@ -245,11 +249,14 @@ class TableStore:
         return path, {k: int(v or 0) for k, v in obs.get.items()}
 
     def _entry(self, table: str, folder: str, path: str, operation: str, mode: str, rows: int,
-               schema: T.StructType) -> dict:
+               schema: T.StructType, earlier: int | None = 0) -> dict:
+        """What the run log says of a write; ``earlier`` rows were there before it."""
         self._written.setdefault(table, []).append(path)
         files, size = folder_stats(self.spark, path)
         return {"table_name": table, "folder": folder, "operation": operation, "mode": mode, "rows_written": rows,
-                "files_written": files, "bytes_written": size, "schema": schema.json()}
+                "files_written": files, "bytes_written": size, "schema": schema.json(),
+                "table_rows": None if earlier is None else earlier + rows,
+                "run_date": self.run_date.isoformat() if self.run_date else None}
 
     def _new_version(self, table: str) -> str:
         return f"{self.table_path(table)}/v-{uuid.uuid4().hex[:12]}"
@@ -264,7 +271,8 @@ class TableStore:
             check_evolution(old, df.schema)
             schema = T.StructType(list(old.fields) + [f for f in df.schema.fields if f.name not in old.fieldNames()])
         path, got = self._write(df, table, folder, partition_by, [])
-        entry = self._entry(table, folder, path, "WRITE", "Append", got["rows"], schema)
+        entry = self._entry(table, folder, path, "WRITE", "Append", got["rows"], schema,
+                            latest.get("table_rows") if latest else 0)
         version = latest["version"] + 1 if latest else 0
         self._record(table, entry, version)
         return version
