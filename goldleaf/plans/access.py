@@ -50,10 +50,11 @@ def pii_access_alerts(log: DataFrame, zone: str = ALERT_ZONE, factor: float = VO
 
     The first-time test joins the events with one row per user, and the volume
     test works on one row per user and local day, so a very active account
-    never brings its raw events together in one task.
+    never brings its raw events together in one task.  The events that touch
+    personal data are taken from the log once and written out.
     """
-    ev = (distinct_events(log).where(has_pii())
-          .select("access_id", "user", "ts", "outcome", "rows_accessed"))
+    ev = written_once(distinct_events(log.where(has_pii())).select("access_id", "user", "ts", "outcome", "rows_accessed"),
+                      "personal-data-events")
     local = utc_to_local(F.col("ts"), zone)
     ev = ev.withColumn("local_day", F.to_date(local)).withColumn("_dow", F.dayofweek(local)) \
            .withColumn("_hour", F.hour(local))

@@ -10,12 +10,14 @@ comes from one pass instead of one silver rebuild per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.operators.dedupe import dedupe_latest
-from goldleaf.plans.orders import RAW_FIELDS, clean_orders, keyed_drops, read_drops, typed_orders
+from goldleaf.plans.orders import (RAW_FIELDS, clean_orders, is_valid, keyed_drops, line_revenue, read_drops,
+                                    typed_orders)
 from goldleaf.plans.sales import sample_by_key
+from goldleaf.sources.storage import written_once
 from goldleaf.sources.tables import read_source
 
 FILE_DATE = r"(\d{4}-\d{2}-\d{2})"
@@ -49,27 +51,25 @@ def first_publication_cutoffs(drops: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def late_revenue_restatement(drops: DataFrame) -> DataFrame:
-    """Per order date: revenue as first published, as now, and whether it changed."""
-    iv = survivor_intervals(drops)
-    typed = typed_orders(iv, keep=("landed_at", "until"))
-    valid = typed.where(F.col("order_date").isNotNull() & (F.col("quantity") > 0) & F.col("unit_price").isNotNull())
-    valid = valid.select("order_date", "landed_at", "until", (F.col("quantity") * F.col("unit_price")).alias("rev"))
-    final = (valid.where(F.col("until").isNull()).groupBy("order_date")
-             .agg(F.sum("rev").alias("final_revenue")))
-    days = valid.select("order_date").distinct()
-    cut = first_publication_cutoffs(drops, days)
-    reigning = (F.col("cutoff").isNull() & F.col("until").isNull()) | (
-        F.col("cutoff").isNotNull() & (F.col("landed_at") <= F.col("cutoff"))
-        & (F.col("until").isNull() | (F.col("until") > F.col("cutoff"))))
-    first = (valid.join(cut, "order_date").where(reigning).groupBy("order_date")
-             .agg(F.sum("rev").alias("first_revenue")))
-    zero = F.lit(0).cast("decimal(31,2)")
-    out = first.join(final, "order_date", "full_outer")
-    return out.select(
-        "order_date",
-        F.coalesce(F.col("first_revenue").cast("decimal(31,2)"), zero).alias("first_revenue"),
-        F.coalesce(F.col("final_revenue").cast("decimal(31,2)"), zero).alias("final_revenue")
-    ).withColumn("restated", F.col("final_revenue") != F.col("first_revenue"))
+    """Per order date: revenue as first published, as now, and whether it changed.
+
+    Revenue is summed per date and survivor interval first.  These sums, a few for
+    each pair of landing files, are written once; all that follows reads them.
+    """
+    typed = typed_orders(survivor_intervals(drops), keep=("landed_at", "until"))
+    sums = written_once(typed.where(is_valid(typed)).groupBy("order_date", "landed_at", "until")
+                        .agg(F.sum(line_revenue()).alias("revenue")), "interval-revenue")
+    cutoffs = first_publication_cutoffs(drops, sums.select("order_date").distinct())
+    final = F.col("until").isNull()
+    first = F.when(F.col("cutoff").isNull(), final).otherwise(
+        (F.col("landed_at") <= F.col("cutoff")) & (final | (F.col("until") > F.col("cutoff"))))
+
+    def total(counted: Column) -> Column:
+        return F.sum(F.when(counted, F.col("revenue")).otherwise(0)).cast("decimal(31,2)")
+
+    return (sums.join(cutoffs, "order_date").where(first | final).groupBy("order_date")
+            .agg(total(first).alias("first_revenue"), total(final).alias("final_revenue"))
+            .withColumn("restated", F.col("final_revenue") != F.col("first_revenue")))
 
 
 SOURCE_COMPARED = ["order_date", "customer_id", "product", "quantity", "unit_price", "currency"]

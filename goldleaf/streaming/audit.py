@@ -58,17 +58,19 @@ class UpsertSink:
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         store = self.store
-        if store.exists(self.table):
-            prev = store.read(self.table)
-            if (prev.agg(F.max("_batch")).first()[0] or -1) >= batch_id:
-                return
-            kept = prev.join(updated.select(*self.keys), self.keys, "left_anti")
-            new = kept.unionByName(updated.withColumn("_batch", F.lit(batch_id)))
-            new = new.withColumn("_batch", F.lit(batch_id))
-        else:
-            new = updated.withColumn("_batch", F.lit(batch_id))
-        store.replace(new, self.table)
-        store.purge(self.table)
+        # The batch is read twice, but its state is worked out once.
+        updated = updated.persist()
+        try:
+            new = updated
+            if store.exists(self.table):
+                current = store.read(self.table)
+                if current.where(F.col("_batch") >= batch_id).limit(1).count():
+                    return
+                new = current.drop("_batch").join(updated.select(*self.keys), self.keys, "left_anti").unionByName(updated)
+            store.replace(new.withColumn("_batch", F.lit(batch_id)), self.table)
+            store.purge(self.table)
+        finally:
+            updated.unpersist()
 
 
 def run_hourly_counts(events: DataFrame, store: TableStore, table: str, checkpoint: str,
