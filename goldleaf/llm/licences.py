@@ -15,57 +15,71 @@ from pyspark.sql import functions as F
 from goldleaf.sources.tables import read_source
 
 # Words without which no sentence below is complete.
-CUES = (r"(?i)licen[sc]|copyright|rights reserved|permission|public domain|redistribut|warrant|liab|spdx"
-        r"|above notice")
-# Where one sentence ends and the next begins.
-BOUNDARY = r"(?<=[.!?;])\s+|[\r\n]+"
-# Known sentences: identifier, and what the whole normalised sentence looks like
-# (lower case, one space between words, no punctuation).
+CUES = (r"(?i)licen[sc]|copyright|rights\W+reserved|permission|public\W+domain|redistribut|warrant|liab|spdx"
+        r"|advertising\W+materials")
+# A tag that ends with its line, whatever follows.
+TAG = r"(?i)(spdx-license-identifier:[^\r\n]*)"
+# A line break, with the comment marks and indentation of the next line.
+LINE_BREAK = r"(?:\r\n?|\n)[^\p{L}\p{N}\r\n]*(?:(?:REM|rem|dnl)\b[^\p{L}\p{N}\r\n]*)?"
+# Where one sentence ends and the next begins: texts are wrapped, so a single line break says nothing.
+BOUNDARY = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n{2,}"
+# Parts of the names of Creative Commons licences, as codes or spelled out.
+CC_BY = r"licensed under (?:(?:a|the) )?(?:terms of the )?(?:cc|creative commons) (?:by|attribution)"
+NC, SA, ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv(?:ative)?s?)"
+GPL = r"gnu general public license"
+VERSION = r"(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?"
+# Known sentences: identifier, and the words that show it in a normalised sentence (lower case, one space
+# between words, no punctuation).  Of those that begin at the same word the first counts.
 SENTENCES = {
-    "SpdxApache2": r".*spdx license identifier apache 2 0",
-    "SpdxMit": r".*spdx license identifier mit",
-    "SpdxGpl3": r".*spdx license identifier gpl 3 0( only| or later)?",
-    "SpdxGpl2": r".*spdx license identifier gpl 2 0( only| or later)?",
-    "SpdxBsd3": r".*spdx license identifier bsd 3 clause",
-    "Apache2": r".*licensed under (the )?apache (software )?license,? version 2( 0)?( the license)?",
+    "SpdxApache2": r"spdx license identifier apache 2 0$",
+    "SpdxMit": r"spdx license identifier mit$",
+    "SpdxGpl3": r"spdx license identifier gpl 3 0(?: only| or later)?$",
+    "SpdxGpl2": r"spdx license identifier gpl 2 0(?: only| or later)?$",
+    "SpdxBsd3": r"spdx license identifier bsd 3 clause$",
+    "Apache2": r"(?:licensed|licenses this file to you) under (?:the )?apache (?:software )?license version 2(?: 0)?",
     "ApacheUse": r"you may not use this file except in compliance with the license",
-    "Mit": r".*(licensed|released|distributed|available) under the (terms of the )?mit licen[sc]e",
-    "MitGrant": r".*permission is hereby granted free of charge to any person obtaining a copy of this software.*",
-    "MitNotice": r".*the above copyright notice and this permission notice shall be included in all .*",
-    "BsdGrant": r".*redistribution and use in source and binary forms.* are permitted.*",
-    "BsdSource": r".*redistributions of source code must retain the above copyright notice.*",
-    "BsdBinary": r".*redistributions in binary form must reproduce the above copyright notice.*",
-    "BsdNames": r".*may be used to endorse or promote products derived from this software.*",
-    "Agpl3": r".*gnu affero general public license( as published by the free software foundation)?( either)? version 3.*",
-    "Lgpl": r".*gnu (lesser|library) general public license.*",
-    "Gpl3": r".*gnu general public license( as published by the free software foundation)?( either)? version 3.*",
-    "Gpl2": r".*gnu general public license( as published by the free software foundation)?( either)? version 2.*",
-    "Gpl": r".*gnu general public license.*",
-    "Mpl2": r".*subject to the terms of the mozilla public license v(ersion)? ?2 0",
-    "CcByNcNd": r".*licensed under (a )?(cc|creative commons) by nc nd( \d \d)?.*",
-    "CcByNcSa": r".*licensed under (a )?(cc|creative commons) by nc sa( \d \d)?.*",
-    "CcByNc": r".*licensed under (a )?(cc|creative commons) by nc( \d \d)?.*",
-    "CcBySa": r".*licensed under (a )?(cc|creative commons) by sa( \d \d)?.*",
-    "CcByNd": r".*licensed under (a )?(cc|creative commons) by nd( \d \d)?.*",
-    "CcBy": r".*licensed under (a )?(cc|creative commons) by( \d \d)?.*",
-    "PublicDomain": r".*(released into|dedicated to|is in) the public domain.*",
-    "AllRights": r"(.* )?all rights reserved",
-    "AsIs": r".*(software|work) is provided as is.*without warrant.*",
-    "NoLiability": r"in no event shall .* be liable .*",
-    "Copyright": r"(.* )?copyright (c )?(\d{4} ?)+.*",
+    "Mit": r"(?:licensed|released|distributed|available) under the (?:terms of the )?mit licen[sc]e",
+    "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "MitNotice": r"the above copyright notice and this permission notice shall be included in all",
+    "BsdGrant": r"redistribution and use in source and binary forms.*? are permitted",
+    "BsdSource": r"redistributions of source code must retain the above copyright notice",
+    "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
+    "BsdAdvertising": r"all advertising materials mentioning features or use of this software must display",
+    "BsdNames": r"may be used to endorse or promote products derived from this software",
+    "Agpl3": r"gnu affero general public license" + VERSION + "3",
+    "Lgpl": r"gnu (?:lesser|library) general public license",
+    "Gpl3": GPL + VERSION + "3",
+    "Gpl2": GPL + VERSION + "2",
+    "Gpl": GPL,
+    "Mpl2": r"subject to the terms of the mozilla public license v(?:ersion)? ?2 0",
+    "CcByNcNd": CC_BY + NC + ND,
+    "CcByNcSa": CC_BY + NC + SA,
+    "CcByNc": CC_BY + NC,
+    "CcBySa": CC_BY + SA,
+    "CcByNd": CC_BY + ND,
+    "CcBy": CC_BY,
+    "PublicDomain": r"(?:released into|dedicated to|is in) the public domain",
+    "AllRights": r"all rights reserved",
+    "AsIs": r"(?:software|work) is provided (?:by .*? )?as is (?:.*? )?(?:without|express or implied) warrant\w*",
+    "NoLiability": r"in no event shall .*? be liable",
+    "Copyright": r"copyright (?:c )?\d{4}",
 }
+ANY_SENTENCE = f"(?<![^ ])(?:{'|'.join(SENTENCES.values())})(?![^ ])"
+# Copyright notices above a licence text belong to it, even if they reserve all rights.
+NOTICES = "(?:(?<!Copyright,|AllRights,)(?:Copyright,|AllRights,)++)?"
 # Licences in order of precedence, each with the run of identifiers that shows it.
 RULES = [
-    ("MIT", "MitGrant,(Copyright,)?MitNotice,(AsIs,)?(NoLiability,)?"),
-    ("BSD-3-Clause", "BsdGrant,BsdSource,BsdBinary,BsdNames,(AsIs,)?(NoLiability,)?"),
-    ("BSD-2-Clause", "BsdGrant,BsdSource,BsdBinary,(AsIs,)?(NoLiability,)?"),
+    ("MIT", NOTICES + "MitGrant,(Copyright,)?MitNotice,(AsIs,)?(NoLiability,)?"),
+    ("BSD-4-Clause", NOTICES + "BsdGrant,BsdSource,BsdBinary,BsdAdvertising,BsdNames,(AsIs,)?(NoLiability,)?"),
+    ("BSD-3-Clause", NOTICES + "BsdGrant,BsdSource,BsdBinary,BsdNames,(AsIs,)?(NoLiability,)?"),
+    ("BSD-2-Clause", NOTICES + "BsdGrant,BsdSource,BsdBinary,(AsIs,)?(NoLiability,)?"),
     ("Apache-2.0", "Apache2,(ApacheUse,)?|SpdxApache2,"),
     ("MIT", "Mit,|SpdxMit,"),
     ("BSD-3-Clause", "SpdxBsd3,"),
     ("AGPL-3.0", "Agpl3,"),
     ("LGPL", "Lgpl,"),
-    ("GPL-3.0", "Gpl3,|SpdxGpl3,"),
-    ("GPL-2.0", "Gpl2,|SpdxGpl2,"),
+    ("GPL-3.0", "Gpl3,(?:Gpl,)*+|SpdxGpl3,"),
+    ("GPL-2.0", "Gpl2,(?:Gpl,)*+|SpdxGpl2,"),
     ("GPL", "Gpl,"),
     ("MPL-2.0", "Mpl2,"),
     ("CC-BY-NC-ND", "CcByNcNd,"),
@@ -86,10 +100,11 @@ def normalised(sentence: Column) -> Column:
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
-    sentences = F.filter(F.split(text, BOUNDARY), lambda s: F.rlike(s, F.lit(CUES)))
-    named = F.transform(F.transform(sentences, normalised), lambda s: reduce(
-        lambda name, known: name.when(F.rlike(s, F.lit(f"^(?:{known[1]})$")), known[0]), SENTENCES.items(), F))
-    return F.filter(named, lambda name: name.isNotNull())
+    lines = F.regexp_replace(F.regexp_replace(text, TAG, "\n\n$1\n\n"), LINE_BREAK, "\n")
+    sentences = F.filter(F.split(lines, BOUNDARY), lambda s: F.rlike(s, F.lit(CUES)))
+    known = F.flatten(F.transform(sentences, lambda s: F.regexp_extract_all(normalised(s), F.lit(ANY_SENTENCE), F.lit(0))))
+    return F.transform(known, lambda words: reduce(
+        lambda name, known: name.when(F.rlike(words, F.lit(f"^(?:{known[1]})$")), known[0]), SENTENCES.items(), F))
 
 
 def licences_of(sentences: str) -> Column:

@@ -88,3 +88,95 @@ def test_licences(spark):
     assert {i: r["licences"] for i, r in got.items()} == {i: want for i, (_, want) in texts.items()}
     assert got[3]["sentences"] == ["Copyright", "MitGrant", "MitNotice", "AsIs"]
     assert scan_licences(df.where(F.lit(False))).count() == 0
+
+
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD_TEXT = """Copyright (c) 2020, A. Person
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES.
+"""
+GPL_NOTICE = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def test_wrapped_licence_texts(spark):
+    whole = [(MIT_TEXT, "MIT"), (BSD_TEXT, "BSD-3-Clause"), (GPL_NOTICE, "GPL-3.0"), (MPL_NOTICE, "MPL-2.0"),
+             (APACHE_NOTICE, "Apache-2.0"),
+             (GPL_NOTICE.replace("Foundation, either version 3", "Foundation; either version 2"), "GPL-2.0")]
+    cases = [(text, [name]) for text, name in whole]
+    for mark in ("# ", " * ", "// ", ";; ", "REM ", "dnl "):
+        cases += [("".join(mark + line + "\r\n" for line in text.splitlines()) + "code()", [name]) for text, name in whole]
+    commons = {"Attribution": "CC-BY", "Attribution-ShareAlike": "CC-BY-SA", "Attribution-NoDerivs": "CC-BY-ND",
+               "Attribution-NonCommercial": "CC-BY-NC", "Attribution-NonCommercial-ShareAlike": "CC-BY-NC-SA",
+               "Attribution-NonCommercial-NoDerivatives": "CC-BY-NC-ND"}
+    cases += [(f"This work is licensed under a Creative\nCommons {name} 4.0 International License.", [short])
+              for name, short in commons.items()]
+    # Notices on lines of their own, without end marks.
+    cases += [("A title\nReleased under the MIT License\nLicensed under CC BY 4.0\nby someone", ["MIT", "CC-BY"]),
+              ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]), ("// SPDX-License-Identifier: MIT-0\nx", []),
+              ("All rights\nreserved", ["Proprietary"])]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = by_id(scan_licences(df))
+    assert [(text, got[i]["licences"]) for i, (text, _) in enumerate(cases)] == cases
