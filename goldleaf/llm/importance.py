@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.texts import ODD, WordHashes, mixed, ngram_hashes, per_text, stage
@@ -24,9 +24,13 @@ from goldleaf.sources.tables import read_source
 BUCKETS = 1 << 20
 # Labelled rows used to fit the target model and the cut, at most.
 MAX_LABELS = 50_000
-# Log ratios count only where target and raw counts differ by more standard errors than this.
-MIN_ERRORS = 6.0
-# ... and where they differ by more than this factor.  Smaller differences come from the
+# A log ratio shrinks to half where target and raw counts differ by so many standard errors that chance
+# alone would do it to about this many of all n-grams compared, and at this many errors at least.
+BY_CHANCE = 25
+LEAST_ERRORS = 3.0
+# How steeply it shrinks.
+STEEPNESS = 8
+# Log ratios count only where the frequencies differ by more than this factor.  Smaller differences come from the
 # mix of topics and languages and would add up to a verdict on the length of a text.
 MIN_FACTOR = 2.5
 PRIOR = 0.5
@@ -88,13 +92,29 @@ def bucket_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
         F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
+def shrunk_ratio(raw: Column, target: Column, share: float, half: float) -> Column:
+    """Log ratio of target to expected count, the closer to 0 the weaker the evidence; half of it at ``half`` errors."""
+    expected = raw * share
+    ratio = F.log((target + PRIOR) / (expected + PRIOR))
+    evidence = F.pow(F.abs(target - expected) / F.sqrt(expected + 1) / half, F.lit(STEEPNESS))
+    return F.when(F.abs(ratio) > math.log(MIN_FACTOR), ratio * evidence / (evidence + 1)).otherwise(0.0)
+
+
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """Buckets whose log ratio of target to raw frequency neither chance nor the mix of texts explains."""
+    """Buckets whose target frequency differs from the raw one by more than the mix of texts explains.
+
+    Besides ``ratio``, ``in_target`` and ``in_other`` are the log ratios without one document that holds
+    the bucket: a target document, or another one.
+    """
     raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    expected = F.col("raw") * float((target or 0) / (raw or 1))
-    ratio = F.log((F.col("target") + PRIOR) / (expected + PRIOR))
-    clear = F.abs(F.col("target") - expected) > MIN_ERRORS * F.sqrt(expected + 1)
-    return counts.where(clear & (F.abs(ratio) > math.log(MIN_FACTOR))).select("bucket", ratio.alias("ratio"))
+    share = float((target or 0) / (raw or 1))
+    compared = counts.where(F.col("raw") * share >= 5).count()
+    half = max(LEAST_ERRORS, math.sqrt(2 * math.log(max(compared / BY_CHANCE, 1))))
+    others = F.greatest(F.col("raw") - 1, F.lit(0))
+    ratios = counts.select("bucket", shrunk_ratio(F.col("raw"), F.col("target"), share, half).alias("ratio"),
+                           shrunk_ratio(others, F.greatest(F.col("target") - 1, F.lit(0)), share, half).alias("in_target"),
+                           shrunk_ratio(others, F.col("target"), share, half).alias("in_other"))
+    return ratios.where("ratio != 0 or in_target != 0 or in_other != 0")
 
 
 def best_cut(weights: np.ndarray, target: np.ndarray) -> float:
@@ -134,14 +154,17 @@ def weigh_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, floa
     """The log weight of every document, and the cut between target-like and other ones."""
     sample = stage(labelled_sample(labels), "labelled-sample")
     # At most one row per bucket.
-    clear = log_ratios(stage(bucket_counts(docs, sample), "bucket-counts")).toPandas()
-    dense = np.zeros(BUCKETS)
-    dense[clear["bucket"].to_numpy(np.int64)] = clear["ratio"]
+    found = log_ratios(stage(bucket_counts(docs, sample), "bucket-counts")).toArrow()
+    dense = np.zeros((BUCKETS, 3))
+    dense[found["bucket"].to_numpy()] = np.column_stack([found[c].to_numpy() for c in ("ratio", "in_target", "in_other")])
     ratios = docs.sparkSession.sparkContext.broadcast(dense)
-    weighed = stage(per_text(docs, lambda text: (float(ratios.value[buckets(text)].sum()),), "log_weight double"),
-                    "log-weights")
-    known = weighed.join(F.broadcast(sample), "doc_id").select("log_weight", "target").toPandas()
-    return weighed, best_cut(known["log_weight"].to_numpy(float), known["target"].to_numpy(bool))
+    weighed = stage(per_text(docs, lambda text: tuple(ratios.value[buckets(text)].sum(axis=0).tolist()),
+                             "log_weight double, in_target double, in_other double"), "log-weights")
+    # The cut is fitted to weights that a document's own n-grams had no part in, as for documents without a label.
+    known = weighed.join(F.broadcast(sample), "doc_id").select(
+        F.when(F.col("target"), F.col("in_target")).otherwise(F.col("in_other")).alias("log_weight"), "target").toPandas()
+    cut = best_cut(known["log_weight"].to_numpy(float), known["target"].to_numpy(bool))
+    return weighed.select("doc_id", "log_weight"), cut
 
 
 def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None) -> DataFrame:

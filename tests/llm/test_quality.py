@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.llm.host_rules import judge_documents, prior_strength
@@ -89,6 +90,27 @@ def test_resampling_tells_held_out_documents_apart(spark):
     assert got[5000]["log_weight"] == 0
 
 
+@pytest.mark.parametrize("n", [1000, 10_000])
+def test_few_insults_are_enough(spark, n):
+    """Invented texts, an eighth of them with insults; two in five are labelled, the others must be told apart."""
+    rng = np.random.default_rng(11)
+    insults = [f"insult{i}" for i in range(10)]
+    rows, labels = [], []
+    for i in range(n):
+        words = [f"w{k}" for k in (3000 * rng.random(rng.integers(40, 200)) ** 3).astype(int)]
+        if i % 8 == 0:
+            for at in rng.choice(len(words), 5, replace=False):
+                words[at] = insults[rng.integers(10)]
+        rows.append((i, " ".join(words)))
+        if i % 5 < 2:
+            labels.append((i, 1, int(i % 8 == 0)))
+    got = by_id(resample(spark.createDataFrame(rows, "doc_id long, text string"),
+                         spark.createDataFrame(labels, "doc_id long, quality int, toxic int")))
+    held_out = [i for i in range(n) if i % 5 >= 2]
+    assert np.mean([not got[i]["kept"] for i in held_out if i % 8 == 0]) > 0.9
+    assert np.mean([not got[i]["kept"] for i in held_out if i % 8]) < 0.05
+
+
 def test_everything_stays_without_labels(docs, spark, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     got = by_id(resample(docs, labels))
