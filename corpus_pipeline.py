@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.llm.decontamination import without_contaminated
 from goldleaf.llm.importance import resample
-from goldleaf.llm.packing import pack, with_checksums, word_tokenizer
+from goldleaf.llm.packing import pack, word_tokenizer
 from goldleaf.llm.personal_data import redact
 from goldleaf.llm.similar_texts import first_of_each_group
 from goldleaf.llm.texts import stage
@@ -44,7 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
-    return with_checksums(pack(docs, word_tokenizer()))
+    return pack(docs, word_tokenizer())
 
 
 STAGES = [
