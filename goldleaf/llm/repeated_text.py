@@ -261,6 +261,10 @@ def cut(text: bytes, spans: list[dict[str, int]]) -> tuple[int, int, int, bytes]
 
 
 def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without long passages that occur elsewhere too, as a digest."""
+    """What is left of every document without long passages that occur elsewhere too, as a digest and as text.
+
+    A character that a cut has parted shows as U+FFFD in the text.
+    """
     return without_repeats(read_source(spark, data_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
