@@ -19,11 +19,12 @@ from goldleaf.operators.dedupe import dedupe_latest
 from goldleaf.operators.enrich import enrich
 from goldleaf.plans.orders import line_revenue
 from goldleaf.plans.sales import silver_of
-from goldleaf.sources.storage import GateFailed, TableStore, new_workspace
+from goldleaf.sources.storage import Checked, GateFailed, Layers, new_workspace
 from goldleaf.sources.tables import read_source
 
 PROFILE_COLUMNS = ["customer_id", "customer_name", "customer_email", "customer_phone", "region",
                    "signup_date", "updated_at"]
+PROFILES_BRONZE = "bronze/sales/customer_profiles"
 PROFILES = "silver/sales/customer_profiles_current"
 CUSTOMER_GOLD = "gold/sales/customers"
 
@@ -85,11 +86,11 @@ def top_customers_by_region(silver: DataFrame, profiles: DataFrame, k: int = 3)
                          F.col("revenue").cast("decimal(31,2)").alias("revenue"), "orders")
 
 
-def publish_profiles(store: TableStore, changes: DataFrame, min_rows: int = 0) -> DataFrame:
-    """Merge change records into the store's current profile table and replace it."""
+def check_profiles(store: Layers, changes: DataFrame, min_rows: int = 0) -> Checked:
+    """Change records merged into the store's current profiles, after their gate."""
     current = store.read(PROFILES) if store.exists(PROFILES) else None
-    return store.replace(merge_profiles(current, changes), PROFILES, min_rows=min_rows,
-                         rules={"not_null_customer_id": F.col("customer_id").isNotNull()})
+    return store.check(merge_profiles(current, changes), PROFILES, min_rows=min_rows,
+                       rules={"not_null_customer_id": F.col("customer_id").isNotNull()})
 
 
 def customer_gold(profiles: DataFrame, silver: DataFrame) -> DataFrame:
@@ -101,33 +102,34 @@ def customer_gold(profiles: DataFrame, silver: DataFrame) -> DataFrame:
         F.coalesce("revenue", F.lit(0)).cast("decimal(31,2)").alias("total_revenue"))
 
 
-def refresh_customers(store: TableStore, changes: DataFrame, silver: DataFrame) -> DataFrame:
+def refresh_customers(store: Layers, changes: DataFrame, silver: DataFrame) -> DataFrame:
     """Change records to bronze, the current profiles and the pseudonymized gold; returns gold.
 
-    Silver and gold become current together.  Without profiles, or with a null or
+    Both are checked before either is written.  Without profiles, or with a null or
     repeated gold key, the previous ones stay and ``GateFailed`` is raised.
     """
-    store.append(changes, "bronze/sales/customer_profiles")
-    with store.together():
-        profiles = publish_profiles(store, changes, min_rows=1)
-        gold = store.replace(customer_gold(profiles, silver), CUSTOMER_GOLD, min_rows=1,
-                             rules={"not_null_customer_id_hash": F.col("customer_id_hash").isNotNull()})
-        repeated = gold.groupBy("customer_id_hash").count().where("count > 1").count()
-        if repeated:
-            raise GateFailed(CUSTOMER_GOLD, {"unique_customer_id_hash": repeated}, {})
-    return gold
+    store.append(changes, PROFILES_BRONZE)
+    profiles = check_profiles(store, changes, min_rows=1)
+    gold = store.check(customer_gold(profiles.rows, silver), CUSTOMER_GOLD, min_rows=1,
+                       rules={"not_null_customer_id_hash": F.col("customer_id_hash").isNotNull()})
+    repeated = gold.rows.groupBy("customer_id_hash").count().where("count > 1").count()
+    if repeated:
+        raise GateFailed(CUSTOMER_GOLD, {"unique_customer_id_hash": repeated}, {})
+    store.publish(profiles)
+    return store.publish(gold)
 
 
 # -- jobs ------------------------------------------------------------------
 
 def customer_profiles_current_job(spark, data_dir, store=None):
     """Merge all change records into the current profile table and publish it."""
-    return publish_profiles(store or TableStore(spark, new_workspace(spark, "profiles")), read_profiles(spark, data_dir))
+    store = store or Layers(spark, new_workspace(spark, "profiles"))
+    return store.publish(check_profiles(store, read_profiles(spark, data_dir)))
 
 
 def customers_product_refresh_job(spark, data_dir, store=None):
     """Refresh the customer product from all change records and silver orders."""
-    return refresh_customers(store or TableStore(spark, new_workspace(spark, "customers")),
+    return refresh_customers(store or Layers(spark, new_workspace(spark, "customers")),
                              read_profiles(spark, data_dir), silver_of(spark, data_dir))
 
 

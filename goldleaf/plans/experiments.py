@@ -15,13 +15,16 @@ from goldleaf.functions import parse
 from goldleaf.operators import stats
 from goldleaf.operators.contracts import conform_to_contract
 from goldleaf.operators.dedupe import dedupe_any, dedupe_latest, first_per_group
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import Layers, new_workspace
 from goldleaf.sources.tables import read_source
 
 RAW_FIELDS = ["experiment_date", "trial_count", "success", "duration_minutes", "researcher_id", "notes"]
 SILVER_COLUMNS = ["experiment_id", "experiment_date", "trial_count", "success", "duration_minutes",
                   "researcher_id", "landed_at"]
 
+DAILY_METRICS = "gold/research_ops/daily_metrics"
+
+
 def silver_rules() -> dict:
     return {
         "not_null_experiment_id": F.col("experiment_id").isNotNull(),
@@ -234,35 +237,35 @@ def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_experiments(read_drops(spark, data_dir))
 
 
-def publish_metrics(store: TableStore, silver: DataFrame) -> DataFrame:
-    return store.replace(daily_experiment_metrics(silver), "gold/research_ops/daily_metrics",
+def publish_metrics(store: Layers, silver: DataFrame) -> DataFrame:
+    return store.replace(daily_experiment_metrics(silver), DAILY_METRICS,
                          rules=gold_rules(), min_rows=1)
 
 
 def experiments_silver_latest_job(spark, data_dir):
-    store = TableStore(spark, new_workspace(spark, "experiments-silver"))
+    store = Layers(spark, new_workspace(spark, "experiments-silver"))
     return store.replace(silver_of(spark, data_dir), "silver/research_ops/experiments",
                          rules=silver_rules(), min_rows=1)
 
 
 def experiments_silver_any_job(spark, data_dir):
-    store = TableStore(spark, new_workspace(spark, "experiments-silver-any"))
+    store = Layers(spark, new_workspace(spark, "experiments-silver-any"))
     return store.replace(clean_experiments_any(read_drops(spark, data_dir)),
                          "silver/research_ops/experiments", rules=silver_rules(), min_rows=1)
 
 
 def experiments_rejects_job(spark, data_dir):
-    store = TableStore(spark, new_workspace(spark, "experiments-rejects"))
+    store = Layers(spark, new_workspace(spark, "experiments-rejects"))
     return store.replace(experiment_rejects(read_drops(spark, data_dir)), "quarantine/research_ops/experiments")
 
 
 def daily_experiment_metrics_job(spark, data_dir):
-    store = TableStore(spark, new_workspace(spark, "research-gold"))
+    store = Layers(spark, new_workspace(spark, "research-gold"))
     return publish_metrics(store, silver_of(spark, data_dir))
 
 
 def daily_experiment_counts_job(spark, data_dir):
-    store = TableStore(spark, new_workspace(spark, "research-gold-counts"))
+    store = Layers(spark, new_workspace(spark, "research-gold-counts"))
     return store.replace(daily_experiment_counts(read_drops(spark, data_dir)),
                          "gold/research_ops/daily_counts", min_rows=1)
 

@@ -4,14 +4,14 @@ and gold, each publish behind its gate.
 The bronze table keeps every landed row, repeats included, with lineage
 columns, appended and partitioned by ingestion date.  Silver and gold are
 rebuilt whole from bronze, so late and corrected rows are absorbed on every
-run; a failed gate raises and leaves the previous versions current.
+run; a failed gate raises and leaves the tables as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,29 +20,27 @@ from goldleaf.functions.timezones import ntz_literal
 from goldleaf.plans import experiments, orders, sales
 from goldleaf.plans.privacy import bronze_orders
 from goldleaf.sources.landing import EXPERIMENT_VERSIONS, read_landing, stamp_lineage
-from goldleaf.sources.storage import GateFailed, TableStore, new_workspace
+from goldleaf.sources.storage import GateFailed, Layers, new_workspace
 from goldleaf.sources.tables import query_tables
 
 ORDERS_BRONZE = "bronze/sales/orders"
 EXPERIMENTS_BRONZE = "bronze/research_ops/experiments"
 
 
-def ingest_orders(spark: SparkSession, landing: str, root: str, store: TableStore,
+def ingest_orders(spark: SparkSession, landing: str, root: str, store: Layers,
                   at: dt.datetime) -> DataFrame:
     """Append every order landing row to bronze with lineage; return bronze."""
     raw = read_landing(spark, landing, root)
     bronze = stamp_lineage(raw, at).drop("source_file")
-    store.append(bronze, ORDERS_BRONZE, partition_by=("_ingestion_date",))
-    return store.read(ORDERS_BRONZE)
+    return store.append(bronze, ORDERS_BRONZE, partition_by=("_ingestion_date",))
 
 
-def ingest_experiments(spark: SparkSession, landing: str, root: str, store: TableStore,
+def ingest_experiments(spark: SparkSession, landing: str, root: str, store: Layers,
                        at: dt.datetime) -> DataFrame:
     """Append every experiment landing row (notes merged) to bronze; return bronze."""
     raw = read_landing(spark, landing, root, EXPERIMENT_VERSIONS)
     bronze = stamp_lineage(raw, at).drop("source_file")
-    store.append(bronze, EXPERIMENTS_BRONZE, partition_by=("_ingestion_date",))
-    return store.read(EXPERIMENTS_BRONZE)
+    return store.append(bronze, EXPERIMENTS_BRONZE, partition_by=("_ingestion_date",))
 
 
 def bronze_as_drops(bronze: DataFrame) -> DataFrame:
@@ -50,62 +48,83 @@ def bronze_as_drops(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("source_file", F.col("_source_file"))
 
 
-def refresh_product(store: TableStore, bronze: DataFrame, domain: str, entity: str, clean, rejects,
-                    silver_rules: dict, publish_gold) -> DataFrame:
-    """Bronze -> silver -> gold for any product, gated before each publish.
-
-    ``clean`` and ``rejects`` turn bronze rows into silver rows and quarantined
-    keys; ``publish_gold`` aggregates silver and publishes gold behind its own
-    gate.  All become current together once every gate has passed; a failed gate
-    raises and leaves the previous versions of all of them current.
+@dataclass(frozen=True)
+class Product:
+    """A data product in three layers: where its tables are and how each is made from the one before."""
+
+    bronze: str
+    quarantine: str
+    silver: str
+    gold: str
+    # Silver's key and date, how bronze names the key in clean form, and gold's date and headline figure.
+    key: str
+    day: str
+    keyed: Callable[[DataFrame], DataFrame]
+    figure: str
+    clean: Callable[[DataFrame], DataFrame]
+    rejects: Callable[[DataFrame], DataFrame]
+    silver_rules: Callable[[], dict]
+    make_gold: Callable[[DataFrame], DataFrame]
+    gold_rules: Callable[[], dict]
+
+
+SALES = Product(ORDERS_BRONZE, "quarantine/sales/orders", "silver/sales/orders", sales.DAILY_REVENUE, "order_id", "order_date",
+                orders.keyed_drops, "daily_revenue", orders.clean_orders, orders.order_rejects, orders.silver_rules,
+                sales.daily_revenue, sales.gold_rules)
+RESEARCH = Product(EXPERIMENTS_BRONZE, "quarantine/research_ops/experiments", "silver/research_ops/experiments",
+                   experiments.DAILY_METRICS, "experiment_id", "experiment_date", experiments.keyed_drops, "total_trials",
+                   experiments.clean_experiments, experiments.experiment_rejects, experiments.silver_rules,
+                   experiments.daily_experiment_metrics, experiments.gold_rules)
+
+
+def refresh_product(store: Layers, bronze: DataFrame, product: Product) -> DataFrame:
+    """Rebuild a product's quarantine, silver and gold from all its bronze rows; returns gold.
+
+    Every layer is checked before the first one is written, so a failed gate
+    raises and leaves all of them as they were.
     """
     rows = bronze_as_drops(bronze)
-    with store.together():
-        store.replace(rejects(rows), f"quarantine/{domain}/{entity}")
-        silver = store.replace(clean(rows), f"silver/{domain}/{entity}", rules=silver_rules, min_rows=1)
-        return publish_gold(store, silver)
+    silver = store.check(product.clean(rows), product.silver, product.silver_rules(), min_rows=1)
+    gold = store.check(product.make_gold(silver.rows), product.gold, product.gold_rules(), min_rows=1)
+    store.replace(product.rejects(rows), product.quarantine)
+    store.publish(silver)
+    return store.publish(gold)
 
 
-def refresh_by_month(store: TableStore, landed: DataFrame, bronze: str, refresh: Callable[[DataFrame], DataFrame]) -> None:
+def months_landed(landed: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
+    """Landing rows month by month, oldest first, with the first day of each."""
+    month = F.trunc(F.to_date("landed_at"), "month")
+    for (first,) in landed.select(month.alias("month")).where("month is not null").distinct().orderBy("month").collect():
+        following = (first + dt.timedelta(days=31)).replace(day=1)
+        yield first, landed.where((F.col("landed_at") >= ntz_literal(first)) & (F.col("landed_at") < ntz_literal(following)))
+
+
+def refresh_by_month(store: Layers, landed: DataFrame, product: Product) -> None:
     """Load landing rows month after month into lasting tables, each month a run of its own.
 
-    ``refresh`` rebuilds silver and gold from all bronze rows so far.  A month that
+    A run rebuilds silver and gold from all bronze rows so far.  A month that
     leaves no silver rows publishes neither: the previous ones stay.
     """
-    month = F.trunc(F.to_date("landed_at"), "month")
-    for (first,) in landed.select(month.alias("month")).where("month is not null").distinct().orderBy("month").collect():
-        store.run_date = first
-        following = (first + dt.timedelta(days=31)).replace(day=1)
-        rows = landed.where((F.col("landed_at") >= ntz_literal(first)) & (F.col("landed_at") < ntz_literal(following)))
-        store.append(stamp_lineage(rows).drop("source_file"), bronze, partition_by=("_ingestion_date",))
+    for store.run_date, rows in months_landed(landed):
+        bronze = store.append(stamp_lineage(rows).drop("source_file"), product.bronze, partition_by=("_ingestion_date",))
         try:
-            refresh(store.read(bronze))
+            refresh_product(store, bronze, product)
         except GateFailed as failed:
             if set(failed.failures) != {"min_rows"}:
                 raise
     store.run_date = None
 
 
-def refresh_orders(spark: SparkSession, landing: str, root: str, store: TableStore,
+def refresh_orders(spark: SparkSession, landing: str, root: str, store: Layers,
                    at: dt.datetime) -> DataFrame:
     """CSV -> bronze -> silver -> gold for the sales product; returns published gold."""
-    return refresh_from_bronze_orders(store, ingest_orders(spark, landing, root, store, at))
-
+    return refresh_product(store, ingest_orders(spark, landing, root, store, at), SALES)
 
-def refresh_from_bronze_orders(store: TableStore, bronze: DataFrame) -> DataFrame:
-    return refresh_product(store, bronze, "sales", "orders", orders.clean_orders, orders.order_rejects,
-                           orders.silver_rules(), sales.publish_daily_revenue)
 
-
-def refresh_experiments(spark: SparkSession, landing: str, root: str, store: TableStore,
+def refresh_experiments(spark: SparkSession, landing: str, root: str, store: Layers,
                         at: dt.datetime) -> DataFrame:
     """CSV -> bronze -> silver -> gold for the research product; returns published gold."""
-    return refresh_from_bronze_experiments(store, ingest_experiments(spark, landing, root, store, at))
-
-
-def refresh_from_bronze_experiments(store: TableStore, bronze: DataFrame) -> DataFrame:
-    return refresh_product(store, bronze, "research_ops", "experiments", experiments.clean_experiments,
-                           experiments.experiment_rejects, experiments.silver_rules(), experiments.publish_metrics)
+    return refresh_product(store, ingest_experiments(spark, landing, root, store, at), RESEARCH)
 
 
 def layer_counts(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
@@ -139,16 +158,16 @@ SELECT coalesce(order_date, experiment_date) AS activity_date, daily_revenue, to
 FROM daily_revenue FULL JOIN daily_metrics ON order_date = experiment_date"""
 
 
-def publish_cross_domain(store: TableStore) -> DataFrame:
+def publish_cross_domain(store: Layers) -> DataFrame:
     """Replace the product that sets sales beside research per day, made by SQL from their published gold."""
-    both = query_tables(store.spark, CROSS_DOMAIN, daily_revenue=store.read("gold/sales/daily_revenue"),
-                        daily_metrics=store.read("gold/research_ops/daily_metrics"))
+    both = query_tables(store.spark, CROSS_DOMAIN, daily_revenue=store.read(sales.DAILY_REVENUE),
+                        daily_metrics=store.read(experiments.DAILY_METRICS))
     return store.replace(both, "gold/cross_domain/daily", min_rows=1)
 
 
 def cross_domain_daily_job(spark, data_dir):
     """Publish both domains' gold from all landed rows, then the product on top of them."""
-    store = TableStore(spark, new_workspace(spark, "cross-domain"))
+    store = Layers(spark, new_workspace(spark, "cross-domain"))
     sales.publish_daily_revenue(store, sales.silver_of(spark, data_dir))
     experiments.publish_metrics(store, experiments.silver_of(spark, data_dir))
     return publish_cross_domain(store)
@@ -156,10 +175,9 @@ def cross_domain_daily_job(spark, data_dir):
 
 def product_table_history_job(spark, data_dir, store=None):
     """Publish both products month by month into the same tables; return these tables' write history."""
-    store = store or TableStore(spark, new_workspace(spark, "products"))
-    refresh_by_month(store, orders.read_drops(spark, data_dir), ORDERS_BRONZE, partial(refresh_from_bronze_orders, store))
-    refresh_by_month(store, experiments.read_drops(spark, data_dir), EXPERIMENTS_BRONZE,
-                     partial(refresh_from_bronze_experiments, store))
+    store = store or Layers(spark, new_workspace(spark, "products"))
+    refresh_by_month(store, orders.read_drops(spark, data_dir), SALES)
+    refresh_by_month(store, experiments.read_drops(spark, data_dir), RESEARCH)
     place = F.split("table_name", "/")
     return store.history().select(
         place[1].alias("domain"), place[0].alias("layer"), "version", F.col("run_date").alias("month"), "mode",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from goldleaf.functions import parse
 from goldleaf.functions.timezones import ntz_literal
 from goldleaf.operators.dedupe import dedupe_any, dedupe_latest
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import Layers, new_workspace
 from goldleaf.sources.tables import read_source
 
 RAW_FIELDS = ["order_date", "customer_id", "product", "quantity", "unit_price", "currency"]
@@ -120,21 +120,21 @@ def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_silver_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver orders (latest variant) behind its gate and return them."""
-    store = TableStore(spark, new_workspace(spark, "orders-silver"))
+    store = Layers(spark, new_workspace(spark, "orders-silver"))
     return store.replace(clean_orders(read_drops(spark, data_dir)), "silver/sales/orders",
                          rules=silver_rules(), min_rows=1)
 
 
 def orders_silver_any_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver orders (contract variant) behind its gate and return them."""
-    store = TableStore(spark, new_workspace(spark, "orders-silver-any"))
+    store = Layers(spark, new_workspace(spark, "orders-silver-any"))
     return store.replace(clean_orders_any(read_drops(spark, data_dir)), "silver/sales/orders",
                          rules=silver_rules(), min_rows=1)
 
 
 def orders_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table of rejected order keys and return it."""
-    store = TableStore(spark, new_workspace(spark, "orders-rejects"))
+    store = Layers(spark, new_workspace(spark, "orders-rejects"))
     return store.replace(order_rejects(read_drops(spark, data_dir)), "quarantine/sales/orders")
 
 

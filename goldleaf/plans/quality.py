@@ -19,7 +19,7 @@ from goldleaf.operators.compare import compare_versions
 from goldleaf.operators.contracts import contract_violations
 from goldleaf.plans import experiments, orders
 from goldleaf.plans.orders import RAW_FIELDS, order_survivors
-from goldleaf.sources.storage import TableStore, new_workspace, written_once
+from goldleaf.sources.storage import Layers, new_workspace, written_once
 from goldleaf.sources.tables import read_source
 
 # Declared expectations of the sales product, per landing file.
@@ -243,7 +243,7 @@ def orders_quality_gate_job(spark, data_dir):
     drops = orders.read_drops(spark, data_dir)
     report = written_once(orders_gate_report(drops), "gate-report")
     if report.where(~F.col("passed")).count() == 0:
-        store = TableStore(spark, new_workspace(spark, "orders-gated"))
+        store = Layers(spark, new_workspace(spark, "orders-gated"))
         store.replace(orders.clean_orders(drops), "silver/sales/orders", rules=orders.silver_rules(), min_rows=1)
     return report
 
@@ -299,7 +299,7 @@ def experiments_quality_gate_job(spark, data_dir):
     drops = experiments.read_drops(spark, data_dir)
     report = written_once(experiments_gate_report(drops), "gate-report")
     if report.where(~F.col("passed")).count() == 0:
-        store = TableStore(spark, new_workspace(spark, "experiments-gated"))
+        store = Layers(spark, new_workspace(spark, "experiments-gated"))
         store.replace(experiments.clean_experiments(drops), "silver/research_ops/experiments",
                       rules=experiments.silver_rules(), min_rows=1)
     return report

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from goldleaf.operators import stats
 from goldleaf.operators.contracts import conform_to_contract
 from goldleaf.plans.orders import clean_orders, line_revenue, read_drops
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import Layers, new_workspace
 from goldleaf.sources.tables import read_source
 
+DAILY_REVENUE = "gold/sales/daily_revenue"
+
+
 def gold_rules() -> dict:
     """Published contract of sales gold: order_date text, revenue a non-negative number."""
     return {
@@ -42,8 +45,8 @@ def revenue_by(silver: DataFrame, column: str) -> DataFrame:
             .orderBy(F.col("revenue").desc(), F.col(column).asc_nulls_last()))
 
 
-def publish_daily_revenue(store: TableStore, silver: DataFrame) -> DataFrame:
-    return store.replace(daily_revenue(silver), "gold/sales/daily_revenue",
+def publish_daily_revenue(store: Layers, silver: DataFrame) -> DataFrame:
+    return store.replace(daily_revenue(silver), DAILY_REVENUE,
                          rules=gold_rules(), min_rows=1)
 
 
@@ -53,7 +56,7 @@ def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute sales gold from the landing rows, gate it and replace the gold table."""
-    store = TableStore(spark, new_workspace(spark, "sales-gold"))
+    store = Layers(spark, new_workspace(spark, "sales-gold"))
     return publish_daily_revenue(store, silver_of(spark, data_dir))
 
 

@@ -1,46 +1,26 @@
-"""Versioned Parquet tables with a run log.
+"""Layered tables as plain Parquet folders, written behind gates, with a table of runs.
 
-Each table lives under ``{root}/{table}``.  A replaced table gets a new version
-folder on every write and only becomes current once its gate has passed and the
-run log records it, so a failed gate leaves the previous version readable.  An
-append adds to the current version.  The run log (``_run_log``) has
-one row per write: the history that a transaction log would otherwise hold.
+Rows are computed once, into a folder of the run, and counted against their gate on
+the way.  Only rows that have passed are written over the table, so a failed gate
+leaves it as it was.  Every write adds a row to the run table (``_runs``), an
+ordinary table that tells when each table was written and how many rows it has had.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from goldleaf.operators.schema import check_evolution
 
-RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("folder", T.StringType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-    T.StructField("operation", T.StringType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("files_written", T.LongType()),
-    T.StructField("bytes_written", T.LongType()),
-    T.StructField("schema", T.StringType()),
-    T.StructField("table_rows", T.LongType()),
-    T.StructField("run_date", T.DateType()),
-])
-
-
-RUN_LOG_JSON_SCHEMA = T.StructType([
-    f if f.name != "committed_at" else T.StructField("committed_at", T.StringType()) for f in RUN_LOG_SCHEMA.fields])
+RUNS = "_runs"
+RUNS_SCHEMA = ("table_name string, written_at timestamp_ntz, mode string, rows_written bigint, rows_removed bigint, "
+               "run_date date")
 
 
 class GateFailed(RuntimeError):
@@ -64,10 +44,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         import tempfile
-        root = tempfile.mkdtemp(prefix="goldleaf-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="goldleaf-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
 
@@ -82,47 +60,9 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def folder_stats(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Number and total bytes of the Parquet files below ``path``."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return 0, 0
-    files = total = 0
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        status = it.next()
-        if status.getPath().getName().endswith(".parquet"):
-            files += 1
-            total += status.getLen()
-    return files, total
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small text file (metadata, not data) through the file system API."""
-    fs, p = _hadoop_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path`` (empty if it does not exist)."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
+    return bool(fs.exists(p))
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -141,8 +81,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    fs, p = _hadoop_path(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(p))
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -157,192 +96,127 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
-# Partition folders below a version, one for each write to it.
-WRITE_ID = "_write_id"
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written below the shared root and read from there."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class WriteConflict(RuntimeError):
-    """Another writer published the table while this write was under way."""
+@dataclass(frozen=True)
+class Checked:
+    """Rows that have passed the gate of ``table``, stored for the run that publishes them."""
+
+    table: str
+    rows: DataFrame
+    count: int
+    path: str
 
 
 @dataclass
-class TableStore:
-    """Layered tables under one root folder, with a run log of every write.
+class Layers:
+    """The layered tables of one or more products under a root folder.
 
-    A version is a folder; each write adds a folder of its own below it, so an
-    append adds to whatever is current and knows its own files.  What is current
-    is read from the run log each time: several stores may write in turn.
-    ``run_date``, if set, is noted with every write: the date that the run is for.
+    One run at a time may write to a table.  ``run_date``, if set, is noted with
+    every write: the date that the run is for.
     """
 
     spark: SparkSession
     root: str
     run_date: dt.date | None = None
-    _written: dict[str, list[str]] = field(default_factory=dict)
-    _pending: list[tuple[str, dict, int]] | None = None
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_run_log"
 
-    def table_path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    # -- run log -----------------------------------------------------------
-    # One small JSON file per write, ``_run_log/<table>/<version>.json``,
-    # written through the file system API: recording a write costs no Spark
-    # job, and the whole log still reads as one table with ``history``.
-    def _log_dir(self, table: str) -> str:
-        return f"{self.log_path}/{table.replace('/', '__')}"
-
-    def _latest(self, table: str) -> dict | None:
-        names = [n for n in list_names(self.spark, self._log_dir(table)) if n.endswith(".json")]
-        return json.loads(read_text(self.spark, f"{self._log_dir(table)}/{max(names)}")) if names else None
-
-    def _record(self, table: str, entry: dict, version: int) -> None:
-        """Publish a write as ``version``; no log file is ever overwritten."""
-        entry |= {"version": version,
-                  "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")}
-        try:
-            write_text(self.spark, f"{self._log_dir(table)}/{version:010d}.json", json.dumps(entry) + "\n")
-        except Py4JJavaError as error:
-            if "FileAlreadyExists" not in str(error.java_exception):
-                raise
-            raise WriteConflict(f"{table}: version {version} was published by another writer") from error
-
-    def schema(self, table: str) -> T.StructType | None:
-        """The schema recorded with the table's current version (no data file is read)."""
-        latest = self._latest(table)
-        return T.StructType.fromJson(json.loads(latest["schema"])) if latest else None
+    def exists(self, table: str) -> bool:
+        return path_exists(self.spark, self.path(table))
 
-    def history(self, table: str | None = None) -> DataFrame:
-        """One row per write: version, time, operation, mode, the rows, files and bytes it wrote, and the table's rows."""
-        path = self._log_dir(table) if table is not None else f"{self.log_path}/*"
-        log = self.spark.read.schema(RUN_LOG_JSON_SCHEMA).json(path)
-        return log.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
+    def read(self, table: str, evolved: bool = False) -> DataFrame:
+        """A table's rows.  ``evolved`` looks at all its files for columns that later appends have added."""
+        return self.spark.read.option("mergeSchema", str(evolved).lower()).parquet(self.path(table))
 
-    # -- reads and writes ----------------------------------------------------
-    def exists(self, table: str) -> bool:
-        return self._latest(table) is not None
-
-    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder).drop(WRITE_ID)
-
-    def read(self, table: str) -> DataFrame:
-        """The current version.  The schema recorded with it is given to the
-        reader, so no file footers are scanned and files written before a
-        column was added read it as null."""
-        latest = self._latest(table)
-        if latest is None:
-            raise FileNotFoundError(f"table {table} has no recorded version")
-        return self._read(latest["folder"], T.StructType.fromJson(json.loads(latest["schema"])))
-
-    def _write(self, df: DataFrame, table: str, folder: str, partition_by: tuple[str, ...],
-               metrics: list[Column]) -> tuple[str, dict[str, int]]:
-        """Write rows to a folder of their own below the version's; returns it and the metrics."""
-        path = f"{folder}/{WRITE_ID}=w{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"write_{uuid.uuid4().hex[:12]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path, {k: int(v or 0) for k, v in obs.get.items()}
-
-    def _entry(self, table: str, folder: str, path: str, operation: str, mode: str, rows: int,
-               schema: T.StructType, earlier: int | None = 0) -> dict:
-        """What the run log says of a write; ``earlier`` rows were there before it."""
-        self._written.setdefault(table, []).append(path)
-        files, size = folder_stats(self.spark, path)
-        return {"table_name": table, "folder": folder, "operation": operation, "mode": mode, "rows_written": rows,
-                "files_written": files, "bytes_written": size, "schema": schema.json(),
-                "table_rows": None if earlier is None else earlier + rows,
-                "run_date": self.run_date.isoformat() if self.run_date else None}
-
-    def _new_version(self, table: str) -> str:
-        return f"{self.table_path(table)}/v-{uuid.uuid4().hex[:12]}"
-
-    def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> int:
-        """Add rows to a table; the schema may only gain nullable columns."""
-        latest = self._latest(table)
-        folder = latest["folder"] if latest else self._new_version(table)
-        schema = df.schema
-        if latest:
-            old = T.StructType.fromJson(json.loads(latest["schema"]))
-            check_evolution(old, df.schema)
-            schema = T.StructType(list(old.fields) + [f for f in df.schema.fields if f.name not in old.fieldNames()])
-        path, got = self._write(df, table, folder, partition_by, [])
-        entry = self._entry(table, folder, path, "WRITE", "Append", got["rows"], schema,
-                            latest.get("table_rows") if latest else 0)
-        version = latest["version"] + 1 if latest else 0
-        self._record(table, entry, version)
-        return version
-
-    def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
-                rules: dict[str, Column] | None = None, min_rows: int = 0,
-                operation: str = "WRITE") -> DataFrame:
-        """Write all rows as a new version and publish it only if the gate holds.
+    def partition(self, table: str) -> str | None:
+        """The column that a table's folders are named by, if it has any."""
+        return next((name.split("=")[0] for name in list_dirs(self.spark, self.path(table)) if "=" in name), None)
+
+    def check(self, df: DataFrame, table: str, rules: dict[str, Column] | None = None, min_rows: int = 0) -> Checked:
+        """Compute ``df`` once and hold it against the gate of ``table``; raises ``GateFailed``.
 
         ``rules`` maps a rule name to a condition every row must meet; a row
         fails a rule only where the condition is false (null passes, so a
-        not-null rule must say ``isNotNull``).  Metrics are gathered while the
-        rows are written, so the gate costs no extra pass over the data.
+        not-null rule must say ``isNotNull``).  Rows are counted while they are
+        written, so the gate costs no extra pass over the data.
         """
         rules = rules or {}
-        latest = self._latest(table)
-        folder = self._new_version(table)
-        path, got = self._write(df, table, folder, partition_by, [
-            F.sum(F.when(~cond, 1).otherwise(0)).alias(name) for name, cond in rules.items()])
-        failures = {name: got[name] for name in rules if got[name] > 0}
-        if got["rows"] < min_rows:
-            failures["min_rows"] = got["rows"]
+        path = new_workspace(self.spark, "checked")
+        seen = Observation(f"gate-{uuid.uuid4().hex[:12]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows"), *[
+            F.count_if(~rule).alias(name) for name, rule in rules.items()]).write.parquet(path)
+        counts = {name: int(n or 0) for name, n in seen.get.items()}
+        failures = {name: counts[name] for name in rules if counts[name]}
+        if counts["rows"] < min_rows:
+            failures["min_rows"] = counts["rows"]
         if failures:
             remove_folder(self.spark, path)
-            raise GateFailed(table, failures, got)
-        entry = self._entry(table, folder, path, operation, "Overwrite", got["rows"], df.schema)
-        version = latest["version"] + 1 if latest else 0
-        if self._pending is None:
-            self._record(table, entry, version)
-        else:
-            self._pending.append((table, entry, version))
-        return self._read(folder, df.schema)
-
-    @contextmanager
-    def together(self) -> Iterator[None]:
-        """Tables replaced inside the block become current at its end; if anything in it fails, none does."""
-        self._pending = pending = []
-        try:
-            yield
-        except BaseException:
-            for table, entry, _ in pending:
-                for path in [p for p in self._written[table] if p.startswith(f"{entry['folder']}/")]:
-                    remove_folder(self.spark, path)
-                    self._written[table].remove(path)
-            raise
-        finally:
-            self._pending = None
-        for table, entry, version in pending:
-            self._record(table, entry, version)
-
-    def purge(self, table: str) -> list[str]:
-        """Delete what this store wrote to superseded versions of ``table``.
-
-        ``superseded`` lists what other runs left; removing that is up to whoever owns the folder.
+            raise GateFailed(table, failures, counts)
+        return Checked(table, self.spark.read.schema(df.schema).parquet(path), counts["rows"], path)
+
+    def publish(self, checked: Checked, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write checked rows over their table, whole."""
+        checked.rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(checked.table))
+        self.log(checked.table, "Overwrite", checked.count)
+        remove_folder(self.spark, checked.path)
+        return self._written(checked.table, checked.rows)
+
+    def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (), rules: dict[str, Column] | None = None,
+                min_rows: int = 0) -> DataFrame:
+        """Check ``df`` and write it over ``table``, which it may have been read from."""
+        return self.publish(self.check(df, table, rules, min_rows), partition_by)
+
+    def publish_parts(self, checked: Checked, part: str, gone: list, removed: int = 0) -> None:
+        """Write checked rows over the partitions of ``part`` that they are in; all others keep their files.
+
+        ``gone`` lists partitions that have no rows any more, and ``removed`` counts
+        the rows that the written and emptied partitions held before.
         """
-        current = f"{self._latest(table)['folder']}/" if self.exists(table) else ""
-        removed = [p for p in self._written.get(table, []) if not current or not p.startswith(current)]
-        for path in removed:
-            remove_folder(self.spark, path)
-        self._written[table] = [p for p in self._written.get(table, []) if p not in removed]
-        return removed
-
-    def superseded(self, table: str) -> list[str]:
-        """Files of versions of ``table`` that are no longer current."""
-        current = f"/{self._latest(table)['folder'].rsplit('/', 1)[1]}/" if self.exists(table) else None
-        return [p for p in list_files(self.spark, self.table_path(table)) if current is None or current not in p]
-
+        table = self.path(checked.table)
+        # Spark puts each partition in as few files as its size allows.
+        checked.rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            part).parquet(table)
+        for value in gone:
+            checked.rows.where("false").drop(part).write.mode("overwrite").parquet(f"{table}/{part}={value}")
+        self.log(checked.table, "Overwrite partitions", checked.count, removed)
+        remove_folder(self.spark, checked.path)
+
+    def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Add rows to a table and return all of it; the schema may only gain nullable columns."""
+        fields = list(df.schema)
+        if self.exists(table):
+            old = self.read(table, evolved=True).schema
+            check_evolution(old, df.schema)
+            fields = [*old, *[f for f in df.schema if f.name not in old.fieldNames()]]
+        seen = Observation(f"append-{uuid.uuid4().hex[:12]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        self.log(table, "Append", seen.get["rows"])
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.path(table)).select(*[f.name for f in fields])
+
+    def _written(self, table: str, rows: DataFrame) -> DataFrame:
+        """The table just written; its schema is known, also where no rows were."""
+        return self.spark.read.schema(rows.schema).parquet(self.path(table)).select(*rows.columns)
+
+    def log(self, table: str, mode: str, written: int, removed: int = 0) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+        values = zip([table, now, mode, written, removed, self.run_date], T.StructType.fromDDL(RUNS_SCHEMA))
+        self.spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in values]).write.mode(
+            "append").parquet(self.path(RUNS))
 
-def written_once(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once: written below the shared root and read from there."""
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    def history(self, table: str | None = None) -> DataFrame:
+        """One row per write: its number in the table (``version``, from 0), the rows it wrote and the rows there after it."""
+        runs = self.spark.read.schema(RUNS_SCHEMA).parquet(self.path(RUNS))
+        writes = Window.partitionBy("table_name").orderBy("written_at")
+        # Whole overwrites start the count anew.
+        runs = (runs if table is None else runs.where(F.col("table_name") == table)).select(
+            "*", (F.row_number().over(writes) - 1).cast("bigint").alias("version"),
+            F.count_if(F.col("mode") == "Overwrite").over(writes).alias("_era"))
+        since = Window.partitionBy("table_name", "_era").orderBy("written_at")
+        return runs.withColumn("table_rows", F.sum(F.col("rows_written") - F.col("rows_removed")).over(since)).drop("_era")

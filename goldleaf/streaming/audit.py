@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from goldleaf.sources.storage import TableStore
+from goldleaf.sources.storage import Layers, written_once
 from goldleaf.streaming.gold import state_partitioning
 
 
@@ -51,32 +51,34 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 class UpsertSink:
-    """foreachBatch sink replacing the rows of the keys a batch updated."""
+    """foreachBatch sink replacing the rows of the keys a batch updated.
 
-    def __init__(self, store: TableStore, table: str, keys: list[str]):
-        self.store, self.table, self.keys = store, table, keys
+    The table is partitioned by day, taken from the column ``time``, and only days
+    that the batch touches are written.  A batch holds the full counts of its keys,
+    so running it again changes nothing.
+    """
+
+    def __init__(self, store: Layers, table: str, keys: list[str], time: str):
+        self.store, self.table, self.keys, self.time = store, table, keys, time
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        store = self.store
-        # The batch is read twice, but its state is worked out once.
-        updated = updated.persist()
-        try:
-            new = updated
-            if store.exists(self.table):
-                current = store.read(self.table)
-                if current.where(F.col("_batch") >= batch_id).limit(1).count():
-                    return
-                new = current.drop("_batch").join(updated.select(*self.keys), self.keys, "left_anti").unionByName(updated)
-            store.replace(new.withColumn("_batch", F.lit(batch_id)), self.table)
-            store.purge(self.table)
-        finally:
-            updated.unpersist()
-
-
-def run_hourly_counts(events: DataFrame, store: TableStore, table: str, checkpoint: str,
+        # The batch is read several times, but its state is worked out once.
+        updated = written_once(updated.withColumn("day", F.to_date(self.time)), "updated-counts")
+        days = [row["day"] for row in updated.select("day").distinct().collect()]
+        if not days:
+            return
+        new, before = updated, 0
+        if self.store.exists(self.table):
+            current = self.store.read(self.table).where(F.col("day").isin(days)).select(*updated.columns)
+            before = current.count()
+            new = current.join(updated.select(*self.keys), self.keys, "left_anti").unionByName(updated)
+        self.store.publish_parts(self.store.check(new, self.table), "day", [], before)
+
+
+def run_hourly_counts(events: DataFrame, store: Layers, table: str, checkpoint: str,
                       state_partitions: int | None = None) -> None:
     with state_partitioning(events.sparkSession, state_partitions):
         q = (hourly_counts(events).writeStream.outputMode("update")
-             .foreachBatch(UpsertSink(store, table, ["data_product", "window_start"]))
+             .foreachBatch(UpsertSink(store, table, ["data_product", "window_start"], "window_start"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()

@@ -12,7 +12,7 @@ from goldleaf.operators import stats
 from goldleaf.operators.contracts import contract_violations
 from goldleaf.operators.schema import SchemaRefused, check_evolution, evolve_schema
 from goldleaf.plans import access, experiments, orders, privacy, quality, sales
-from goldleaf.sources.storage import GateFailed, TableStore, new_workspace
+from goldleaf.sources.storage import GateFailed, Layers, list_files, new_workspace
 from tests.samples import experiment_drops, order_drops
 
 T1 = dt.datetime(2025, 1, 2, 1, 0)
@@ -137,7 +137,7 @@ def test_added_column_is_compatible_but_flagged(spark):
 
 
 def test_failed_gate_keeps_previous_table(spark):
-    store = TableStore(spark, new_workspace(spark, "gate-test"))
+    store = Layers(spark, new_workspace(spark, "gate-test"))
     good = order_drops(spark, [("1", "2025-01-01", "C1", "A", "1", "10", "EUR")])
     store.replace(orders.clean_orders(good), "silver", rules=orders.silver_rules(), min_rows=1)
     bad = order_drops(spark, [("1", "bad", "C1", "A", "0", "10", "EUR")])
@@ -163,42 +163,25 @@ def test_masks(spark):
     assert got == {"C1": ("u***@example.com", "+32 *** *** 789"), "C2": ("***", "***345"), "C3": (None, None)}
 
 
-def test_erasure_leaves_no_file_with_the_subject(spark):
-    drops = order_drops(spark, [("1", "2025-01-01", "C1", "A", "1", "10", "EUR"),
-                                ("2", "2025-01-02", "C2", "A", "1", "5", "EUR")])
-    profiles = spark.createDataFrame(
-        [("C1", "Ann", "ann@x.io", None, "EMEA", dt.date(2020, 1, 1), dt.datetime(2024, 1, 1)),
-         ("C2", "Bob", "bob@x.io", None, "NA", dt.date(2020, 1, 1), dt.datetime(2024, 1, 1))],
-        "customer_id string, customer_name string, customer_email string, customer_phone string, region string, "
-        "signup_date date, updated_at timestamp_ntz")
-    store = TableStore(spark, new_workspace(spark, "erase-test"))
-    privacy.build_layers(store, drops, profiles, dt.datetime(2025, 7, 1))
-    subjects = spark.createDataFrame([(1, "C1")], "request_id long, customer_id string")
-    log = {(r.customer_id, r.table_name): r.rows_deleted for r in privacy.erase_subjects(store, subjects, drops).collect()}
-    assert log == {("C1", "customer_profiles"): 1, ("C1", "bronze_orders"): 1, ("C1", "silver_orders"): 1}
-    assert privacy.stored_ids_remaining(store, ["C1"]) == []
-    assert rows(store.read("gold/sales/daily_revenue"), "order_date") == [("2025-01-02",)]
-    assert store.read("tokens/customer_email").count() == 1
-
-
 def test_bronze_retention_boundary(spark):
     drops = order_drops(spark, [("1", "2025-01-01", "C1", "A", "1", "1", "EUR", "f1", dt.datetime(2025, 5, 31, 9)),
-                                ("2", "2025-01-01", "C1", "A", "1", "1", "EUR", "f2", dt.datetime(2025, 5, 30, 9))])
-    store = TableStore(spark, new_workspace(spark, "retention-test"))
+                                ("2", "2025-01-01", "C1", "A", "1", "1", "EUR", "f2", dt.datetime(2025, 5, 30, 9)),
+                                ("3", "2025-01-01", "C1", "A", "1", "1", "EUR", "f3", None)])
+    store = Layers(spark, new_workspace(spark, "retention-test"))
     store.append(privacy.bronze_orders(drops), "bronze", partition_by=("ingestion_date",))
     kept = privacy.apply_retention(store, "bronze", "ingestion_date", dt.date(2025, 6, 30) - dt.timedelta(days=30),
                                    partition_by=("ingestion_date",))
-    assert rows(kept, "order_id") == [("1",)]
-    from goldleaf.sources.storage import list_files
-    assert not any("2025-05-30" in p for p in list_files(spark, store.table_path("bronze")))
+    # A row without a date hasn't expired.
+    assert rows(kept, "order_id") == [("1",), ("3",)]
+    assert not any("2025-05-30" in p for p in list_files(spark, store.path("bronze")))
 
 
-def test_store_append_evolves_schema_from_the_run_log(spark):
-    store = TableStore(spark, new_workspace(spark, "evolve-test"))
+def test_appends_may_add_columns(spark):
+    store = Layers(spark, new_workspace(spark, "evolve-test"))
     store.append(spark.createDataFrame([("a", dt.date(2025, 1, 1))], "x string, d date"), "t", partition_by=("d",))
     store.append(spark.createDataFrame([("b", "n", dt.date(2025, 4, 1))], "x string, notes string, d date"), "t",
                  partition_by=("d",))
-    got = sorted((r.x, r.notes, r.d) for r in store.read("t").collect())
+    got = sorted((r.x, r.notes, r.d) for r in store.read("t", evolved=True).collect())
     assert got == [("a", None, dt.date(2025, 1, 1)), ("b", "n", dt.date(2025, 4, 1))]
     with pytest.raises(SchemaRefused):
         store.append(spark.createDataFrame([(1, dt.date(2025, 5, 1))], "x int, d date"), "t", partition_by=("d",))

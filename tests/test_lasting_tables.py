@@ -12,7 +12,7 @@ from goldleaf.plans import customers, ingest
 from goldleaf.plans.experiments_sql import DAILY_EXPERIMENT_METRICS_SQL, EXPERIMENTS_SILVER_LATEST_SQL
 from goldleaf.plans.orders_sql import ORDERS_SILVER_LATEST_SQL
 from goldleaf.plans.sales_sql import DAILY_REVENUE_SQL
-from goldleaf.sources.storage import GateFailed, TableStore
+from goldleaf.sources.storage import GateFailed, Layers
 
 DOMAINS = {"sales": ("order_drops", ORDERS_SILVER_LATEST_SQL, DAILY_REVENUE_SQL),
            "research_ops": ("experiment_drops", EXPERIMENTS_SILVER_LATEST_SQL, DAILY_EXPERIMENT_METRICS_SQL)}
@@ -40,10 +40,10 @@ def expected_history(data_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_monthly_runs_share_their_tables(spark, data_root, folder, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+    store = Layers(spark, str(tmp_path))
     got = ingest.product_table_history_job(spark, f"{data_root}/{folder}", store)
     assert sorted(map(tuple, got.collect())) == sorted(expected_history(f"{data_root}/{folder}"))
-    assert TableStore(spark, str(tmp_path)).read("gold/sales/daily_revenue").count() > 0
+    assert Layers(spark, str(tmp_path)).read("gold/sales/daily_revenue").count() > 0
 
 
 def changes(spark, *rows):
@@ -61,7 +61,7 @@ def no_orders(spark):
 
 @pytest.mark.parametrize("newest_first", [False, True])
 def test_profiles_merge_in_any_order(spark, tmp_path, newest_first):
-    store = TableStore(spark, str(tmp_path))
+    store = Layers(spark, str(tmp_path))
     batches = [changes(spark, ("c1", "north", 1), ("c2", "north", 1)), changes(spark, (" C1", "south", 2), ("c3", None, 2))]
     for batch in reversed(batches) if newest_first else batches:
         gold = customers.refresh_customers(store, batch, no_orders(spark))
@@ -72,7 +72,7 @@ def test_profiles_merge_in_any_order(spark, tmp_path, newest_first):
 
 
 def test_failed_customer_gate_keeps_what_was_published(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+    store = Layers(spark, str(tmp_path))
     with pytest.raises(GateFailed):
         customers.refresh_customers(store, changes(spark), no_orders(spark))
     customers.refresh_customers(store, changes(spark, ("c1", "north", 1)), no_orders(spark))

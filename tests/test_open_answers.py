@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.plans import experiments, history, orders, privacy
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import Layers, new_workspace
 
 
 def _as_tuples(df, cols):
@@ -52,7 +52,7 @@ def test_experiments_silver_any(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_tokenize_customers(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    store = TableStore(spark, new_workspace(spark, "tokens"))
+    store = Layers(spark, new_workspace(spark, "tokens"))
     prof = privacy.current_profiles(spark, d).select("customer_id", "customer_email")
     tokens = privacy.tokenize(prof, "customer_email", store, "tokens", "email_token")
     emails = {r.customer_id: r.customer_email for r in prof.collect()}

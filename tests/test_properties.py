@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators import stats
 from goldleaf.plans import orders, privacy
-from goldleaf.sources.storage import TableStore, new_workspace
+from goldleaf.sources.storage import Layers, new_workspace
 from tests.samples import order_drops
 
 # Invented landing values, including the malformed kinds the feed carries.
@@ -85,7 +85,7 @@ def test_histogram_counts_add_up(spark, values, bins):
                 unique_by=lambda r: r[0]))
 def test_tokens_round_trip(spark, rows):
     df = spark.createDataFrame(rows, "customer_id string, customer_email string")
-    store = TableStore(spark, new_workspace(spark, "token-test"))
+    store = Layers(spark, new_workspace(spark, "token-test"))
     tokens = privacy.tokenize(df, "customer_email", store, "tokens", "email_token")
     again = privacy.tokenize(df, "customer_email", store, "tokens", "email_token")
     assert _collect(tokens) == _collect(again)

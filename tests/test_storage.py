@@ -1,4 +1,4 @@
-"""The table store across runs: stores that reopen a root, write in turn, and publish together."""
+"""Layered tables: whole and partial overwrites behind gates, and the table of runs."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators import stats
 from goldleaf.sources.landing import read_landing
-from goldleaf.sources.storage import GateFailed, TableStore, WriteConflict
+from goldleaf.sources.storage import GateFailed, Layers, list_files
 
 
 def table(spark, *values):
@@ -21,61 +21,44 @@ def held(store, name="t"):
     return sorted(r.x for r in store.read(name).collect())
 
 
-def test_append_after_replace_keeps_all_rows_and_logs_its_own_files(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_history_counts_the_rows_of_every_write(spark, tmp_path):
+    store = Layers(spark, str(tmp_path))
     store.append(table(spark, "a", "b").coalesce(1), "t", partition_by=("d",))
     store.replace(store.read("t").where("x = 'a'"), "t", partition_by=("d",))
-    store.append(table(spark, "c").coalesce(1), "t", partition_by=("d",))
+    Layers(spark, str(tmp_path)).append(table(spark, "c").coalesce(1), "t", partition_by=("d",))
     assert held(store) == ["a", "c"]
     log = store.history("t").orderBy("version").collect()
-    assert [(r.version, r.mode, r.rows_written) for r in log] == [(0, "Append", 2), (1, "Overwrite", 1), (2, "Append", 1)]
-    assert log[2].files_written == 1
-
-
-def test_stores_writing_in_turn_lose_nothing(spark, tmp_path):
-    one, two = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
-    one.append(table(spark, "a"), "t")
-    two.append(table(spark, "b"), "t")
-    one.append(table(spark, "c"), "t")
-    assert held(one) == held(two) == ["a", "b", "c"]
-    assert one.history("t").count() == 3
-    two.replace(table(spark, "d"), "t")
-    assert held(one) == ["d"]
-    # A store only deletes what it wrote itself; the rest is listed.
-    assert one.purge("t") and any(p.endswith(".parquet") for p in two.superseded("t"))
-    two.purge("t")
-    assert not any(p.endswith(".parquet") for p in one.superseded("t"))
-    assert held(one) == ["d"]
-
-
-def test_a_version_published_meanwhile_is_not_overwritten(spark, tmp_path):
-    one, two = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
-    one.replace(table(spark, "a"), "t")
-    with pytest.raises(WriteConflict), one.together():
-        one.replace(table(spark, "b"), "t")
-        two.append(table(spark, "c"), "t")
-    assert held(one) == ["a", "c"]
+    assert [(r.version, r.mode, r.rows_written, r.table_rows) for r in log] == [
+        (0, "Append", 2, 2), (1, "Overwrite", 1, 1), (2, "Append", 1, 2)]
+
+
+def test_only_written_partitions_change(spark, tmp_path):
+    store = Layers(spark, str(tmp_path))
+    rows = spark.createDataFrame([("a", "p"), ("b", "q"), ("c", "r")], "x string, part string")
+    store.replace(rows, "t", partition_by=("part",))
+    files = {f for f in list_files(spark, store.path("t")) if "part=r" in f}
+    store.publish_parts(store.check(spark.createDataFrame([("new", "q")], rows.schema), "t"), "part", ["p"], 2)
+    assert held(store) == ["c", "new"]
+    assert files == {f for f in list_files(spark, store.path("t")) if "part=r" in f}
+    assert store.history("t").orderBy("version").collect()[-1].table_rows == 2
+    assert store.partition("t") == "part"
 
 
 def test_empty_partitioned_result_reads_back(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+    store = Layers(spark, str(tmp_path))
     out = store.replace(table(spark, "a").where("false"), "t", partition_by=("d",))
-    assert out.count() == store.read("t").count() == 0
-    assert out.columns == ["x", "d"]
+    assert out.count() == 0 and out.columns == ["x", "d"]
 
 
-def test_tables_replaced_together_stay_as_they_were_if_one_gate_fails(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_checked_rows_are_published_only_when_all_gates_hold(spark, tmp_path):
+    store = Layers(spark, str(tmp_path))
     for name in ("silver", "gold"):
         store.replace(table(spark, "old"), name)
-    with pytest.raises(GateFailed), store.together():
-        store.replace(table(spark, "new"), "silver")
-        store.replace(table(spark, "new"), "gold", rules={"is_old": F.col("x") == "old"})
+    with pytest.raises(GateFailed):
+        silver = store.check(table(spark, "new"), "silver")
+        gold = store.check(silver.rows, "gold", rules={"is_old": F.col("x") == "old"})
+        store.publish(silver), store.publish(gold)
     assert held(store, "silver") == held(store, "gold") == ["old"]
-    with store.together():
-        store.replace(table(spark, "new"), "silver")
-        assert held(store, "silver") == ["old"]
-    assert held(store, "silver") == ["new"]
 
 
 def test_shares_follow_files_added_from_outside(spark, tmp_path):

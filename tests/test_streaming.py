@@ -150,8 +150,8 @@ def test_audit_dedup_across_files(spark, tmp_path):
     def stream():
         return audit.audit_stream(spark, f"{incoming}/*", spark.createDataFrame(first, schema).schema)
 
-    from goldleaf.sources.storage import TableStore
-    store = TableStore(spark, str(tmp_path / "tables"))
+    from goldleaf.sources.storage import Layers
+    store = Layers(spark, str(tmp_path / "tables"))
     audit.run_dedup(stream(), str(tmp_path / "audit"), str(tmp_path / "ck1"), 2)
     audit.run_hourly_counts(stream(), store, "counts", str(tmp_path / "ck2"), 2)
     spark.createDataFrame(later, schema).coalesce(1).write.parquet(f"{incoming}/b")
