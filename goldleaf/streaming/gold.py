@@ -35,7 +35,7 @@ EXPERIMENT_RANK = ["landed", "source_file", "experiment_date", "trial_count", "s
                    "researcher_id", "notes"]
 # Contribution of one survivor to its day, as text so sums stay exact decimals.
 ORDER_MEASURES = ["rev"]
-EXPERIMENT_MEASURES = ["trials", "succ", "dur"]
+EXPERIMENT_MEASURES = ["trials", "succ"]
 
 
 def _state_schema(rank: list[str], measures: list[str]) -> T.StructType:
@@ -111,6 +111,11 @@ def order_rows(stream: DataFrame) -> DataFrame:
 
 
 def experiment_rows(stream: DataFrame) -> DataFrame:
+    """Landing experiment rows keyed and validated.
+
+    Sums are kept per day and duration (``day`` holds both): a duration that is
+    taken back then leaves no rounding error in the day's mean, however large it was.
+    """
     k = parse.std_key("experiment_id")
     d = parse.iso_date("experiment_date")
     t = parse.integer("trial_count")
@@ -119,10 +124,9 @@ def experiment_rows(stream: DataFrame) -> DataFrame:
     return (stream.where(parse.present(k)).select(
         k.alias("key"), F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("landed"),
         "source_file", "experiment_date", "trial_count", "success", "duration_minutes", "researcher_id", "notes",
-        valid.alias("valid"), F.date_format(d, "yyyy-MM-dd").alias("day"),
+        valid.alias("valid"), F.concat_ws(" ", F.date_format(d, "yyyy-MM-dd"), dur.cast("string")).alias("day"),
         t.cast("string").alias("trials"),
-        F.when(parse.flag("success"), t).otherwise(0).cast("string").alias("succ"),
-        F.col("duration_minutes").try_cast("decimal(30,10)").cast("string").alias("dur")))
+        F.when(parse.flag("success"), t).otherwise(0).cast("string").alias("succ")))
 
 
 @contextmanager
@@ -216,13 +220,13 @@ def publish_revenue(state: DataFrame) -> DataFrame:
 
 
 def publish_experiments(state: DataFrame) -> DataFrame:
-    """Research gold's five contract fields from the running sums."""
-    return state.select(
-        F.col("day").alias("experiment_date"),
-        F.col("trials").cast("double").alias("total_trials"),
-        F.col("succ").cast("double").alias("successful_trials"),
-        (F.col("succ").cast("double") / F.col("trials").cast("double")).alias("success_rate"),
-        (F.col("dur") / F.col("n")).cast("double").alias("avg_duration_minutes"))
+    """Research gold's five contract fields from the running sums per day and duration."""
+    minutes = F.substring_index("day", " ", -1).cast("double") * F.col("n")
+    days = state.groupBy(F.substring_index("day", " ", 1).alias("experiment_date")).agg(
+        *[F.sum(c).cast("double").alias(c) for c in ("trials", "succ", "n")], F.sum(minutes).alias("minutes"))
+    return days.select(
+        "experiment_date", F.col("trials").alias("total_trials"), F.col("succ").alias("successful_trials"),
+        (F.col("succ") / F.col("trials")).alias("success_rate"), (F.col("minutes") / F.col("n")).alias("avg_duration_minutes"))
 
 
 def run_gold_stream(rows: DataFrame, rank: list[str], measures: dict[str, str], root: str,
@@ -246,5 +250,5 @@ def experiment_metrics_stream(stream: DataFrame, root: str, checkpoint: str,
                               state_partitions: int | None = None) -> None:
     """Keep research gold under ``root`` equal to the daily metrics over all landed rows."""
     run_gold_stream(experiment_rows(stream), EXPERIMENT_RANK,
-                    {"trials": "bigint", "succ": "bigint", "dur": "decimal(38,10)"}, root, checkpoint,
+                    {"trials": "bigint", "succ": "bigint"}, root, checkpoint,
                     state_partitions)

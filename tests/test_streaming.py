@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.plans import orders, sales
+from goldleaf.plans import experiments, orders, sales
 from goldleaf.sources.landing import ORDER_COLUMNS, read_landing
 from goldleaf.streaming import audit, gold
 from goldleaf.streaming.ingest import ingest_experiments_stream, ingest_orders_stream, landing_stream
@@ -137,6 +137,23 @@ def test_experiment_gold_stream_matches_batch(spark, tmp_path):
     assert rows[0].success_rate == 1.0
 
 
+def test_any_valid_duration_streams_like_the_batch(spark, tmp_path):
+    """Durations of 21 digits and of 12 decimals; one of them is corrected later."""
+    root, ws = str(tmp_path / "in"), str(tmp_path / "ws")
+    header = ["experiment_id", "experiment_date", "trial_count", "success", "duration_minutes", "researcher_id", "notes"]
+    write_csv(root, "landing/e/e1.csv", header, [
+        ("E1", "2025-01-01", "1", "true", "123456789012345678901", "R", ""), ("E2", "2025-01-01", "1", "true", "0.123456789012", "R", ""),
+        ("E3", "2025-01-02", "3", "", "999999999999999999999", "R", ""), ("E4", "2025-01-02", "1", "true", "1" * 45, "R", ""),
+        ("E5", "2025-01-03", "1", "true", "NaN", "R", "")], dt.datetime(2025, 1, 2, 1))
+    write_csv(root, "landing/e/e2.csv", header, [
+        ("E1", "2025-01-01", "1", "true", "2.5", "R", ""), ("E4", "2025-01-02", "1", "true", "-1", "R", "")], dt.datetime(2025, 1, 3, 1))
+    gold.experiment_metrics_stream(landing_stream(spark, f"{root}/landing/e", root, header, 1), f"{ws}/gold", f"{ws}/ck", 2)
+    landed = read_landing(spark, f"{root}/landing/e", root, [header])
+    want = experiments.daily_experiment_metrics(experiments.clean_experiments(landed))
+    assert_same_rows(gold.read_gold(spark, f"{ws}/gold", gold.publish_experiments).toPandas(), want.toPandas())
+    assert want.count() == 2
+
+
 def test_audit_dedup_across_files(spark, tmp_path):
     schema = "access_id long, ts timestamp_ntz, user string, data_product string, outcome string, " \
              "pii_fields_accessed array<string>"
