@@ -30,3 +30,31 @@ def compare_versions(old: DataFrame, new: DataFrame, keys: list[str], columns: l
     return (j.select(*keys, change.alias("change"),
                      F.when(change == "changed", diff).otherwise(empty).alias("changed_columns"))
             .where(F.col("change").isNotNull()))
+
+
+def bucket_digests(df: DataFrame, keys: list[str], columns: list[str], buckets: int) -> DataFrame:
+    """One row per bucket of keys with a digest of all its rows that their order doesn't change."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket")
+    # Nulls leave a hash as it is, so each column says whether it has a value.
+    values = [v for c in [*keys, *columns] for v in (F.col(c), F.col(c).isNull())]
+    row = F.xxhash64(*values)
+    return df.select(bucket, row.alias("row"), F.xxhash64(F.lit(1), row).cast("decimal(38,0)").alias("other")).groupBy("bucket").agg(
+        F.struct(F.count(F.lit(1)), F.bit_xor("row"), F.sum("other")).alias("digest"))
+
+
+def differing_buckets(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str], buckets: int) -> list[int]:
+    """Buckets whose rows differ; at most ``buckets`` numbers."""
+    both = bucket_digests(old, keys, columns, buckets).join(
+        bucket_digests(new, keys, columns, buckets).withColumnRenamed("digest", "other"), "bucket", "full_outer")
+    return [row["bucket"] for row in both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("bucket").collect()]
+
+
+def compare_by_digest(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str], buckets: int = 4096) -> DataFrame:
+    """``compare_versions`` for tables that mostly agree.
+
+    Both sides are first reduced to a digest per bucket of keys, and only rows of
+    buckets that differ are shuffled and joined.  Reads both sides twice.
+    """
+    differing = differing_buckets(old, new, keys, columns, buckets)
+    inside = F.pmod(F.xxhash64(*keys), F.lit(buckets)).isin(differing)
+    return compare_versions(old.where(inside), new.where(inside), keys, columns)

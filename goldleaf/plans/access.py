@@ -76,6 +76,34 @@ def pii_access_alerts(log: DataFrame, zone: str = ALERT_ZONE, factor: float = VO
     return flagged.select("access_id", "user", "ts", F.explode(alerts).alias("alert"))
 
 
+def pii_access_sessions(log: DataFrame, pause_minutes: int = 30, factor: float = VOLUME_FACTOR, days: int = VOLUME_DAYS) -> DataFrame:
+    """Each user's personal-data accesses in sessions, which end with a pause of more than ``pause_minutes``.
+
+    A session is a ``burst`` if it read more than ``factor`` times the mean of the user's
+    sessions begun in the ``days`` days before.  Sessions are first found within each hour
+    of a user and then joined across hours, so a busy account is spread over many tasks.
+    """
+    events = distinct_events(log.where(has_pii())).withColumn("hour", F.date_trunc("hour", "ts"))
+    # A pause of exactly that length keeps a session going.
+    window = F.session_window("ts", f"{pause_minutes} minutes")
+    parts = events.groupBy("user", "hour", window).agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("events"),
+        F.collect_set("data_product").alias("products"), F.count_if(F.col("outcome").isin("failed", "denied")).alias("refused"),
+        F.coalesce(F.sum("rows_accessed"), F.lit(0)).alias("rows"))
+    own = Window.partitionBy("user").orderBy("start")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("end").over(own), F.col("start"))
+    numbered = parts.withColumn("begins", F.coalesce(pause > pause_minutes * 60_000_000, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("begins").over(own))
+    sessions = numbered.groupBy("user", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("products")))).cast("bigint").alias("data_products"),
+        F.sum("refused").alias("refused"), F.sum("rows").alias("rows_accessed"))
+    moment = F.timestamp_diff("MICROSECOND", ntz_literal(dt.date(1970, 1, 1)), F.col("session_start"))
+    before = Window.partitionBy("user").orderBy(moment).rangeBetween(-days * 86_400_000_000, -1)
+    mean = F.avg("rows_accessed").over(before)
+    return sessions.withColumn("burst", F.coalesce((mean > 0) & (F.col("rows_accessed") > factor * mean), F.lit(False))).drop("session")
+
+
 def stale_grants(grants: DataFrame, log: DataFrame, at: dt.datetime) -> DataFrame:
     """Grants to review: unused 90 days, expired, or over the temporary/emergency caps."""
     at_c = ntz_literal(at)
@@ -172,3 +200,7 @@ def approx_distinct_ips_job(spark, data_dir):
 def access_without_grant_job(spark, data_dir):
     return accesses_without_grant(read_source(spark, data_dir, "access_log"),
                                   read_source(spark, data_dir, "access_grants"))
+
+
+def pii_access_sessions_job(spark, data_dir):
+    return pii_access_sessions(read_log(spark, data_dir))

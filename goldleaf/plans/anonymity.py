@@ -24,7 +24,7 @@ CUT_BY = ["signup", "orders"]
 
 
 def starting_groups(counts: DataFrame, k: int) -> DataFrame:
-    """region -> group: regions below ``k`` people share one, filled up by the smallest others until it holds ``k``.
+    """of (a region) -> group: regions below ``k`` people share one, filled up by the smallest others until it holds ``k``.
 
     Works on one row per region.
     """
@@ -34,7 +34,7 @@ def starting_groups(counts: DataFrame, k: int) -> DataFrame:
     small = F.min("people").over(Window.partitionBy(F.lit(1))) < k
     # Regions are taken by size, so those below k come first.
     pooled = small & ((F.col("people") < k) | (before < k))
-    return regions.select("region", F.when(pooled, "*").otherwise(F.concat(F.lit("="), F.coalesce("region", F.lit("")),
+    return regions.select(F.col("region").alias("of"), F.when(pooled, "*").otherwise(F.concat(F.lit("="), F.coalesce("region", F.lit("")),
                                                                           F.col("region").isNull().cast("string"))).alias("group"))
 
 
@@ -68,10 +68,8 @@ def anonymous_groups(customers: DataFrame, k: int = MIN_PEOPLE) -> DataFrame:
     counts = written_once(customers.groupBy("region", F.datediff("signup_date", epoch).cast("bigint").alias("signup"),
                                             F.col("total_orders").alias("orders")).agg(
         F.count(F.lit(1)).alias("people"), F.sum("total_revenue").cast("decimal(38,2)").alias("revenue")), "people")
-    groups = starting_groups(counts, k)
-    same = counts["region"].eqNullSafe(groups["region"])
-    open_ = written_once(counts.join(groups, same).select(
-        "group", F.when(F.col("group") != "*", counts["region"]).otherwise("*").alias("region"), *CUT_BY, "people", "revenue"), "groups")
+    open_ = written_once(counts.join(starting_groups(counts, k), F.col("region").eqNullSafe(F.col("of"))).select(
+        "group", F.when(F.col("group") != "*", F.col("region")).otherwise("*").alias("region"), *CUT_BY, "people", "revenue"), "groups")
     done = []
     while True:
         cut = written_once(open_.join(best_cuts(open_, k), "group", "left"), "cut-groups")

@@ -9,7 +9,7 @@ the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions import parse
@@ -86,6 +86,35 @@ def top_customers_by_region(silver: DataFrame, profiles: DataFrame, k: int = 3)
                          F.col("revenue").cast("decimal(31,2)").alias("revenue"), "orders")
 
 
+DESCRIBING = ["customer_name", "customer_email", "customer_phone", "region"]
+
+
+def customer_history(profiles: DataFrame, silver: DataFrame) -> DataFrame:
+    """Every version of each customer's profile, when it was valid, and the orders placed under it.
+
+    A change record begins a version if it differs from the one before in what it says
+    of the customer.  Orders count by their date (midnight), those before the first
+    version in that one.  They are reduced to a row per customer and day before they
+    meet the versions, however many one customer has.
+    """
+    keyed = profiles.withColumn("customer_id", parse.std_key("customer_id")).select("customer_id", "updated_at", *DESCRIBING)
+    records = dedupe_latest(keyed, ["customer_id", "updated_at"], DESCRIBING)
+    own = Window.partitionBy("customer_id").orderBy("updated_at")
+    said = F.struct(*DESCRIBING)
+    records = records.withColumn("before", F.lag(said).over(own)).withColumn("place", F.row_number().over(own))
+    versions = records.where((F.col("place") == 1) | ~said.eqNullSafe(F.col("before"))).select(
+        "customer_id", F.row_number().over(own).alias("version"), *DESCRIBING, F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(own).alias("valid_to"))
+    days = silver.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("orders"), F.sum(line_revenue()).alias("revenue"))
+    at = F.col("order_date").cast("timestamp_ntz")
+    under = ((F.col("version") == 1) | (at >= F.col("valid_from"))) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    sold = versions.select("customer_id", "version", "valid_from", "valid_to").join(days, "customer_id").where(under).groupBy(
+        "customer_id", "version").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    return versions.join(sold, ["customer_id", "version"], "left").select(
+        *versions.columns, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(31,2)").alias("revenue"))
+
+
 def check_profiles(store: Layers, changes: DataFrame, min_rows: int = 0) -> Checked:
     """Change records merged into the store's current profiles, after their gate."""
     current = store.read(PROFILES) if store.exists(PROFILES) else None
@@ -133,6 +162,10 @@ def customers_product_refresh_job(spark, data_dir, store=None):
                              read_profiles(spark, data_dir), silver_of(spark, data_dir))
 
 
+def customer_history_job(spark, data_dir):
+    return customer_history(read_profiles(spark, data_dir), silver_of(spark, data_dir))
+
+
 def orders_with_customers_job(spark, data_dir):
     return orders_with_customers(silver_of(spark, data_dir), read_profiles(spark, data_dir))
 

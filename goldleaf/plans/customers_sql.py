@@ -124,3 +124,24 @@ PII_LAYER_AUDIT_SQL = "WITH v AS (" + " UNION ALL ".join(
 ) + """)
 SELECT k.*, coalesce(c.pii, false) AS declared, rows_matched > 0 AND (layer = 'gold' OR NOT coalesce(c.pii, false)) AS violation
 FROM k LEFT JOIN product_catalog c ON c.product = k.product"""
+
+CUSTOMER_HISTORY_SQL = """
+WITH records AS (
+  SELECT upper(trim(customer_id, ' ')) AS customer_id, updated_at, customer_name, customer_email, customer_phone, region
+  FROM customer_profiles QUALIFY row_number() OVER (PARTITION BY upper(trim(customer_id, ' ')), updated_at
+    ORDER BY customer_name DESC NULLS LAST, customer_email DESC NULLS LAST, customer_phone DESC NULLS LAST,
+             region DESC NULLS LAST) = 1),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR (customer_name IS DISTINCT FROM lag(customer_name) OVER w)
+      OR (customer_email IS DISTINCT FROM lag(customer_email) OVER w)
+      OR (customer_phone IS DISTINCT FROM lag(customer_phone) OVER w) OR (region IS DISTINCT FROM lag(region) OVER w) AS is_new
+  FROM records WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)),
+versions AS (
+  SELECT customer_id, row_number() OVER w AS version, customer_name, customer_email, customer_phone, region,
+    updated_at AS valid_from, lead(updated_at) OVER w AS valid_to
+  FROM changes WHERE is_new WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)),
+silver AS ({silver})
+SELECT v.*, count(s.order_id) AS orders, coalesce(sum(s.quantity * s.unit_price), 0) AS revenue
+FROM versions v LEFT JOIN silver s ON s.customer_id = v.customer_id
+  AND (v.version = 1 OR s.order_date >= v.valid_from) AND (v.valid_to IS NULL OR s.order_date < v.valid_to)
+GROUP BY ALL""".format(silver=ORDERS_SILVER_LATEST_SQL)

@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from goldleaf.functions import parse
+from goldleaf.operators.compare import compare_versions
 from goldleaf.operators.dedupe import dedupe_latest
+from goldleaf.operators.stats import top_k_per_group
 from goldleaf.plans.orders import (RAW_FIELDS, clean_orders, is_valid, keyed_drops, line_revenue, read_drops,
                                     typed_orders)
 from goldleaf.plans.sales import sample_by_key
@@ -96,6 +99,45 @@ def accuracy_vs_source(source: DataFrame, target: DataFrame, key: str, columns:
         F.try_divide(F.col("matched").cast("double"), F.col("sampled_keys").cast("double")).alias("match_rate"))
 
 
+def source_differences(silver: DataFrame, source: DataFrame) -> DataFrame:
+    """Orders on which silver and the source system disagree: ``missing`` in silver, ``unknown`` to the source, or ``changed``.
+
+    ``source`` is in silver's columns (see ``source_record``); its texts are cleaned like silver's.
+    """
+    cleaned = source.withColumns({"customer_id": parse.std_key("customer_id"), "currency": parse.std_key("currency"),
+                                  "product": F.trim("product")})
+    found = compare_versions(silver, cleaned, ["order_id"], SOURCE_COMPARED)
+    name = F.when(F.col("change") == "added", "missing").when(F.col("change") == "removed", "unknown").otherwise("changed")
+    return found.select("order_id", name.alias("difference"), "changed_columns")
+
+
+def wilson_bound(matching: Column, n: Column, side: int, z: float = 1.96) -> Column:
+    """Lower (``side`` -1) or upper (1) end of the Wilson score interval for a share."""
+    share = matching / n
+    half = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+    return (share + z * z / (2 * n) + side * half) / (1 + z * z / n)
+
+
+def accuracy_by_product(silver: DataFrame, differences: DataFrame, sample: int = 1000, target: float = 0.999) -> DataFrame:
+    """Share of silver orders per product that agree with the source, from a sample with error bounds.
+
+    The sample of a product is its ``sample`` orders with the smallest SHA-256 of their
+    id: the same on every run, and every task passes on no more than that many.
+    """
+    digests = silver.select("product", "order_id", F.sha2("order_id", 256).alias("digest"))
+    sampled = top_k_per_group(digests, ["product"], [F.col("digest")], sample)
+    wrong = differences.select("order_id", F.lit(True).alias("wrong"))
+    judged = sampled.join(wrong, "order_id", "left").select("product", F.lit(0).alias("orders"), F.lit(1).alias("sampled"),
+                                                            F.col("wrong").isNull().cast("int").alias("matching"))
+    counts = digests.groupBy("product").agg(F.count(F.lit(1)).alias("orders")).select(
+        "product", "orders", F.lit(0).alias("sampled"), F.lit(0).alias("matching"))
+    totals = counts.unionByName(judged).groupBy("product").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("orders", "sampled", "matching")])
+    share = F.col("matching") / F.col("sampled")
+    whole = F.col("sampled") == F.col("orders")
+    low, high = (F.when(whole, share).otherwise(wilson_bound(F.col("matching"), F.col("sampled"), side)) for side in (-1, 1))
+    return totals.select("*", share.alias("accuracy"), low.alias("low"), high.alias("high"), (high < target).alias("below_target"))
+
+
 def late_revenue_restatement_job(spark, data_dir):
     return late_revenue_restatement(read_drops(spark, data_dir))
 
@@ -111,3 +153,14 @@ def silver_accuracy_check_job(spark, data_dir, fraction=0.1):
     """Silver orders against an extract of the shop system, on a repeatable 10% key sample."""
     source = source_record(read_source(spark, data_dir, "source_orders"))
     return accuracy_vs_source(source, clean_orders(read_drops(spark, data_dir)), "order_id", SOURCE_COMPARED, fraction)
+
+
+def orders_source_differences_job(spark, data_dir):
+    """Every order on which silver and the extract of the shop system disagree."""
+    return source_differences(clean_orders(read_drops(spark, data_dir)), source_record(read_source(spark, data_dir, "source_orders")))
+
+
+def accuracy_by_product_job(spark, data_dir):
+    """Accuracy of silver orders per product against the shop system, from up to 1,000 orders of each."""
+    silver = written_once(clean_orders(read_drops(spark, data_dir)), "judged-orders")
+    return accuracy_by_product(silver, source_differences(silver, source_record(read_source(spark, data_dir, "source_orders"))))

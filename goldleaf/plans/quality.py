@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions import parse
 from goldleaf.operators import stats
-from goldleaf.operators.compare import compare_versions
+from goldleaf.operators.compare import compare_by_digest, compare_versions
 from goldleaf.operators.contracts import contract_violations
 from goldleaf.plans import experiments, orders
 from goldleaf.plans.orders import RAW_FIELDS, order_survivors
@@ -275,6 +275,14 @@ def compare_silver_versions_job(spark, data_dir, at=dt.datetime(2025, 4, 1)):
                             SILVER_COMPARED)
 
 
+def orders_changed_since_job(spark, data_dir, at=dt.datetime(2025, 6, 28)):
+    """What the last deliveries changed in silver: only key buckets that differ from the state at ``at`` are joined."""
+    drops = orders.read_drops(spark, data_dir)
+    old = written_once(orders.orders_as_of(drops, at), "old-orders")
+    new = written_once(orders.clean_orders(drops), "new-orders")
+    return compare_by_digest(old, new, ["order_id"], SILVER_COMPARED)
+
+
 def experiments_gold_violations_job(spark, data_dir):
     gold = experiments.daily_experiment_metrics(experiments.silver_of(spark, data_dir))
     return contract_violations(gold, experiments.experiments_gold_contract(), ["experiment_date"])

@@ -175,3 +175,5 @@ rws AS (
   UNION ALL SELECT 'min_rows', 1, CASE WHEN n >= 1 THEN 0 ELSE 1 END FROM t
 )
 SELECT rule, rows_checked, rows_failed, rows_failed = 0 AS passed FROM r"""
+
+ORDERS_CHANGED_SINCE_SQL = COMPARE_SILVER_VERSIONS_SQL.replace("2025-04-01", "2025-06-28")

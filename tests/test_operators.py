@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from goldleaf.operators import stats
-from goldleaf.operators.compare import compare_rows, compare_versions
+from goldleaf.operators.compare import compare_by_digest, compare_rows, compare_versions, differing_buckets
 from goldleaf.operators.contracts import conform_to_contract
 from goldleaf.operators.dedupe import dedupe_latest, first_per_group
 from goldleaf.operators.schema import cast_columns
@@ -79,3 +79,14 @@ def test_revenue_by_and_sql_over_views(spark):
         [("EUR", 20.0), ("USD", 5.0)]
     out = query_tables(spark, "SELECT count(*) AS n FROM s WHERE currency = 'USD'", s=silver)
     assert out.first().n == 1
+
+
+def test_only_buckets_that_differ_are_compared(spark):
+    old = spark.range(1000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN id END AS x", "CASE WHEN id % 3 = 0 THEN id END AS y")
+    # A value that moves to the next column changes the digest.
+    new = old.where("id <> 7").selectExpr("id", "if(id = 8, null, x) AS x", "if(id = 8, x, y) AS y").unionByName(
+        spark.sql("SELECT 2000L AS id, 1L AS x, 1L AS y")).repartition(5)
+    got = sorted((r.id, r.change, r.changed_columns) for r in compare_by_digest(old, new, ["id"], ["x", "y"], 64).collect())
+    assert got == [(7, "removed", []), (8, "changed", ["x", "y"]), (2000, "added", [])]
+    assert 1 <= len(differing_buckets(old, new, ["id"], ["x", "y"], 64)) <= 3
+    assert differing_buckets(old, old.repartition(3), ["id"], ["x", "y"], 64) == []
