@@ -19,7 +19,8 @@ from goldleaf.sources.tables import read_source
 
 WINDOW = 13
 # Benchmark text that one dictionary may hold; a larger benchmark is searched in parts.
-MAX_DICTIONARY_BYTES = 16 << 20
+# A dictionary takes about 150 times as much memory as its text: some 300 MB.
+MAX_DICTIONARY_BYTES = 2 << 20
 
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32
               for c in range(256))

@@ -171,13 +171,13 @@ def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None) -> Dat
     """Weigh every document and draw the ones to keep.
 
     Returns doc_id, log_weight and kept, one row per input row.  ``keep`` is the
-    number to draw; without it, as many are drawn as have a weight on the target
-    side of the cut.  The noise comes from the id, so runs agree and repeated
+    number to draw, or all if there are fewer; without it, as many are drawn as have a
+    weight on the target side of the cut.  The noise comes from the id, so runs agree and repeated
     rows share their fate; rows that tie at the last place all stay.  Null and
     empty texts weigh 0.  Without labels of both kinds everything is kept.
     """
     weighed, cut = weigh_documents(docs, labels)
-    keep = weighed.where(F.col("log_weight") >= cut).count() if keep is None else keep
+    keep = weighed.where(F.col("log_weight") >= cut).count() if keep is None else min(keep, weighed.count())
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), "doc_id"), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = weighed.withColumn("key", F.col("log_weight") - TEMPERATURE * F.log(-F.log(uniform)))
     last = kth_largest(drawn, "key", keep) if keep > 0 else np.inf

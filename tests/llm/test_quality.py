@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from goldleaf.llm.host_rules import judge_documents, prior_strength
-from goldleaf.llm.importance import best_cut, kth_largest, log_ratios, resample
+from goldleaf.llm.importance import (BY_CHANCE, LEAST_ERRORS, MIN_FACTOR, PRIOR, STEEPNESS, TEMPERATURE, best_cut, buckets,
+                                     kth_largest, log_ratios, resample)
 
 from .conftest import by_id
 
@@ -137,3 +139,30 @@ def test_cut_and_ratios(spark):
     counts = spark.createDataFrame([(0, 1000, 500), (1, 1000, 0), (2, 1000, 510)], "bucket long, raw long, target long")
     (only,) = log_ratios(counts).collect()
     assert only["bucket"] == 1 and only["ratio"] < -5
+
+
+def test_weights_and_draw_match_plain_python(docs, spark, texts, no_docs):
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int")
+    held = [set(buckets((t or "").encode()).tolist()) for t in texts]
+    raw, target = Counter(), Counter()
+    for i, own in enumerate(held):
+        raw.update(own)
+        target.update(own if i % 2 else ())
+    share = sum(target.values()) / sum(raw.values())
+    half = max(LEAST_ERRORS, math.sqrt(2 * math.log(max(sum(n * share >= 5 for n in raw.values()) / BY_CHANCE, 1))))
+
+    def ratio(bucket):
+        expected = raw[bucket] * share
+        value = math.log((target[bucket] + PRIOR) / (expected + PRIOR))
+        evidence = (abs(target[bucket] - expected) / math.sqrt(expected + 1) / half) ** STEEPNESS
+        return value * evidence / (evidence + 1) if abs(value) > math.log(MIN_FACTOR) else 0
+
+    noise = {r.doc_id: -math.log(-math.log(((r.h % (1 << 64) >> 11) + 0.5) / (1 << 53)))
+             for r in docs.select("doc_id", F.xxhash64(F.lit("gumbel"), "doc_id").alias("h")).collect()}
+    weights = {i: sum(map(ratio, own)) for i, own in enumerate(held)}
+    first = sorted(weights, key=lambda i: -weights[i] - TEMPERATURE * noise[i])
+    for keep in (7, len(texts) + 20):
+        got = by_id(resample(docs, labels, keep=keep))
+        assert all(row["log_weight"] == pytest.approx(weights[i], abs=1e-9) for i, row in got.items())
+        assert {i for i, row in got.items() if row["kept"]} == set(first[:keep])
+    assert resample(no_docs, labels, keep=5).collect() == []
