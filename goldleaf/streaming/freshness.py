@@ -20,12 +20,14 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from goldleaf.functions.timezones import ntz_literal
 from goldleaf.plans.sla import P1_LATE_HOURS, gap_products, gold_commits
-from goldleaf.streaming.gold import state_partitioning
+from goldleaf.session import RECOMMENDED_CONF
+from goldleaf.streaming.gold import session_settings, state_partitioning
 
 EVENTS = ["product", "last_update", "severity", "raised_at", "raised", "change"]
 EVENTS_SCHEMA = "product string, last_update long, severity string, raised_at long, raised boolean, change long"
 TABLE_SCHEMA = ("product string, last_update timestamp_ntz, raised_at timestamp_ntz, severity string, raised boolean, "
                 "change long")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 NEVER = 1 << 62
 
 
@@ -127,7 +129,9 @@ def start_alarms(commits: DataFrame, catalog: DataFrame, path: str, checkpoint:
     without it, it goes on and looks at the clock every minute.
     """
     trigger = {"processingTime": "1 minute"} if at is None else {"availableNow": True}
-    with state_partitioning(commits.sparkSession, state_partitions):
+    # State with timers needs this store, whatever the session uses.
+    store = {STATE_STORE: RECOMMENDED_CONF[STATE_STORE]}
+    with session_settings(commits.sparkSession, store), state_partitioning(commits.sparkSession, state_partitions):
         return alarm_events(commits, catalog, at).writeStream.format("parquet").outputMode("append").option(
             "path", path).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

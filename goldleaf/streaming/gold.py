@@ -129,6 +129,19 @@ def experiment_rows(stream: DataFrame) -> DataFrame:
         F.when(parse.flag("success"), t).otherwise(0).cast("string").alias("succ")))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Settings that hold for queries started inside the block; a started query keeps them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def state_partitioning(spark: SparkSession, partitions: int | None):
     """Number of state partitions for a query started inside the block.
@@ -137,15 +150,8 @@ def state_partitioning(spark: SparkSession, partitions: int | None):
     when its checkpoint is created and keeps it across restarts; size it to
     the cluster (state per partition) rather than to one batch.
     """
-    if not partitions:
-        yield
-        return
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
         yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 class DayStateSink:
