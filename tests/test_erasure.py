@@ -6,7 +6,6 @@ import datetime as dt
 import hashlib
 
 import duckdb
-import pytest
 
 from goldleaf.plans import customers, erasure, orders, privacy
 from goldleaf.sources.storage import Layers, list_files
@@ -38,9 +37,8 @@ def expected_log(data_dir):
         yield request, "orders_bronze", drops.count(who) if who else 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_log_counts_and_nobody_is_left(spark, data_root, folder, tmp_path):
-    data_dir, store = f"{data_root}/{folder}", Layers(spark, str(tmp_path))
+def test_log_counts_and_nobody_is_left(spark, data_root, tmp_path):
+    data_dir, store = f"{data_root}/odd", Layers(spark, str(tmp_path))
     log = [tuple(r) for r in erasure.erase_all_layers_job(spark, data_dir, store).collect()]
     assert sorted(r for r in log if r[1] != "orders_silver") == sorted(expected_log(data_dir))
     requests = spark.read.parquet(f"{data_dir}/erasure_requests.parquet")

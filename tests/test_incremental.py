@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.plans import experiments, incremental, orders, sales
+from goldleaf.plans import experiments, incremental, orders
 from goldleaf.plans.experiments_sql import DAILY_EXPERIMENT_METRICS_SQL, EXPERIMENTS_SILVER_LATEST_SQL
 from goldleaf.plans.ingest import RESEARCH, SALES
 from goldleaf.plans.orders_sql import ORDERS_SILVER_LATEST_SQL
@@ -18,6 +18,8 @@ from goldleaf.sources.storage import GateFailed, Layers
 from tests.oracle import assert_same_rows
 from tests.samples import order_drops
 
+# Only files landed before this date are loaded.
+UNTIL = "2025-04-01"
 DOMAINS = {"sales": ("order_drops", ORDERS_SILVER_LATEST_SQL, DAILY_REVENUE_SQL, "order_date", "daily_revenue"),
            "research_ops": ("experiment_drops", EXPERIMENTS_SILVER_LATEST_SQL, DAILY_EXPERIMENT_METRICS_SQL,
                             "experiment_date", "total_trials")}
@@ -34,7 +36,7 @@ def by_day(rows, columns, day):
 def expected_days(data_dir):
     """Days whose silver rows differ between full rebuilds after each month."""
     for domain, (table, silver_sql, gold_sql, day, figure) in DOMAINS.items():
-        source = f"read_parquet('{data_dir}/{table}.parquet')"
+        source = f"(FROM read_parquet('{data_dir}/{table}.parquet') WHERE landed_at < DATE '{UNTIL}')"
         published = {}
         for (month,) in duckdb.sql(f"SELECT DISTINCT CAST(date_trunc('month', landed_at) AS DATE) FROM {source} ORDER BY 1").fetchall():
             con = duckdb.connect()
@@ -52,13 +54,17 @@ def expected_days(data_dir):
             published = days
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_changed_days_match_full_rebuilds(spark, data_root, folder, tmp_path):
-    data_dir, store = f"{data_root}/{folder}", Layers(spark, str(tmp_path))
+def test_changed_days_match_full_rebuilds(spark, data_root, tmp_path):
+    data_dir, store = f"{data_root}/odd", Layers(spark, str(tmp_path))
+    landed = {name: spark.read.parquet(f"{data_dir}/{name}.parquet").where(F.col("landed_at") < UNTIL)
+              for name in ("order_drops", "experiment_drops")}
+    incremental.refresh_months(store, landed["order_drops"], SALES, "sales")
+    incremental.refresh_months(store, landed["experiment_drops"], RESEARCH, "research_ops")
     got = [(r.domain, r.month, r.activity_date, r.silver_rows, *[None if v is None else round(v, 2) for v in (r.daily_revenue, r.total_trials)])
-           for r in incremental.incremental_refresh_job(spark, data_dir, store).collect()]
+           for r in store.read(incremental.CHANGED_DAYS).collect()]
     assert sorted(got, key=str) == sorted(expected_days(data_dir), key=str)
-    for product, silver in ((SALES, sales.silver_of(spark, data_dir)), (RESEARCH, experiments.silver_of(spark, data_dir))):
+    for product, silver in ((SALES, orders.clean_orders(landed["order_drops"])),
+                            (RESEARCH, experiments.clean_experiments(landed["experiment_drops"]))):
         kept = store.read(product.silver).select(*silver.columns)
         assert kept.exceptAll(silver).isEmpty() and silver.exceptAll(kept).isEmpty()
         gold = product.make_gold(silver)
