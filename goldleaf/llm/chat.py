@@ -47,7 +47,7 @@ def fold_events(events: DataFrame) -> DataFrame:
                            F.coalesce("text", F.lit("")).alias("text")).distinct()
     up_to_here = Window.partitionBy("conv_id").orderBy("message").rangeBetween(Window.unboundedPreceding, 0)
     restart = F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).over(up_to_here)
-    # Messages are put together one by one, so a long conversation is spread over many tasks here.
+    # The window brings the events of a conversation, however long, into one task in order of their messages.
     grouped = events.withColumn("restart", restart).groupBy("conv_id", "message").agg(
         F.max(F.when(F.col("kind") != "delta", F.col("seq"))).alias("written"), F.max("seq").alias("last"),
         F.max("restart").alias("restart"), F.sort_array(F.collect_list(F.struct("seq", "role", "text"))).alias("events"))
