@@ -9,6 +9,7 @@ what it has found.  Text without anchors is never looked at again.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable
 
@@ -21,16 +22,43 @@ from goldleaf.sources.tables import read_source
 
 Span = tuple[int, int]
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "account", "login", "secret")
+KINDS = (*BASE_KINDS, "account", "login", "secret", "social", "ipv6")
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Words that announce an account number or a secret, and what follows them.
-ACCOUNT_CUES = ("iban", "IBAN", "Iban")
-ACCOUNT = re.compile(r"[ :]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+# Lengths of international bank account numbers by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15,
+    "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19,
+    "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,28}")
+
+
+def cased(*phrases: str) -> list[str]:
+    """Phrases as they are written within a sentence, at its start, in titles and in capitals."""
+    return [form(phrase) for phrase in phrases for form in (str.lower, str.capitalize, str.title, str.upper)]
+
+
+# Words that announce an account number, and what follows them.
+ACCOUNT_CUES = cased("account number", "account no", "acct no", "account #", "acct #")
+ACCOUNT = re.compile(r"\.?(?: is)?[ :#]{0,3}([0-9](?:[ -]?[0-9]){5,16})(?![A-Za-z0-9])")
+# Social security numbers, found by their first hyphen: no part is all zeros, and some areas were never given out.
+SOCIAL = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![A-Za-z0-9]|-[0-9])")
+SOCIAL_CUES = [*cased("ssn", "social security number", "social security no"), "Social Security number"]
+SOCIAL_PLAIN = re.compile(r"\.?(?: is)?[ :#]{0,3}"
+                          r"((?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4})(?![A-Za-z0-9])")
+# Longest form of an IPv6 address: eight groups of four digits, the last two perhaps an IPv4 address.
+IPV6_LENGTH = 45
+IPV6_CHARACTERS = frozenset("0123456789abcdefABCDEF:.")
+# Words that announce a secret, and what follows them.
 SECRET_CUES = ("password", "Password", "PASSWORD", "passwd", "secret", "Secret", "SECRET", "token", "Token", "TOKEN",
                "api_key", "API_KEY", "apikey", "api-key")
 SECRET = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9_+/=.~-]{8,})")
@@ -85,6 +113,51 @@ def phone(text: str, at: int, done: int) -> Parsed:
     return (at, found.end(), 8 <= len(digits_in(found[0])) <= 15) if found else None
 
 
+def iban(text: str, at: int, done: int) -> Parsed:
+    """An international account number whose check digits hold, its length given by its country."""
+    found = IBAN.match(text, at)
+    if not found or at > 0 and text[at - 1].isalnum():
+        return None
+    end, left = at, IBAN_LENGTHS[text[at:at + 2]]
+    while left and end < found.end():
+        left -= text[end] != " "
+        end += 1
+    if left or text[end:end + 1].isalnum():
+        return None
+    number = text[at:end].replace(" ", "")
+    digits = "".join(str(int(c, 36)) for c in number[4:] + number[:4])
+    return (at, end, True) if int(digits) % 97 == 1 else None
+
+
+def social(text: str, at: int, done: int) -> Parsed:
+    start = at - 3
+    if start < done or start > 0 and (text[start - 1].isalnum() or text[start - 1] in "-+."):
+        return None
+    found = SOCIAL.match(text, start)
+    return (start, found.end(), True) if found else None
+
+
+def ipv6(text: str, at: int, done: int) -> Parsed:
+    """An address of at least three groups around a colon; shorter ones are mostly code or times."""
+    start, end = at, at + 1
+    while start > done and at - start <= IPV6_LENGTH and text[start - 1] in IPV6_CHARACTERS:
+        start -= 1
+    while end < len(text) and end - at <= IPV6_LENGTH and text[end] in IPV6_CHARACTERS:
+        end += 1
+    if start > 0 and text[start - 1].isalnum() or text[end:end + 1].isalnum():
+        return None
+    address = text[start:end].rstrip(".")
+    if address.endswith(":") and not address.endswith("::"):
+        address = address[:-1]
+    if sum(map(bool, address.split(":"))) < 3:
+        return None
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return None
+    return start, start + len(address), True
+
+
 def following(pattern: re.Pattern, cue: int = 0) -> Callable[[str, int, int], Parsed]:
     """A parser for what follows a cue of ``cue`` characters: the pattern's group, or all of it."""
     def parse(text: str, at: int, done: int) -> Parsed:
@@ -98,7 +171,10 @@ def anchors() -> ahocorasick.Automaton:
     """Anchor strings, each with its length and the parsers to try."""
     table: dict[str, list] = {"@": [("email", email)], "+": [("phone", phone)], "://": [("login", following(LOGIN))]}
     table |= {digit: [("ip", ip), ("card", card)] for digit in "0123456789"}
+    table |= {"-": [("social", social)], ":": [("ipv6", ipv6)]}
+    table |= {country + digit: [("account", iban)] for country in IBAN_LENGTHS for digit in "0123456789"}
     table |= {cue: [("account", following(ACCOUNT, len(cue)))] for cue in ACCOUNT_CUES}
+    table |= {cue: [("social", following(SOCIAL_PLAIN, len(cue)))] for cue in SOCIAL_CUES}
     table |= {cue: [("secret", following(SECRET, len(cue)))] for cue in SECRET_CUES}
     table |= {cue: [("secret", following(KEY))] for cue in KEY_CUES}
     automaton = ahocorasick.Automaton()

@@ -180,3 +180,46 @@ def test_wrapped_licence_texts(spark):
     df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     got = by_id(scan_licences(df))
     assert [(text, got[i]["licences"]) for i, (text, _) in enumerate(cases)] == cases
+
+
+ISC_TEXT = """Copyright (c) 2020, A. Person
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.
+"""
+BOOST_TEXT = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display and distribute it.
+"""
+ECLIPSE_NOTICE = """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License v. 2.0 which is available at
+http://www.eclipse.org/legal/epl-2.0.
+"""
+ZERO_NOTICE = """To the extent possible under law, A. Person has waived all copyright and
+related or neighboring rights to this work.
+"""
+
+
+def test_named_tagged_and_denied_licences(spark):
+    cases = [
+        (ISC_TEXT, ["ISC"]), (BOOST_TEXT, ["BSL-1.0"]), (ECLIPSE_NOTICE, ["EPL-2.0"]), (ZERO_NOTICE, ["CC0-1.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]), ("CC0 1.0 Universal", ["CC0-1.0"]),
+        ("License: MIT", ["MIT"]), ("License: see the file\nnext line", []), ("This code is GPLv3.", ["GPL-3.0"]),
+        ("License :: OSI Approved :: MIT License", ["MIT"]), ("License: GPLv2+", ["GPL-2.0"]),
+        ("License: Released under the MIT\nLicense", ["MIT"]), ("a licence: to drive", []),
+        ("SPDX: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR BSD-3-Clause\nx",
+         ["BSD-3-Clause", "GPL-2.0"]),
+        ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", ["LGPL"]), ("SPDX-License-Identifier: BSL-1.1", []),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", ["CC-BY-SA"]), ("SPDX-License-Identifier: AGPL-3.0-only", ["AGPL-3.0"]),
+        ("This file is not licensed under the MIT License.", []), ("It isn't released under the GNU GPL.", []),
+        ("It is no longer available under the GNU General Public License, version 2.", []),
+        ("This file is not licensed under the MIT License but under the Apache License 2.0.", ["Apache-2.0"]),
+        ("Not only that: it is licensed under the ISC license.", ["ISC"]), ("We met under the bridge.", []),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = by_id(scan_licences(df))
+    assert [(text, got[i]["licences"]) for i, (text, _) in enumerate(cases)] == cases
