@@ -1,99 +1,30 @@
 """Gold tables kept current while landing files stream in.
 
-Each key's surviving copy lives in the streaming state store (one entry per
-key, spilled by the state store, never gathered).  When a newer copy of a key
-arrives, the state function emits two delta rows: the old survivor's
-contribution taken back and the new one's added (an invalid newer copy only
-takes back).  Deltas carry the arrival time of the file behind them, so a batch
+Each key's surviving copy is kept in a table of survivors.  A micro-batch sets its
+rows beside that table: every copy that becomes a survivor adds to its day, and takes
+back what the survivor before it had added (an invalid newer copy only takes back).
+Changes carry the arrival time of the file behind them, so a batch
 may hold many files and still tell how gold stood after each.  Each micro-batch
-folds its deltas into running sums per day, and gold is read off those: it equals
+folds its changes into running sums per day, and gold is read off those: it equals
 the batch computation over everything landed so far.  Re-running a batch id is
 detected and skipped, so a restart never counts a batch twice.
-
-Validation and parsing are Spark expressions applied before the state step;
-the Python state function only compares copies and subtracts contributions.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import contextmanager
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from goldleaf.functions import parse
-from goldleaf.sources.storage import is_complete, list_dirs, remove_folder
+from goldleaf.sources.storage import is_complete, list_dirs, new_workspace, remove_folder
 
 ORDER_RANK = ["landed", "source_file", "order_date", "customer_id", "product", "quantity", "unit_price", "currency"]
 EXPERIMENT_RANK = ["landed", "source_file", "experiment_date", "trial_count", "success", "duration_minutes",
                    "researcher_id", "notes"]
-# Contribution of one survivor to its day, as text so sums stay exact decimals.
-ORDER_MEASURES = ["rev"]
-EXPERIMENT_MEASURES = ["trials", "succ"]
-
-
-def _state_schema(rank: list[str], measures: list[str]) -> T.StructType:
-    fields = [T.StructField(c, T.StringType()) for c in rank]
-    fields += [T.StructField("valid", T.BooleanType()), T.StructField("day", T.StringType())]
-    fields += [T.StructField(m, T.StringType()) for m in measures]
-    return T.StructType(fields)
-
-
-def _delta_schema(measures: list[str]) -> T.StructType:
-    return T.StructType([T.StructField("landed", T.StringType()), T.StructField("day", T.StringType()),
-                         T.StructField("n", T.LongType())]
-                        + [T.StructField(m, T.StringType()) for m in measures])
-
-
-def _rank_key(values: tuple) -> tuple:
-    return tuple((0, "") if v is None or (isinstance(v, float) and v != v) else (1, v) for v in values)
-
-
-def survivor_deltas(rank: list[str], measures: list[str]):
-    """State function: keep the greatest copy per key, emit retract/add deltas file by file.
-
-    ``rank`` starts with the arrival time.  Of the copies in one batch only the
-    greatest per arrival time is held.
-    """
-    width = len(rank)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        landed: dict[str, tuple] = {}
-        for pdf in batches:
-            for rec in pdf[rank + ["valid", "day", *measures]].itertuples(index=False, name=None):
-                rec = tuple(None if (isinstance(v, float) and v != v) else v for v in rec)
-                if rec[0] not in landed or _rank_key(rec[:width]) > _rank_key(landed[rec[0]][:width]):
-                    landed[rec[0]] = rec
-        best = tuple(state.get) if state.exists else None
-        rows = []
-        for at in sorted(landed):
-            rec = landed[at]
-            if best is not None and _rank_key(rec[:width]) <= _rank_key(best[:width]):
-                continue
-            if best is not None and best[width]:
-                rows.append((at, best[width + 1], -1, *[str(-Decimal(v)) for v in best[width + 2:]]))
-            if rec[width]:
-                rows.append((at, rec[width + 1], 1, *[str(Decimal(v)) for v in rec[width + 2:]]))
-            best = rec
-        if best is not None:
-            state.update(best)
-        if rows:
-            yield pd.DataFrame(rows, columns=["landed", "day", "n", *measures])
-
-    return update
-
-
-def keyed_deltas(rows: DataFrame, key: str, rank: list[str], measures: list[str]) -> DataFrame:
-    """Per-day deltas from a stream of typed rows (columns: key, rank, valid, day, measures)."""
-    fn = survivor_deltas(rank, measures)
-    return rows.groupBy(key).applyInPandasWithState(
-        fn, _delta_schema(measures), _state_schema(rank, measures), "append", GroupStateTimeout.NoTimeout)
 
 
 def order_rows(stream: DataFrame) -> DataFrame:
@@ -107,7 +38,7 @@ def order_rows(stream: DataFrame) -> DataFrame:
         k.alias("key"), F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("landed"),
         "source_file", "order_date", "customer_id", "product", "quantity", "unit_price", "currency",
         valid.alias("valid"), F.date_format(d, "yyyy-MM-dd").alias("day"),
-        (q * p).cast("string").alias("rev")))
+        (q * p).alias("rev")))
 
 
 def experiment_rows(stream: DataFrame) -> DataFrame:
@@ -125,8 +56,7 @@ def experiment_rows(stream: DataFrame) -> DataFrame:
         k.alias("key"), F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("landed"),
         "source_file", "experiment_date", "trial_count", "success", "duration_minutes", "researcher_id", "notes",
         valid.alias("valid"), F.concat_ws(" ", F.date_format(d, "yyyy-MM-dd"), dur.cast("string")).alias("day"),
-        t.cast("string").alias("trials"),
-        F.when(parse.flag("success"), t).otherwise(0).cast("string").alias("succ")))
+        t.alias("trials"), F.when(parse.flag("success"), t).otherwise(0).alias("succ")))
 
 
 @contextmanager
@@ -199,6 +129,59 @@ class DayStateSink:
         self._current, self._written = folder, [folder]
 
 
+class SurvivorSink:
+    """foreachBatch sink that settles the keys of landing rows and hands the changes per day to ``days``.
+
+    Each batch writes the table of survivors anew, as folder ``b<batch>-<id>``, before
+    gold is published.  A batch that is run again starts from the survivors before it.
+    """
+
+    def __init__(self, days: DayStateSink, rank: list[str]):
+        self.days, self.rank = days, rank
+        self.root = f"{days.root}_survivors"
+        self._written: list[str] = []
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        spark = self.days.spark
+        # The stream's own session plans without adaptive execution, so it only stores the rows.
+        landed = new_workspace(spark, "landed")
+        rows.write.parquet(landed)
+        folder = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        before = [d for d in list_dirs(spark, self.root)
+                  if d < f"b{batch_id:010d}" and is_complete(spark, f"{self.root}/{d}")]
+        held = spark.read.parquet(f"{self.root}/{before[-1]}") if before else None
+        settle(spark.read.schema(rows.schema).parquet(landed), held, self.rank, list(self.days.measures)).write.parquet(folder)
+        self.days(day_changes(spark.read.parquet(folder), list(self.days.measures)), batch_id)
+        for old in [landed, *self._written]:
+            remove_folder(spark, old)
+        self._written = [folder]
+
+
+def settle(new: DataFrame, held: DataFrame | None, rank: list[str], measures: list[str]) -> DataFrame:
+    """Copies that survive, or did so until a greater one arrived: ``until`` is when, null for the survivors.
+
+    ``held`` is the result for the rows before.  A file's rows come in one batch, so a
+    held copy never ties with a new one in arrival time and file, and needs no other ``rank``.
+    """
+    kept = ["key", "landed", "source_file", "valid", "day", *measures]
+    copies = new.select(*kept, *[c for c in rank if c not in kept], F.lit(False).alias("held"))
+    if held is not None:
+        copies = copies.unionByName(held.where("until is null").select(*kept, F.lit(True).alias("held")), allowMissingColumns=True)
+    newest_first = Window.partitionBy("key").orderBy(*[F.col(c).desc_nulls_last() for c in [*rank, "held"]])
+    above = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return copies.select(*kept, "held", F.lag("landed").over(newest_first).alias("until"),
+                         F.max("held").over(above).alias("outdated")).where("outdated is not true").drop("outdated")
+
+
+def day_changes(settled: DataFrame, measures: list[str]) -> DataFrame:
+    """What settled copies add to their day as they arrive, and take back when a greater one does."""
+    steps = F.array_compact(F.array(
+        F.when(~F.col("held"), F.struct("landed", F.lit(1).alias("n"))),
+        F.when(F.col("until").isNotNull(), F.struct(F.col("until").alias("landed"), F.lit(-1).alias("n")))))
+    return settled.where("valid").select("day", *measures, F.inline(steps)).select(
+        "day", "landed", "n", *[F.when(F.col("n") < 0, -F.col(c)).otherwise(F.col(c)).alias(c) for c in measures])
+
+
 def latest_per_day(sums: DataFrame) -> DataFrame:
     """The last running sums of each day that still has rows."""
     rest = [c for c in sums.columns if c not in ("day", "landed")]
@@ -237,10 +220,9 @@ def publish_experiments(state: DataFrame) -> DataFrame:
 
 def run_gold_stream(rows: DataFrame, rank: list[str], measures: dict[str, str], root: str,
                     checkpoint: str, state_partitions: int | None = None) -> None:
-    deltas = keyed_deltas(rows, "key", rank, list(measures))
-    sink = DayStateSink(rows.sparkSession, root, measures)
+    sink = SurvivorSink(DayStateSink(rows.sparkSession, root, measures), rank)
     with state_partitioning(rows.sparkSession, state_partitions):
-        q = (deltas.writeStream.outputMode("append").foreachBatch(sink)
+        q = (rows.writeStream.outputMode("append").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
 

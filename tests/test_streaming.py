@@ -6,6 +6,7 @@ import calendar
 import csv
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,25 @@ def test_replayed_batch_is_not_counted_twice_and_the_next_one_adds(spark, tmp_pa
     assert sorted((r.order_date, r.daily_revenue) for r in got) == [("2025-01-01", 11.0), ("2025-01-02", 5.0)]
 
 
+def test_keys_are_settled_natively_whatever_order_files_arrive_in(spark, tmp_path):
+    """A batch that is run again starts from the survivors before it; a file that landed earlier changes nothing newer."""
+    def rows(*copies):
+        return spark.createDataFrame([(k, at, f"{at}.csv", ok, "2025-01-01", Decimal(rev)) for k, at, ok, rev in copies],
+                                     "key string, landed string, source_file string, valid boolean, day string, rev decimal(20,2)")
+
+    rank = ["landed", "source_file", "rev"]
+    old = [("a", "t2", True, "1"), ("a", "t2", True, "3"), ("b", "t2", True, "10")]
+    new = [("a", "t1", True, "7"), ("a", "t3", True, "5"), ("b", "t4", False, "0")]
+    second = gold.settle(rows(*new), gold.settle(rows(*old), None, rank, ["rev"]), rank, ["rev"])
+    assert "Python" not in second._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.landed, r.n, r.rev) for r in gold.day_changes(second, ["rev"]).collect()) == [
+        ("t3", -1, -3), ("t3", 1, 5), ("t4", -1, -10)]
+    root = str(tmp_path / "gold")
+    for batch, copies in ((0, old), (1, new), (1, new)):
+        gold.SurvivorSink(gold.DayStateSink(spark, root, {"rev": "decimal(38,2)"}), rank)(rows(*copies), batch)
+    assert [tuple(r) for r in gold.read_gold(spark, root, gold.publish_revenue).collect()] == [("2025-01-01", 5.0)]
+
+
 def test_experiment_gold_stream_matches_batch(spark, tmp_path):
     root, ws = str(tmp_path / "in"), str(tmp_path / "ws")
     header = ["experiment_id", "experiment_date", "trial_count", "success", "duration_minutes", "researcher_id"]
