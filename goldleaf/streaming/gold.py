@@ -123,7 +123,7 @@ class DayStateSink:
         # One row per day and file of the batch.
         so_far = Window.partitionBy("day").orderBy("landed").rowsBetween(Window.unboundedPreceding, 0)
         folder = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        rows.select("day", "landed", *[F.sum(c).over(so_far).alias(c) for c in sums]).coalesce(1).write.parquet(folder)
+        rows.select("day", "landed", *[F.sum(c).over(so_far).alias(c) for c in sums]).write.parquet(folder)
         for old in self._written:
             remove_folder(self.spark, old)
         self._current, self._written = folder, [folder]

@@ -157,6 +157,16 @@ def test_experiment_gold_stream_matches_batch(spark, tmp_path):
     assert rows[0].success_rate == 1.0
 
 
+def test_running_sums_are_written_by_several_tasks(spark, tmp_path):
+    """Research gold keeps a row per day and duration: far too many for one task."""
+    root = str(tmp_path / "gold")
+    deltas = spark.range(400_000).selectExpr("cast(id as string) AS day", "'t1' AS landed", "1L AS n", "id AS trials")
+    with gold.session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sink = gold.DayStateSink(spark, root, {"trials": "bigint"})
+        sink(deltas, 0)
+    assert len(spark.read.parquet(sink.latest()).inputFiles()) > 1
+
+
 def test_any_valid_duration_streams_like_the_batch(spark, tmp_path):
     """Durations of 21 digits and of 12 decimals; one of them is corrected later."""
     root, ws = str(tmp_path / "in"), str(tmp_path / "ws")
