@@ -17,6 +17,7 @@ from goldleaf.functions import parse
 from goldleaf.operators import stats
 from goldleaf.operators.compare import compare_by_digest, compare_versions
 from goldleaf.operators.contracts import contract_violations
+from goldleaf.operators.dedupe import dealt_out
 from goldleaf.plans import experiments, orders
 from goldleaf.plans.orders import RAW_FIELDS, order_survivors
 from goldleaf.sources.storage import Layers, new_workspace, written_once
@@ -68,7 +69,7 @@ def orders_gate_report(drops: DataFrame) -> DataFrame:
 
 def duplicate_keys(drops: DataFrame) -> DataFrame:
     """Trimmed order ids with more than one landing row: copies, versions, files."""
-    keyed = orders.keyed_drops(drops)
+    keyed = dealt_out(orders.keyed_drops(drops).select("order_id", *RAW_FIELDS, "source_file"))
     version = F.struct(*[F.col(c) for c in RAW_FIELDS])
     return (keyed.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -112,7 +113,7 @@ def feed_file_stats(drops: DataFrame, key: Column, date_col: str, columns: list[
     Rows are first counted per distinct complete row within a file, then per
     file, so both levels pre-aggregate before their shuffle.
     """
-    distinct_rows = drops.groupBy("source_file", "landed_at", *columns).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = dealt_out(drops.select("source_file", "landed_at", *columns)).groupBy("source_file", "landed_at", *columns).agg(F.count(F.lit(1)).alias("n"))
     d = parse.iso_date(date_col)
     late = d.isNotNull() & (d < F.date_sub(F.to_date("landed_at"), 1))
     return distinct_rows.groupBy("source_file", "landed_at").agg(
@@ -140,7 +141,7 @@ def experiment_file_stats(drops: DataFrame) -> DataFrame:
 def duplicate_experiment_keys(drops: DataFrame) -> DataFrame:
     """Standardized experiment ids landed more than once: copies, versions, files,
     and whether the copies disagree on the success flag."""
-    keyed = experiments.keyed_drops(drops)
+    keyed = dealt_out(experiments.keyed_drops(drops).select("experiment_id", *experiments.RAW_FIELDS, "source_file"))
     version = F.struct(*[F.col(c) for c in experiments.RAW_FIELDS])
     return (keyed.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("copies"),
