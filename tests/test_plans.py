@@ -68,3 +68,12 @@ def test_interval_join_is_an_equi_join(spark, data_root):
 def test_as_of_filter_reaches_scan(spark, data_root):
     plan = plan_of(orders.orders_as_of(orders.read_drops(spark, f"{data_root}/sf0.001"), dt.datetime(2025, 4, 1)))
     assert "LessThanOrEqual(landed_at" in plan
+
+
+def test_whole_rows_are_sorted_only_after_they_are_dealt_out(spark, data_root):
+    """Otherwise one task sorts all rows of its part of a file, however many these are."""
+    drops = orders.read_drops(spark, f"{data_root}/sf0.001")
+    for df in (orders.clean_orders(drops), quality.column_profile(drops), quality.drop_file_stats(drops), quality.duplicate_keys(drops)):
+        plan = plan_of(df)
+        # The scan feeds a shuffle before anything sorts or aggregates.
+        assert "REBALANCE" in plan[max(plan.rfind("Sort ["), plan.rfind("Aggregate(")):]
