@@ -88,3 +88,11 @@ def test_headers_are_recognised_whatever_the_age_of_a_file(spark, tmp_path):
     (landing / "odd.csv").write_text("k,v,notes,more\n5,6,n,m\n")
     with pytest.raises(Exception, match="unexpected header"):
         read_landing(spark, str(landing), str(tmp_path), versions).collect()
+
+
+def test_rows_of_a_partition_are_written_together(spark, tmp_path):
+    """No task gets, and sorts, rows of all partitions."""
+    store = Layers(spark, str(tmp_path))
+    store.replace(spark.range(0, 4000, numPartitions=8).selectExpr("id", "id % 3 AS part"), "t", ("part",))
+    assert len([f for f in list_files(spark, f"{tmp_path}/t") if f.endswith(".parquet")]) == 3
+    assert store.read("t").count() == 4000
