@@ -49,7 +49,15 @@ def person(column: str, hashed: bool = False) -> Column:
 def store_people(store: Layers, df: DataFrame, table: str, digits: int = 1) -> DataFrame:
     """Write ``table`` in folders by the first hex ``digits`` of each person's digest; more rows call for more digits."""
     bucket = F.concat(F.lit("p"), F.substring(person(*PEOPLE_COLUMNS[table]), 1, digits))
-    return store.replace(df.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), table, (BUCKET,))
+    return store.replace(df.withColumn(BUCKET, bucket), table, (BUCKET,))
+
+
+def list_people(store: Layers, people: DataFrame) -> Checked:
+    """The people's digests, stored, so that their size is known and joins send them to the rows instead of shuffling these.
+
+    The caller removes the list, since it names people.
+    """
+    return store.check(people.select("person").where("person is not null").distinct(), "people")
 
 
 def erase_people(store: Layers, people: DataFrame) -> dict[str, Checked]:
@@ -59,8 +67,8 @@ def erase_people(store: Layers, people: DataFrame) -> dict[str, Checked]:
     ``rows``.  Folders without these people keep their files.  The caller removes
     the findings, since they name people.
     """
-    people = people.select("person").where("person is not null").distinct()
-    found = {}
+    listed = list_people(store, people)
+    people, found = listed.rows, {}
     for table, (column, hashed) in PEOPLE_COLUMNS.items():
         if not store.exists(table):
             continue
@@ -81,6 +89,7 @@ def erase_people(store: Layers, people: DataFrame) -> dict[str, Checked]:
         left = store.check(kept.where(F.col(part).isin(touched)), table)
         full = {row[part] for row in left.rows.select(part).distinct().collect()}
         store.publish_parts(left, part, [value for value in touched if value not in full], before)
+    remove_folder(store.spark, listed.path)
     return found
 
 
@@ -116,7 +125,9 @@ def finish_erasure(store: Layers, people: DataFrame, drops: DataFrame, found: di
     """What follows an erasure: tokens, sales gold, the report on landing files and the deletion log, which is returned."""
     forget_tokens(store, profiles)
     sales.publish_daily_revenue(store, store.read(ORDERS_SILVER))
-    store.replace(landing_files_with(people, drops), "audit/landing_files_with_people")
+    listed = list_people(store, people)
+    store.replace(landing_files_with(listed.rows, drops), "audit/landing_files_with_people")
+    remove_folder(store.spark, listed.path)
     files = [found[t].rows.select(F.lit(t).alias("table_name"), "file").distinct() for t in found]
     store.replace(reduce(DataFrame.unionByName, files), "audit/erased_files")
     out = store.replace(log, table)

@@ -84,3 +84,11 @@ def test_subjects_leave_the_customer_product_too(spark, tmp_path):
     assert [r.customer_id for r in store.read(customers.PROFILES).collect()] == ["C2"]
     assert [r.order_date for r in store.read("gold/sales/daily_revenue").collect()] == ["2025-01-02"]
     assert store.read(erasure.EMAIL_TOKENS).count() == 1
+
+
+def test_people_are_sent_to_the_rows_not_the_rows_shuffled(spark, tmp_path):
+    people = spark.createDataFrame([("a",), ("a",), (None,)], "person string")
+    listed = erasure.list_people(Layers(spark, str(tmp_path)), people)
+    rows = spark.range(100).selectExpr("cast(id as string) AS person")
+    plan = rows.join(listed.rows, "person", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert listed.count == 1 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
