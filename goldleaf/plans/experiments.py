@@ -83,9 +83,14 @@ def is_valid() -> Column:
             & (F.col("duration_minutes") >= 0))
 
 
+def valid_experiments(survivors: DataFrame) -> DataFrame:
+    """Silver rows of surviving copies."""
+    return typed_experiments(survivors).where(is_valid()).select(*SILVER_COLUMNS)
+
+
 def clean_experiments(drops: DataFrame) -> DataFrame:
     """Silver experiments, latest-landed variant."""
-    return typed_experiments(experiment_survivors(drops)).where(is_valid()).select(*SILVER_COLUMNS)
+    return valid_experiments(experiment_survivors(drops))
 
 
 def clean_experiments_any(drops: DataFrame) -> DataFrame:
@@ -94,22 +99,29 @@ def clean_experiments_any(drops: DataFrame) -> DataFrame:
     return typed_experiments(picked).where(is_valid()).select(*SILVER_COLUMNS[:-1])
 
 
-def experiment_rejects(drops: DataFrame) -> DataFrame:
-    """Keys whose survivor is invalid, with reasons; one row per keyless landing row."""
-    surv = experiment_survivors(drops)
+def invalid_experiments(survivors: DataFrame) -> DataFrame:
+    """Surviving copies that break a rule, with every rule they break."""
     bad = F.array_compact(F.array(
         F.when(parse.iso_date("experiment_date").isNull(), F.lit("bad_date")),
         F.when(~F.coalesce(parse.integer("trial_count") > 0, F.lit(False)), F.lit("bad_trials")),
         F.when(~F.coalesce(parse.number("duration_minutes") >= 0, F.lit(False)), F.lit("bad_duration")),
     ))
-    invalid = (surv.select("experiment_id", "experiment_date", "trial_count", "duration_minutes",
-                           "source_file", F.array_sort(bad).alias("reasons"))
-               .where(F.size("reasons") > 0))
-    missing = (drops.where(~parse.present(parse.std_key("experiment_id")))
-               .select(F.lit(None).cast("string").alias("experiment_id"), "experiment_date",
-                       "trial_count", "duration_minutes", "source_file",
-                       F.array(F.lit("missing_key")).alias("reasons")))
-    return invalid.unionByName(missing)
+    return (survivors.select("experiment_id", "experiment_date", "trial_count", "duration_minutes",
+                             "source_file", F.array_sort(bad).alias("reasons"))
+            .where(F.size("reasons") > 0))
+
+
+def keyless_experiments(drops: DataFrame) -> DataFrame:
+    """One row per landing row that has no key (reason ``missing_key``)."""
+    return (drops.where(~parse.present(parse.std_key("experiment_id")))
+            .select(F.lit(None).cast("string").alias("experiment_id"), "experiment_date",
+                    "trial_count", "duration_minutes", "source_file",
+                    F.array(F.lit("missing_key")).alias("reasons")))
+
+
+def experiment_rejects(drops: DataFrame) -> DataFrame:
+    """Quarantine: keys whose survivor is invalid, and landing rows without a key."""
+    return invalid_experiments(experiment_survivors(drops)).unionByName(keyless_experiments(drops))
 
 
 def experiments_gold_contract() -> dict:

@@ -3,8 +3,8 @@ and gold, each publish behind its gate.
 
 The bronze table keeps every landed row, repeats included, with lineage
 columns, appended and partitioned by ingestion date.  Silver and gold are
-rebuilt whole from bronze, so late and corrected rows are absorbed on every
-run; a failed gate raises and leaves the tables as they were.
+replaced whole and hold what all bronze rows give, so late and corrected rows are
+absorbed on every run; a failed gate raises and leaves the tables as they were.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from goldleaf.functions.timezones import ntz_literal
 from goldleaf.plans import experiments, orders, sales
 from goldleaf.plans.privacy import bronze_orders
 from goldleaf.sources.landing import EXPERIMENT_VERSIONS, read_landing, stamp_lineage
-from goldleaf.sources.storage import GateFailed, Layers, new_workspace
+from goldleaf.sources.storage import GateFailed, Layers, new_workspace, remove_folder
 from goldleaf.sources.tables import query_tables
 
 ORDERS_BRONZE = "bronze/sales/orders"
@@ -62,18 +62,23 @@ class Product:
     keyed: Callable[[DataFrame], DataFrame]
     figure: str
     clean: Callable[[DataFrame], DataFrame]
-    rejects: Callable[[DataFrame], DataFrame]
+    # The steps of cleaning: each key's surviving copy, valid and invalid ones, and landing rows without a key.
+    survivors: Callable[[DataFrame], DataFrame]
+    valid: Callable[[DataFrame], DataFrame]
+    invalid: Callable[[DataFrame], DataFrame]
+    keyless: Callable[[DataFrame], DataFrame]
     silver_rules: Callable[[], dict]
     make_gold: Callable[[DataFrame], DataFrame]
     gold_rules: Callable[[], dict]
 
 
 SALES = Product(ORDERS_BRONZE, "quarantine/sales/orders", "silver/sales/orders", sales.DAILY_REVENUE, "order_id", "order_date",
-                orders.keyed_drops, "daily_revenue", orders.clean_orders, orders.order_rejects, orders.silver_rules,
-                sales.daily_revenue, sales.gold_rules)
+                orders.keyed_drops, "daily_revenue", orders.clean_orders, orders.order_survivors, orders.valid_orders,
+                orders.invalid_orders, orders.keyless_orders, orders.silver_rules, sales.daily_revenue, sales.gold_rules)
 RESEARCH = Product(EXPERIMENTS_BRONZE, "quarantine/research_ops/experiments", "silver/research_ops/experiments",
                    experiments.DAILY_METRICS, "experiment_id", "experiment_date", experiments.keyed_drops, "total_trials",
-                   experiments.clean_experiments, experiments.experiment_rejects, experiments.silver_rules,
+                   experiments.clean_experiments, experiments.experiment_survivors, experiments.valid_experiments,
+                   experiments.invalid_experiments, experiments.keyless_experiments, experiments.silver_rules,
                    experiments.daily_experiment_metrics, experiments.gold_rules)
 
 
@@ -84,10 +89,36 @@ def refresh_product(store: Layers, bronze: DataFrame, product: Product) -> DataF
     raises and leaves all of them as they were.
     """
     rows = bronze_as_drops(bronze)
-    silver = store.check(product.clean(rows), product.silver, product.silver_rules(), min_rows=1)
-    gold = store.check(product.make_gold(silver.rows), product.gold, product.gold_rules(), min_rows=1)
-    store.replace(product.rejects(rows), product.quarantine)
-    store.publish(silver)
+    survivors = store.check(product.survivors(rows), product.silver)
+    try:
+        return publish_layers(store, product, product.valid(survivors.rows),
+                              product.invalid(survivors.rows).unionByName(product.keyless(rows)))
+    finally:
+        remove_folder(store.spark, survivors.path)
+
+
+def extend_product(store: Layers, bronze: DataFrame, landed: DataFrame, since: dt.date, product: Product) -> DataFrame:
+    """The same outcome for tables that reflect all of bronze but the rows just ``landed``, none of them before ``since``.
+
+    A key's surviving copy is the one landed last.  So bronze rows landed from ``since`` on
+    settle their own keys, and all other keys keep their rows in silver and quarantine.
+    """
+    survivors = store.check(product.survivors(bronze_as_drops(bronze).where(F.col("landed_at") >= ntz_literal(since))), product.silver)
+    settled = survivors.rows.select(product.key)
+    try:
+        silver, rejects = (store.read(table).join(settled, product.key, "left_anti") for table in (product.silver, product.quarantine))
+        return publish_layers(store, product, silver.unionByName(product.valid(survivors.rows)),
+                              rejects.unionByName(product.invalid(survivors.rows)).unionByName(product.keyless(landed)))
+    finally:
+        remove_folder(store.spark, survivors.path)
+
+
+def publish_layers(store: Layers, product: Product, silver: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Check silver and the gold made from it, then replace quarantine, silver and gold; returns gold."""
+    checked = store.check(silver, product.silver, product.silver_rules(), min_rows=1)
+    gold = store.check(product.make_gold(checked.rows), product.gold, product.gold_rules(), min_rows=1)
+    store.replace(rejects, product.quarantine)
+    store.publish(checked)
     return store.publish(gold)
 
 
@@ -102,16 +133,23 @@ def months_landed(landed: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
 def refresh_by_month(store: Layers, landed: DataFrame, product: Product) -> None:
     """Load landing rows month after month into lasting tables, each month a run of its own.
 
-    A run rebuilds silver and gold from all bronze rows so far.  A month that
-    leaves no silver rows publishes neither: the previous ones stay.
+    A run replaces silver and gold by what all bronze rows so far give.  A month that
+    leaves no silver rows publishes neither: the previous ones stay, and the next run
+    starts from all of bronze again, as the first one does.
     """
+    current = False
     for store.run_date, rows in months_landed(landed):
         bronze = store.append(stamp_lineage(rows).drop("source_file"), product.bronze, partition_by=("_ingestion_date",))
         try:
-            refresh_product(store, bronze, product)
+            if current:
+                extend_product(store, bronze, rows, store.run_date, product)
+            else:
+                refresh_product(store, bronze, product)
+            current = True
         except GateFailed as failed:
             if set(failed.failures) != {"min_rows"}:
                 raise
+            current = False
     store.run_date = None
 
 

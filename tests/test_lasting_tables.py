@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from goldleaf.plans import customers, ingest
+from goldleaf.plans import customers, ingest, orders
 from goldleaf.plans.experiments_sql import DAILY_EXPERIMENT_METRICS_SQL, EXPERIMENTS_SILVER_LATEST_SQL
+from goldleaf.plans.ingest import SALES
 from goldleaf.plans.orders_sql import ORDERS_SILVER_LATEST_SQL
 from goldleaf.plans.sales_sql import DAILY_REVENUE_SQL
 from goldleaf.sources.storage import GateFailed, Layers
+from tests.samples import order_drops
 
 DOMAINS = {"sales": ("order_drops", ORDERS_SILVER_LATEST_SQL, DAILY_REVENUE_SQL),
            "research_ops": ("experiment_drops", EXPERIMENTS_SILVER_LATEST_SQL, DAILY_EXPERIMENT_METRICS_SQL)}
@@ -46,6 +49,37 @@ def test_monthly_runs_share_their_tables(spark, data_root, folder, tmp_path):
     assert Layers(spark, str(tmp_path)).read("gold/sales/daily_revenue").count() > 0
 
 
+def same_rows(got, expected):
+    got = got.select(*expected.columns)
+    return got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_a_month_settles_only_the_keys_that_landed_in_it(spark, tmp_path):
+    def order(key, month, quantity="1", day=1):
+        # Orders made up for the test.
+        return key, "2025-01-01", "C1", "A", quantity, "10", "EUR", f"f{month}-{day}", dt.datetime(2025, month, day)
+
+    landed = order_drops(spark, [
+        order("1", 1, "0"),  # No valid order yet, so this month publishes nothing.
+        order("1", 2), order("2", 2), order("3", 2, "x"), order(None, 2),
+        order("2", 3, "0"), order(" 3", 3), order("3", 3, "5", day=2), order(None, 3), order("4", 3)])
+    seen = []
+
+    def survivors(rows):
+        seen.append(rows.count())
+        return SALES.survivors(rows)
+
+    store = Layers(spark, str(tmp_path))
+    ingest.refresh_by_month(store, landed, replace(SALES, survivors=survivors))
+    assert seen == [1, 5, 5]
+    assert same_rows(store.read(SALES.silver), orders.clean_orders(landed))
+    assert same_rows(store.read(SALES.quarantine), orders.order_rejects(landed))
+    # The same rows once more, older than what is stored by now.
+    ingest.refresh_by_month(store, landed, SALES)
+    assert same_rows(store.read(SALES.silver), orders.clean_orders(landed))
+    assert same_rows(store.read(SALES.quarantine), orders.order_rejects(landed.unionAll(landed)))
+
+
 def changes(spark, *rows):
     """Change records of customers made up for the test: id, region and day of the update."""
     return spark.createDataFrame(
