@@ -63,8 +63,8 @@ def list_people(store: Layers, people: DataFrame) -> Checked:
 def erase_people(store: Layers, people: DataFrame) -> dict[str, Checked]:
     """Remove people (column ``person``) from all tables of the store that hold any.
 
-    Returns per table what was found: person, file, the table's partition value and
-    ``rows``.  Folders without these people keep their files.  The caller removes
+    Returns per table what was found: person, the name they go by there, file, the
+    table's partition value and ``rows``.  Folders without these people keep their files.  The caller removes
     the findings, since they name people.
     """
     listed = list_people(store, people)
@@ -72,23 +72,26 @@ def erase_people(store: Layers, people: DataFrame) -> dict[str, Checked]:
     for table, (column, hashed) in PEOPLE_COLUMNS.items():
         if not store.exists(table):
             continue
-        rows = store.read(table, evolved=True).withColumn("_person", person(column, hashed))
+        rows = store.read(table, evolved=True)
         part = store.partition(table)
         value = F.col(part) if part else F.lit(None).cast("string")
-        held = rows.select(F.col("_person").alias("person"), F.col("_metadata.file_path").alias("file"), value.alias("part"))
-        found[table] = store.check(held.join(people, "person", "left_semi").groupBy("person", "file", "part").agg(
+        held = rows.select(person(column, hashed).alias("person"), F.col(column).alias("name"),
+                           F.col("_metadata.file_path").alias("file"), value.alias("part"))
+        found[table] = store.check(held.join(people, "person", "left_semi").groupBy("person", "name", "file", "part").agg(
             F.count(F.lit(1)).alias("rows")), table)
         if not found[table].count:
             continue
-        kept = rows.join(people.withColumnRenamed("person", "_person"), "_person", "left_anti").drop("_person")
+        names = found[table].rows.select(F.col("name").alias(column)).distinct()
+        kept = rows.join(names, column, "left_anti").select(*rows.columns)
         if part is None:
             store.replace(kept, table)
             continue
-        touched = [row["part"] for row in found[table].rows.select("part").distinct().collect()]
-        before = rows.where(F.col(part).isin(touched)).count()
-        left = store.check(kept.where(F.col(part).isin(touched)), table)
-        full = {row[part] for row in left.rows.select(part).distinct().collect()}
-        store.publish_parts(left, part, [value for value in touched if value not in full], before)
+        erased = {row["part"]: row["rows"] for row in found[table].rows.groupBy("part").agg(F.sum("rows").alias("rows")).collect()}
+        touched = F.col(part).isin([*erased])
+        before = {row[part]: row["count"] for row in rows.where(touched).groupBy(part).count().collect()}
+        total = sum(before.values())
+        store.write_parts(kept.where(touched), table, part, [p for p, n in before.items() if n == erased[p]],
+                          total - sum(erased.values()), total)
     remove_folder(store.spark, listed.path)
     return found
 

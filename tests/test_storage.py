@@ -50,6 +50,26 @@ def test_empty_partitioned_result_reads_back(spark, tmp_path):
     assert out.count() == 0 and out.columns == ["x", "d"]
 
 
+def test_new_tables_take_the_checked_files_as_they_are(spark, tmp_path):
+    store = Layers(spark, str(tmp_path))
+    for name, parts in (("whole", ()), ("parted", ("x",))):
+        checked = store.check(table(spark, "a", "b"), name, partition_by=parts)
+        names = {f.removeprefix("file:").removeprefix(checked.path.removeprefix("file:")) for f in list_files(spark, checked.path)}
+        out = store.publish(checked, parts)
+        assert names == {f.removeprefix(f"file:{store.path(name)}") for f in list_files(spark, store.path(name))}
+        assert sorted(r.x for r in out.collect()) == ["a", "b"] and out.columns == ["x", "d"]
+        store.replace(store.read(name).where("x = 'b'"), name, parts)
+        assert held(store, name) == ["b"]
+
+
+def test_partitions_can_be_replaced_by_their_own_rows(spark, tmp_path):
+    store = Layers(spark, str(tmp_path))
+    store.replace(spark.createDataFrame([("a", "p"), ("b", "p"), ("c", "q")], "x string, part string"), "t", ("part",))
+    store.write_parts(store.read("t").where("x = 'b'"), "t", "part", ["q"], 1, 3)
+    assert held(store) == ["b"]
+    assert store.history("t").orderBy("version").collect()[-1].table_rows == 1
+
+
 def test_checked_rows_are_published_only_when_all_gates_hold(spark, tmp_path):
     store = Layers(spark, str(tmp_path))
     for name in ("silver", "gold"):
