@@ -33,11 +33,17 @@ def unpublished_rows(store: Layers, product: Product) -> tuple[DataFrame, DataFr
     bronze = store.read(product.bronze, evolved=True)
     if seen is None:
         return bronze, bronze.where("false")
-    late = utc_wall_time(F.col("_ingestion_timestamp")) > ntz_literal(seen)
-    # Folders of earlier days are not read for the new rows; a day more covers any session time zone.
-    new = bronze.where((F.col("_ingestion_date") >= F.lit(seen.date() - dt.timedelta(days=1))) & late)
-    first = new.agg(F.min("landed_at")).first()[0]
-    return new, bronze.where(~late & (F.col("landed_at") >= (F.lit(None) if first is None else ntz_literal(first))))
+    late, file = utc_wall_time(F.col("_ingestion_timestamp")) > ntz_literal(seen), F.col("_metadata.file_path")
+    # A look at each file's times tells which ones to read: appended files, and older ones only if rows there landed no earlier.
+    files = bronze.select(file.alias("file"), late.alias("late"), "landed_at").groupBy("file").agg(
+        F.bool_or("late").alias("new"), F.min(F.when(F.col("late"), F.col("landed_at"))).alias("since"),
+        F.max(F.when(~F.col("late"), F.col("landed_at"))).alias("until")).collect()
+    new = bronze.where(file.isin([f["file"] for f in files if f["new"]]) & late)
+    first = min((f["since"] for f in files if f["since"] is not None), default=None)
+    rivals = [f["file"] for f in files if None not in (first, f["until"]) and f["until"] >= first]
+    if not rivals:
+        return new, bronze.where("false")
+    return new, bronze.where(file.isin(rivals) & ~late & (F.col("landed_at") >= ntz_literal(first)))
 
 
 def changed_rows(silver: DataFrame | None, new: DataFrame, earlier: DataFrame, product: Product) -> DataFrame:

@@ -103,6 +103,20 @@ def test_only_touched_days_get_new_files(spark, tmp_path):
     assert sorted(r.order_date.day for r in store.read(SALES.silver).collect()) == [1, 3, 4]
 
 
+def test_published_files_are_read_again_only_for_rows_landed_no_earlier(spark, tmp_path):
+    store = Layers(spark, str(tmp_path))
+    land(spark, store, order("1", 1, landed=2))
+
+    def waiting(row):
+        store.append(incremental.stamp_lineage(order_drops(spark, [row])).drop("source_file"), SALES.bronze, partition_by=("_ingestion_date",))
+        new, earlier = incremental.unpublished_rows(store, SALES)
+        scans = "FileScan" in earlier._jdf.queryExecution().executedPlan().toString()
+        return [r.order_id for r in new.orderBy("order_id").collect()], [r.order_id for r in earlier.collect()], scans
+
+    assert waiting(order("2", 2, landed=3)) == (["2"], [], False)
+    assert waiting(order("3", 3, landed=1)) == (["2", "3"], ["1"], True)
+
+
 def test_rows_of_a_run_that_published_nothing_are_taken_up_later(spark, tmp_path):
     store = Layers(spark, str(tmp_path))
     land(spark, store, order("1", 1))
